@@ -514,3 +514,10 @@ LEFT JOIN work w ON i.runner_id = w.runner_id
 LEFT JOIN lag l ON i.runner_id = l.runner_id
 LEFT JOIN speed s ON i.runner_id = s.runner_id
 """
+
+
+PICKUP_LAG_SQL = _DELIVERY_LAGS_SQL + """
+SELECT order_id, runner_id, pickup_time, order_time, item_count,
+       CAST(lag_us AS DOUBLE) / 60000000.0 AS lag_minutes
+FROM lags
+"""

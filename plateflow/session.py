@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 
@@ -73,3 +74,8 @@ def job_dir(spark: SparkSession, *parts: str) -> str:
     if base.startswith("file:"):
         base = base[len("file:"):]
     return os.path.join(base, *parts) if "://" not in base else "/".join([base, *parts])
+
+
+def input_tag(tables_dir: str) -> str:
+    """A short stable tag naming an input folder, for per-input state and sinks."""
+    return hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12]
