@@ -184,9 +184,12 @@ def stream_pickup_lag(spark: SparkSession, tables_dir: str, max_files_per_trigge
 def hourly_orders_stream(items: DataFrame, lateness: str = "2 hours") -> DataFrame:
     """Distinct orders per one-hour event-time window, closed after ``lateness``.
 
-    Rows whose order time falls behind the watermark (the latest order time
-    seen minus ``lateness``) are dropped; a window is emitted once, when the
-    watermark passes its end.
+    The watermark trails the latest order time seen by ``lateness``. Rows
+    within the allowance are always counted; a window is emitted once, when
+    the watermark passes its end, and rows for a window already behind the
+    watermark are dropped. With chained stateful steps Spark judges arriving
+    rows against the watermark of the previous micro-batch, so a row can be
+    dropped one micro-batch after the watermark first passes it.
     """
     events = (items.where(F.col("order_id").isNotNull() & F.col("order_time").isNotNull())
               .select("order_id", F.col("order_time").cast("timestamp").alias("event_time"))
