@@ -22,11 +22,6 @@ def priced_sales(sales: DataFrame, menu: DataFrame) -> DataFrame:
     return sales.join(menu, "product_id")
 
 
-def member_sales(sales: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
-    """Priced sales joined to every member row of the same exact code."""
-    return priced_sales(sales, menu).join(members, "customer_id")
-
-
 def not_cancelled(deliveries: DataFrame) -> DataFrame:
     """Delivery rows whose cancellation is null; '' and 'null' text count as cancelled."""
     return deliveries.where(F.col("cancellation").isNull())
