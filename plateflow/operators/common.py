@@ -22,6 +22,19 @@ def priced_sales(sales: DataFrame, menu: DataFrame) -> DataFrame:
     return sales.join(menu, "product_id")
 
 
+def member_sales(sales: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
+    """Priced sales joined to every member row of the same exact code.
+
+    The sales side is shuffled once, on customer_id (or not at all when the
+    members table is small enough to broadcast). A customer holding a large
+    share of all sales makes one join partition oversized; adaptive
+    execution's skew-join handling splits that partition into many tasks,
+    each joined against the customer's few member rows. Results then
+    aggregate per customer with a map-side partial step.
+    """
+    return priced_sales(sales, menu).join(members, "customer_id")
+
+
 def not_cancelled(deliveries: DataFrame) -> DataFrame:
     """Delivery rows whose cancellation is null; '' and 'null' text count as cancelled."""
     return deliveries.where(F.col("cancellation").isNull())

@@ -8,16 +8,25 @@ import tempfile
 
 from pyspark.sql import SparkSession
 
-# Settings every job relies on. AQE re-plans joins by their measured size,
-# coalesces small shuffle partitions and splits skewed join partitions.
-DEFAULT_CONF = {
+# Runtime SQL settings every job relies on. AQE re-plans joins by their
+# measured size, coalesces small shuffle partitions and splits skewed join
+# partitions. Forcing the skew split matters here: most results join on a
+# customer or courier key and then aggregate on that same key, and without
+# the force AQE declines to split a hot key's partition because doing so
+# needs one more (small, partially aggregated) shuffle before the aggregate.
+JOB_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.ansi.enabled": "true",
+}
+
+DEFAULT_CONF = {
+    **JOB_SETTINGS,
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -35,6 +44,14 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
     return spark
 
 
+def tune(spark: SparkSession) -> SparkSession:
+    """Apply the library's runtime SQL settings to an existing session."""
+    for key, value in JOB_SETTINGS.items():
+        if spark.conf.get(key, None) != value:
+            spark.conf.set(key, value)
+    return spark
+
+
 def _configured_checkpoint_dir(spark: SparkSession) -> str | None:
     sc = spark.sparkContext
     value = sc.getConf().get("spark.checkpoint.dir", None)

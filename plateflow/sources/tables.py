@@ -49,8 +49,14 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one Parquet table with its declared schema (no inference)."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
+    """Read one Parquet table with its declared schema (no inference).
+
+    Reading through the library also applies its runtime SQL settings
+    (``plateflow.session.tune``), which the jobs' plans are designed for.
+    """
+    from plateflow.session import tune
+
+    return tune(spark).read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
 
 
 class Tables:

@@ -290,8 +290,9 @@ def incremental_daily_order_summary(spark: SparkSession, tables_dir: str,
                              F.lit(batch_id).cast("long").alias("batch_id")))
         new_trips = (new.where(~F.col("is_item"))
                      .select("order_id", "cancellation", F.lit(batch_id).cast("long").alias("batch_id")))
-        new_items.write.mode("overwrite").partitionBy("month", "batch_id").parquet(items_path)
-        new_trips.write.mode("overwrite").partitionBy("batch_id").parquet(trips_path)
+        dynamic = {"partitionOverwriteMode": "dynamic"}
+        new_items.write.mode("overwrite").options(**dynamic).partitionBy("month", "batch_id").parquet(items_path)
+        new_trips.write.mode("overwrite").options(**dynamic).partitionBy("batch_id").parquet(trips_path)
         landed_items = _read_result(spark, items_path, landed_items_schema)
         landed_trips = _read_result(spark, trips_path, landed_trips_schema)
         touched = (new_items.select("month")
@@ -306,7 +307,7 @@ def incremental_daily_order_summary(spark: SparkSession, tables_dir: str,
         summary = (summarize_days(day_orders, outcomes)
                    .withColumn("month", F.trunc("day", "month"))
                    .checkpoint(eager=True))
-        summary.write.mode("overwrite").partitionBy("month").parquet(summary_path)
+        summary.write.mode("overwrite").options(**dynamic).partitionBy("month").parquet(summary_path)
         new.unpersist()
 
     run_until_caught_up(items.unionByName(trips).writeStream.foreachBatch(upsert),

@@ -35,3 +35,45 @@ def test_scan_reads_only_needed_columns(spark, tables_root):
     text = plan_text(results.delivery_duration_range(spark, os.path.join(tables_root, "sf0.01")))
     assert "ReadSchema: struct<duration:int>" in text
     assert "PushedFilters: [IsNotNull(duration), Not(EqualTo(duration,0))]" in text
+
+
+def test_hot_customer_join_is_split(spark):
+    """A customer holding most sales is spread over several join tasks."""
+    from pyspark.sql import functions as F
+
+    from plateflow.operators import loyalty
+
+    lowered = {"spark.sql.autoBroadcastJoinThreshold": "-1",
+               "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+               "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+               "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+               "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2k",
+               "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    saved = {k: spark.conf.get(k, None) for k in lowered}
+    try:
+        for k, v in lowered.items():
+            spark.conf.set(k, v)
+        # made-up sales where one customer holds two thirds of the rows
+        sales = spark.range(60000).select(
+            F.when(F.col("id") % 3 != 0, F.lit("HOT"))
+            .otherwise(F.concat(F.lit("C"), (F.col("id") % 2000).cast("string"))).alias("customer_id"),
+            F.date_add(F.lit("2021-01-01").cast("date"), (F.col("id") % 700).cast("int")).alias("order_date"),
+            (F.col("id") % 50 + 1).alias("product_id"))
+        menu = spark.range(1, 51).select(F.col("id").alias("product_id"),
+                                         F.concat(F.lit("p"), F.col("id").cast("string")).alias("product_name"),
+                                         F.lit(10).alias("price"))
+        members = spark.range(2000).select(
+            F.concat(F.lit("C"), F.col("id").cast("string")).alias("customer_id"),
+            F.lit("2021-06-01").cast("date").alias("join_date")).union(
+            spark.createDataFrame([("HOT", "2021-06-01")], "customer_id string, join_date string")
+            .select("customer_id", F.col("join_date").cast("date")))
+        result = loyalty.spend_before_join(sales, menu, members)
+        hot = [r for r in result.collect() if r.customer_id == "HOT"]
+        assert hot and hot[0].total_items == sum(1 for i in range(60000) if i % 3 and i % 700 < 151)
+        assert "skew=true" in plan_text(result)
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
