@@ -80,13 +80,12 @@ def items_per_product(items: DataFrame, products: DataFrame) -> DataFrame:
     """Pizzas ordered per (pizza_id, pizza_name), cancelled orders included.
 
     Columns: pizza_id, pizza_name, total_orders. Ids sharing a name stay
-    apart. Items are counted per pizza id before meeting the name table.
+    apart. The name table is a small dimension, joined map-side when its
+    measured size allows a broadcast, so items are aggregated once, after it.
     """
-    per_id = (items.where(F.col("pizza_id").isNotNull())
-              .groupBy("pizza_id").agg(F.count(F.lit(1)).alias("n")))
-    return (per_id.join(products, "pizza_id")
+    return (items.join(products, "pizza_id")
             .groupBy("pizza_id", "pizza_name")
-            .agg(F.sum("n").alias("total_orders"))
+            .agg(F.count(F.lit(1)).alias("total_orders"))
             .orderBy(F.asc_nulls_last("pizza_id")))
 
 
@@ -102,11 +101,9 @@ def customer_product_mix(items: DataFrame, products: DataFrame) -> DataFrame:
 
     Columns: customer_id, pizza_name, total. Ids sharing a name merge.
     """
-    per_id = (items.where(F.col("pizza_id").isNotNull())
-              .groupBy("customer_id", "pizza_id").agg(F.count(F.lit(1)).alias("n")))
-    return (per_id.join(products, "pizza_id")
+    return (items.join(products, "pizza_id")
             .groupBy("customer_id", "pizza_name")
-            .agg(F.sum("n").alias("total"))
+            .agg(F.count(F.lit(1)).alias("total"))
             .orderBy(F.asc_nulls_last("customer_id")))
 
 
@@ -252,8 +249,7 @@ def product_performance(items: DataFrame, deliveries: DataFrame, products: DataF
     pizza has none. Counts follow ``items_per_product`` and
     ``delivered_items_per_product``, so a repeated name row counts again.
     """
-    ordered = (items.where(F.col("pizza_id").isNotNull())
-               .groupBy("pizza_id").agg(F.count(F.lit(1)).alias("ordered")))
+    ordered = items.groupBy("pizza_id").agg(F.count(F.lit(1)).alias("ordered"))
     delivered = (_delivered_per_order(items.where(F.col("pizza_id").isNotNull()),
                                       deliveries, "pizza_id")
                  .groupBy("pizza_id")
