@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from plateflow.functions.columns import (
     changed_item, fully_changed_item, padded_weekday, plain_item, topping_ids)
-from plateflow.operators.common import delivery_rows_per_order, not_cancelled
+from plateflow.operators.common import delivery_rows_per_order
 
 
 def _count_if(cond) -> F.Column:
@@ -465,3 +465,95 @@ names AS (SELECT topping_id, MIN(topping_name) AS topping_name FROM pizza_toppin
 SELECT p.pizza_id, p.topping_id, n.topping_name
 FROM pairs p LEFT JOIN names n ON p.topping_id = n.topping_id
 """
+
+
+def _distinct_ids(column: str) -> F.Column:
+    ids = F.when(_list_is_empty(column), F.array().cast("array<bigint>")).otherwise(topping_ids(column))
+    return F.array_distinct(ids)
+
+
+def topping_usage(items: DataFrame, deliveries: DataFrame, recipes: DataFrame,
+                  toppings: DataFrame) -> DataFrame:
+    """How often each topping went out on delivered pizzas, for stock planning.
+
+    Columns: topping_id, topping_name, standard_uses (delivered pizzas whose
+    standard recipe has it), removed (of those, pizzas that excluded it),
+    added (pizzas that asked for it as an extra), total_uses = standard_uses
+    - removed + added. Delivered pizzas are (item, uncancelled delivery row)
+    pairs as in ``delivered_items_per_product``; a topping listed twice in
+    one item's list counts once for that item. Items are reduced per order,
+    pizza and topping before meeting deliveries, so no raw item row crosses
+    the join.
+    """
+    recipe = (recipes.select("pizza_id", F.explode(topping_ids("toppings")).alias("topping_id"))
+              .distinct())
+    rows = delivery_rows_per_order(deliveries).select("order_id", "delivery_rows")
+    pizzas = (items.where(F.col("order_id").isNotNull() & F.col("pizza_id").isNotNull())
+              .groupBy("order_id", "pizza_id").agg(F.count(F.lit(1)).alias("n"))
+              .join(rows, "order_id")
+              .groupBy("pizza_id").agg(F.sum(F.col("n") * F.col("delivery_rows")).alias("delivered")))
+    standard = (recipe.join(pizzas, "pizza_id")
+                .groupBy("topping_id").agg(F.sum("delivered").alias("standard_uses")))
+    changes = (items.where(F.col("order_id").isNotNull() & F.col("pizza_id").isNotNull())
+               .select("order_id", "pizza_id", F.explode(F.concat(
+                   F.transform(_distinct_ids("exclusions"), lambda t: F.struct(F.lit("removed").alias("kind"),
+                                                                              t.alias("topping_id"))),
+                   F.transform(_distinct_ids("extras"), lambda t: F.struct(F.lit("added").alias("kind"),
+                                                                          t.alias("topping_id"))))).alias("c"))
+               .groupBy("order_id", "pizza_id", "c.kind", "c.topping_id").agg(F.count(F.lit(1)).alias("n"))
+               .join(rows, "order_id")
+               .withColumn("pairs", F.col("n") * F.col("delivery_rows")))
+    removed = (changes.where(F.col("kind") == "removed")
+               .join(recipe, ["pizza_id", "topping_id"])
+               .groupBy("topping_id").agg(F.sum("pairs").alias("removed")))
+    added = (changes.where(F.col("kind") == "added")
+             .groupBy("topping_id").agg(F.sum("pairs").alias("added")))
+    names = toppings.groupBy("topping_id").agg(F.min("topping_name").alias("topping_name"))
+    counts = standard.join(removed, "topping_id", "full").join(added, "topping_id", "full")
+    zero = F.lit(0).cast("long")
+    return (counts.join(names, "topping_id", "left")
+            .select("topping_id", "topping_name",
+                    F.coalesce(F.col("standard_uses").cast("long"), zero).alias("standard_uses"),
+                    F.coalesce(F.col("removed").cast("long"), zero).alias("removed"),
+                    F.coalesce(F.col("added").cast("long"), zero).alias("added"))
+            .withColumn("total_uses", F.col("standard_uses") - F.col("removed") + F.col("added")))
+
+
+TOPPING_USAGE_SQL = """
+WITH recipe AS (
+  SELECT DISTINCT pizza_id, CAST(piece AS BIGINT) AS topping_id FROM (
+    SELECT pizza_id, TRIM(UNNEST(STRING_SPLIT(toppings, ','))) AS piece
+    FROM pizza_recipes WHERE toppings IS NOT NULL) p
+  WHERE REGEXP_FULL_MATCH(piece, '[0-9]+')),
+pairs AS (
+  SELECT c.* FROM customer_orders c JOIN runner_orders r ON c.order_id = r.order_id
+  WHERE r.cancellation IS NULL AND c.pizza_id IS NOT NULL),
+numbered AS (SELECT *, ROW_NUMBER() OVER () AS pair_id FROM pairs),
+lists AS (
+  SELECT pair_id, pizza_id, 'removed' AS kind, exclusions AS list FROM numbered
+  UNION ALL SELECT pair_id, pizza_id, 'added', extras FROM numbered),
+pieces AS (
+  SELECT DISTINCT pair_id, pizza_id, kind, CAST(piece AS BIGINT) AS topping_id FROM (
+    SELECT pair_id, pizza_id, kind, TRIM(UNNEST(STRING_SPLIT(list, ','))) AS piece
+    FROM lists WHERE list IS NOT NULL AND LOWER(TRIM(list)) NOT IN ('', '0', 'null')) x
+  WHERE REGEXP_FULL_MATCH(piece, '[0-9]+')),
+standard AS (
+  SELECT r.topping_id, COUNT(*) AS standard_uses FROM numbered n JOIN recipe r ON n.pizza_id = r.pizza_id
+  GROUP BY r.topping_id),
+removed AS (
+  SELECT p.topping_id, COUNT(*) AS removed FROM pieces p
+  JOIN recipe r ON p.pizza_id = r.pizza_id AND p.topping_id = r.topping_id
+  WHERE p.kind = 'removed' GROUP BY p.topping_id),
+added AS (SELECT topping_id, COUNT(*) AS added FROM pieces WHERE kind = 'added' GROUP BY topping_id),
+ids AS (SELECT topping_id FROM standard UNION SELECT topping_id FROM removed UNION SELECT topping_id FROM added),
+names AS (SELECT topping_id, MIN(topping_name) AS topping_name FROM pizza_toppings GROUP BY topping_id)
+SELECT i.topping_id, nm.topping_name,
+       COALESCE(s.standard_uses, 0) AS standard_uses, COALESCE(rm.removed, 0) AS removed,
+       COALESCE(a.added, 0) AS added,
+       COALESCE(s.standard_uses, 0) - COALESCE(rm.removed, 0) + COALESCE(a.added, 0) AS total_uses
+FROM ids i
+LEFT JOIN standard s ON i.topping_id = s.topping_id
+LEFT JOIN removed rm ON i.topping_id = rm.topping_id
+LEFT JOIN added a ON i.topping_id = a.topping_id
+LEFT JOIN names nm ON i.topping_id = nm.topping_id
+"""

@@ -179,3 +179,32 @@ LEFT JOIN spend s ON v.customer_id = s.customer_id
 LEFT JOIN firsts f ON v.customer_id = f.customer_id
 LEFT JOIN since m ON v.customer_id = m.customer_id
 """
+
+
+def customer_visit_gaps(sales: DataFrame) -> DataFrame:
+    """How often each customer comes back: visit days and the mean gap between them.
+
+    Columns: customer_id, visit_days, first_visit, last_visit,
+    avg_days_between_visits (null with a single visit day). The gaps between
+    consecutive visit days add up to last minus first, so the mean needs
+    only per-customer totals, never an ordering of one customer's rows.
+    """
+    visits = (sales.where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
+              .groupBy("customer_id")
+              .agg(F.countDistinct("order_date").alias("visit_days"),
+                   F.min("order_date").alias("first_visit"),
+                   F.max("order_date").alias("last_visit")))
+    gap = F.try_divide(F.datediff("last_visit", "first_visit").cast("double"),
+                       (F.col("visit_days") - 1).cast("double"))
+    return visits.withColumn("avg_days_between_visits", F.when(F.col("visit_days") > 1, gap))
+
+
+CUSTOMER_VISIT_GAPS_SQL = """
+SELECT customer_id, COUNT(DISTINCT order_date) AS visit_days, MIN(order_date) AS first_visit,
+       MAX(order_date) AS last_visit,
+       CASE WHEN COUNT(DISTINCT order_date) > 1
+            THEN CAST(DATE_DIFF('day', MIN(order_date), MAX(order_date)) AS DOUBLE)
+                 / CAST(COUNT(DISTINCT order_date) - 1 AS DOUBLE) END AS avg_days_between_visits
+FROM dish_sales WHERE customer_id IS NOT NULL AND order_date IS NOT NULL
+GROUP BY customer_id
+"""

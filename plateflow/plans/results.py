@@ -290,3 +290,20 @@ def approx_pickup_lag_quantiles(spark: SparkSession, tables_dir: str) -> DataFra
 
 def approx_top_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approximate.approx_top_products(_t(spark, tables_dir).dish_sales)
+
+
+# further results
+
+
+def topping_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return orders.topping_usage(t.customer_orders, t.runner_orders, t.pizza_recipes, t.pizza_toppings)
+
+
+def customer_visit_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return purchases.customer_visit_gaps(_t(spark, tables_dir).dish_sales)
+
+
+def member_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return loyalty.member_cohort_retention(t.dish_sales, t.members)

@@ -8,7 +8,6 @@ import datetime as dt
 from fractions import Fraction
 
 import pytest
-from pyspark.sql import functions as F
 
 from plateflow.operators import delivery, loyalty, orders, purchases
 from tests.fixtures import (
