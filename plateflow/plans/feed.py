@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from plateflow.session import input_tag
 from plateflow.sources.feed import (
     MESSAGE_SCHEMA, latest_per_order, parse_feed, rejected_messages, valid_messages)
-from plateflow.sources.loading import ensure_table, write_table
+from plateflow.sources.loading import ensure_table, table_location, write_table
 from plateflow.sources.tables import read_table
 
 
@@ -23,22 +26,54 @@ def load_feed(feed: DataFrame, table: str = "courier_feed.messages",
     return write_table(valid_messages(parsed), table, "overwrite", location)
 
 
+# Version of the state table's layout, part of its default name.
+STATE_LAYOUT = 2
+
+# Orders per partition of the state table. Order ids grow with time, so a
+# batch of new messages touches few partitions, and only those are rewritten.
+ORDER_BLOCK = 100_000
+
+STATE_SCHEMA = T.StructType(MESSAGE_SCHEMA.fields + [T.StructField("order_block", T.LongType())])
+
+
+def order_block(block_size: int = ORDER_BLOCK) -> F.Column:
+    return F.floor(F.col("order_id") / F.lit(block_size)).cast("long")
+
+
 def merge_state(messages: DataFrame, state_table: str = "courier_feed.delivery_state",
-                location: str | None = None) -> DataFrame:
+                location: str | None = None, block_size: int = ORDER_BLOCK) -> DataFrame:
     """Upsert ``messages`` into the per-order state table ``state_table``.
 
     A message replaces an order's stored row only if its received_at is
     later, so late or resent messages never overwrite newer state, and
-    merging the same messages again leaves the table unchanged. The merged
-    result is checkpointed (a reliable copy in the shared checkpoint folder)
-    before the table is overwritten, because the new state is computed
-    from the old one.
+    merging the same messages again leaves the table unchanged.
+
+    The table is partitioned by blocks of ``block_size`` order ids. Only the
+    blocks the messages touch are read (their keys, at most one per block,
+    drive static partition pruning), merged, checkpointed to a reliable copy
+    in the shared checkpoint folder, and written back with a dynamic
+    partition overwrite; every other block is left as it is. The cost of a
+    merge follows the orders it touches, not the size of the state.
     """
     spark = messages.sparkSession
-    current = ensure_table(spark, state_table, MESSAGE_SCHEMA, location)
-    incoming = messages.select(*[f.name for f in MESSAGE_SCHEMA.fields])
-    merged = latest_per_order(current.unionByName(incoming)).checkpoint(eager=True)
-    return write_table(merged, state_table, "overwrite", location)
+    current = ensure_table(spark, state_table, STATE_SCHEMA, location, ("order_block",))
+    incoming = (messages.select(*[f.name for f in MESSAGE_SCHEMA.fields])
+                .withColumn("order_block", order_block(block_size))
+                .persist(StorageLevel.MEMORY_AND_DISK))
+    touched = [r[0] for r in incoming.select("order_block").distinct().collect()]
+    if not touched:
+        incoming.unpersist()
+        return current.drop("order_block")
+    stored = current.where(F.col("order_block").isin(touched))
+    merged = (latest_per_order(stored.drop("order_block").unionByName(incoming.drop("order_block")))
+              .withColumn("order_block", order_block(block_size))
+              .select(*STATE_SCHEMA.fieldNames())
+              .checkpoint(eager=True))
+    incoming.unpersist()
+    quoted, _ = table_location(spark, state_table, location)
+    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").insertInto(quoted)
+    spark.catalog.refreshTable(quoted)
+    return spark.table(quoted).drop("order_block")
 
 
 def load_delivery_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -59,6 +94,6 @@ def current_delivery_state(spark: SparkSession, tables_dir: str,
     By default the state table is named after the input folder, so feeds
     from different folders never merge into one state.
     """
-    table = state_table or f"courier_state_{input_tag(tables_dir)}.delivery_state"
+    table = state_table or f"courier_state_v{STATE_LAYOUT}_{input_tag(tables_dir)}.delivery_state"
     messages = valid_messages(parse_feed(read_table(spark, tables_dir, "delivery_feed")))
     return merge_state(messages, table, location)

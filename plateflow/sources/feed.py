@@ -46,40 +46,37 @@ def _number(text: Column, pattern: str, dtype: str) -> Column:
     return F.when(text.rlike(pattern), F.regexp_extract(text, pattern, 1).try_cast(dtype))
 
 
-def parsed_columns() -> dict[str, tuple[Column, Column]]:
-    """For each feed column: (parsed value, whether the value is acceptable)."""
-    out = {}
-    for name in ("order_id", "runner_id"):
-        text = cleaned(name)
-        value = F.when(text.rlike(ID_PATTERN), text.try_cast("long"))
-        out[name] = (value, value.isNotNull())
-    text = cleaned("pickup_time")
-    value = F.when(text.rlike(TIME_PATTERN), text.try_cast("timestamp_ntz"))
-    out["pickup_time"] = (value, text.isNull() | value.isNotNull())
-    text = cleaned("distance")
-    value = _number(text, DISTANCE_PATTERN, "double")
-    out["distance"] = (value, text.isNull() | value.isNotNull())
-    text = cleaned("duration")
-    value = _number(text, DURATION_PATTERN, "int")
-    out["duration"] = (value, text.isNull() | value.isNotNull())
-    out["cancellation"] = (cleaned("cancellation"), F.lit(True))
-    return out
-
-
 def parse_feed(raw: DataFrame) -> DataFrame:
     """Raw messages with parsed values (``p_*``) and ``bad_columns`` (possibly empty).
 
-    One projection over the feed; the valid and quarantined parts are both
-    filters of it.
+    Three narrow projections: cleaned text, then parsed values, then the
+    list of failing columns. Each step refers to the previous step's
+    columns, so every value is cleaned and parsed once per row. The valid
+    and quarantined parts are both filters of the result.
     """
-    cols = parsed_columns()
-    failing = F.filter(
-        F.array(*[F.when(~ok, F.lit(name)) for name, (_, ok) in cols.items()]),
-        lambda x: x.isNotNull())
-    return raw.select(
-        *[F.col(c) for c in (*FEED_COLUMNS, "received_at")],
-        *[value.alias(f"p_{name}") for name, (value, _) in cols.items()],
-        failing.alias("bad_columns"))
+    kept = [F.col(c) for c in (*FEED_COLUMNS, "received_at")]
+    texts = raw.select(*kept, *[cleaned(c).alias(f"c_{c}") for c in FEED_COLUMNS])
+    c = {name: F.col(f"c_{name}") for name in FEED_COLUMNS}
+    parsed = texts.select(
+        *kept, *c.values(),
+        F.when(c["order_id"].rlike(ID_PATTERN), c["order_id"].try_cast("long")).alias("p_order_id"),
+        F.when(c["runner_id"].rlike(ID_PATTERN), c["runner_id"].try_cast("long")).alias("p_runner_id"),
+        F.when(c["pickup_time"].rlike(TIME_PATTERN), c["pickup_time"].try_cast("timestamp_ntz"))
+        .alias("p_pickup_time"),
+        _number(c["distance"], DISTANCE_PATTERN, "double").alias("p_distance"),
+        _number(c["duration"], DURATION_PATTERN, "int").alias("p_duration"),
+        c["cancellation"].alias("p_cancellation"))
+    p = {name: F.col(f"p_{name}") for name in FEED_COLUMNS}
+    ok = {
+        "order_id": p["order_id"].isNotNull(),
+        "runner_id": p["runner_id"].isNotNull(),
+        "pickup_time": c["pickup_time"].isNull() | p["pickup_time"].isNotNull(),
+        "distance": c["distance"].isNull() | p["distance"].isNotNull(),
+        "duration": c["duration"].isNull() | p["duration"].isNotNull(),
+    }
+    failing = F.filter(F.array(*[F.when(~cond, F.lit(name)) for name, cond in ok.items()]),
+                       lambda x: x.isNotNull())
+    return parsed.select(*kept, *p.values(), failing.alias("bad_columns"))
 
 
 def valid_messages(parsed: DataFrame) -> DataFrame:

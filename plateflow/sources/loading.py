@@ -69,11 +69,12 @@ def table_location(spark: SparkSession, table: str, location: str | None = None)
 
 
 def ensure_table(spark: SparkSession, table: str, schema: T.StructType,
-                 location: str | None = None) -> DataFrame:
+                 location: str | None = None, partitioned_by: tuple[str, ...] = ()) -> DataFrame:
     """Register ``table`` over its folder, empty if new, keeping any rows already there."""
     quoted, path = table_location(spark, table, location)
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {quoted} ({columns}) USING parquet LOCATION '{path}'")
+    partitions = f" PARTITIONED BY ({', '.join(partitioned_by)})" if partitioned_by else ""
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {quoted} ({columns}) USING parquet{partitions} LOCATION '{path}'")
     spark.catalog.refreshTable(quoted)
     return spark.table(quoted)
 

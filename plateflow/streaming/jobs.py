@@ -22,8 +22,8 @@ from pyspark.sql import types as T
 from plateflow.functions.columns import micros_to_minutes, elapsed_micros
 from plateflow.operators.common import priced_sales
 from plateflow.operators.orders import order_outcomes, summarize_days
-from plateflow.sources.feed import MESSAGE_SCHEMA, parse_feed, rejected_messages, valid_messages
-from plateflow.plans.feed import merge_state
+from plateflow.sources.feed import parse_feed, rejected_messages, valid_messages
+from plateflow.plans.feed import STATE_SCHEMA, merge_state
 from plateflow.sources.loading import ensure_table
 from plateflow.sources.tables import read_table
 from plateflow.streaming.common import run_until_caught_up, stream_dir, stream_table
@@ -243,7 +243,8 @@ def stream_delivery_state(spark: SparkSession, tables_dir: str, max_files_per_tr
         parsed.unpersist()
 
     run_until_caught_up(feed.writeStream.foreachBatch(upsert), f"{base}/checkpoint", max_wait_s)
-    return ensure_table(spark, f"{namespace}.delivery_state", MESSAGE_SCHEMA, f"{base}/tables")
+    state = ensure_table(spark, f"{namespace}.delivery_state", STATE_SCHEMA, f"{base}/tables", ("order_block",))
+    return state.drop("order_block")
 
 
 SUMMARY_SCHEMA = T.StructType([
