@@ -9,13 +9,14 @@ The returned DataFrame lists (result, rows), counted from the written tables.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plateflow.operators import delivery, loyalty, orders, purchases
-from plateflow.sources.loading import write_table
+from plateflow.sources.loading import default_location, write_table
 from plateflow.sources.tables import Tables
 
 Builder = Callable[[Tables], DataFrame]
@@ -58,14 +59,25 @@ RUNNER_RESULTS: dict[str, Builder] = {
 
 
 def write_report(spark: SparkSession, tables_dir: str, builders: dict[str, Builder],
-                 namespace: str, location: str | None = None) -> DataFrame:
-    """Compute and overwrite one table per result; return (result, rows)."""
+                 namespace: str, location: str | None = None, parallel_jobs: int = 4) -> DataFrame:
+    """Compute and overwrite one table per result; return (result, rows).
+
+    The results are independent Spark jobs, submitted from ``parallel_jobs``
+    threads so that small results do not leave the cluster idle while one
+    job finishes; each write is still a single overwrite of its own table.
+    """
     tables = Tables(spark, tables_dir)
-    counts = []
-    for name, build in builders.items():
-        written = write_table(build(tables), f"{namespace}.{name}", "overwrite", location)
-        counts.append(written.agg(F.count(F.lit(1)).alias("rows"))
-                      .select(F.lit(name).alias("result"), "rows"))
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}`"
+              f" LOCATION '{(location or default_location(spark)).rstrip('/')}/{namespace}.db'")
+
+    def write(item):
+        name, build = item
+        return name, write_table(build(tables), f"{namespace}.{name}", "overwrite", location)
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel_jobs)) as pool:
+        written = list(pool.map(write, builders.items()))
+    counts = [table.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("result"), "rows")
+              for name, table in written]
     return reduce(DataFrame.unionByName, counts)
 
 

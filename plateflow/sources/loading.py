@@ -9,6 +9,7 @@ columns) or dropped, and nulls stay null.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -110,18 +111,28 @@ def load_table(raw: DataFrame, schema: T.StructType, table: str | None = None,
 
 
 def load_tables(raws: dict[str, DataFrame], schemas: dict[str, T.StructType], namespace: str,
-                location: str | None = None) -> DataFrame:
+                location: str | None = None, parallel_jobs: int = 4) -> DataFrame:
     """Load several text tables into ``namespace``, all or nothing.
 
     Every table is validated before any is replaced; then each is written by
-    overwrite, so a rerun leaves the same tables. Returns (table_name, rows),
-    counted from the written tables.
+    overwrite, so a rerun leaves the same tables. Validations, and then
+    writes, run as concurrent Spark jobs from ``parallel_jobs`` threads.
+    Returns (table_name, rows), counted from the written tables.
     """
-    for name, raw in raws.items():
-        validate(raw, schemas[name], name)
-    counts = []
-    for name, raw in raws.items():
-        table = write_table(typed(raw, schemas[name]), f"{namespace}.{name}", "overwrite", location)
-        counts.append(table.agg(F.count(F.lit(1)).alias("rows"))
-                      .select(F.lit(name).alias("table_name"), "rows"))
+    if not raws:
+        raise ValueError("no tables to load")
+    workers = max(1, parallel_jobs)
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        list(pool.map(lambda item: validate(item[1], schemas[item[0]], item[0]), raws.items()))
+    spark = next(iter(raws.values())).sparkSession
+    table_location(spark, f"{namespace}.{next(iter(raws))}", location)
+
+    def write(item):
+        name, raw = item
+        return name, write_table(typed(raw, schemas[name]), f"{namespace}.{name}", "overwrite", location)
+
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        written = list(pool.map(write, raws.items()))
+    counts = [table.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows")
+              for name, table in written]
     return reduce(DataFrame.unionByName, counts)
