@@ -77,3 +77,26 @@ def test_hot_customer_join_is_split(spark):
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+def test_bucketed_order_tables_join_without_shuffle(spark, tables_root, tmp_path):
+    from plateflow.operators import orders
+    from plateflow.sources.layout import CatalogTables, bucket_order_tables
+    from plateflow.sources.tables import Tables
+
+    folder = os.path.join(tables_root, "sf0.01")
+    saved = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        bucket_order_tables(spark, folder, namespace="bucket_test", buckets=4, location=str(tmp_path))
+        bucketed = CatalogTables(spark, folder, {"customer_orders": "bucket_test.customer_orders",
+                                                 "runner_orders": "bucket_test.runner_orders"})
+        result = orders.customization_split(bucketed.customer_orders, bucketed.runner_orders)
+        text = plan_text(result)
+        assert "SortMergeJoin" in text
+        assert "Exchange hashpartitioning(order_id" not in text
+        plain = Tables(spark, folder)
+        expected = orders.customization_split(plain.customer_orders, plain.runner_orders)
+        assert sorted(map(tuple, result.collect()), key=str) == sorted(map(tuple, expected.collect()), key=str)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", saved)
