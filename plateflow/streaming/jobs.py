@@ -185,6 +185,8 @@ def stream_pickup_lag(spark: SparkSession, tables_dir: str, max_files_per_trigge
 def hourly_orders_stream(items: DataFrame, lateness: str = "2 hours") -> DataFrame:
     """Distinct orders per one-hour event-time window, closed after ``lateness``.
 
+    An order counts once in each window its item rows fall into.
+
     The watermark trails the latest order time seen by ``lateness``. Rows
     within the allowance are always counted; a window is emitted once, when
     the watermark passes its end, and rows for a window already behind the
@@ -195,7 +197,8 @@ def hourly_orders_stream(items: DataFrame, lateness: str = "2 hours") -> DataFra
     events = (items.where(F.col("order_id").isNotNull() & F.col("order_time").isNotNull())
               .select("order_id", F.col("order_time").cast("timestamp").alias("event_time"))
               .withWatermark("event_time", lateness)
-              .dropDuplicatesWithinWatermark(["order_id"]))
+              .withColumn("hour", F.date_trunc("hour", "event_time"))
+              .dropDuplicatesWithinWatermark(["order_id", "hour"]))
     return (events.groupBy(F.window("event_time", "1 hour").alias("w"))
             .agg(F.count(F.lit(1)).alias("orders"))
             .select(F.col("w.start").cast("timestamp_ntz").alias("window_start"),

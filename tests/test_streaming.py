@@ -118,3 +118,38 @@ def test_hourly_windows_drop_rows_beyond_lateness(spark, folder):
     got = {r.window_start: r.orders for r in windows.collect()}
     assert got[TS(2020, 1, 1, 10)] == 2
     assert got[TS(2020, 1, 1, 14)] == 2
+
+
+@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+def test_single_pass_equals_batch_results(spark, tables_root, name):
+    """Over tables that arrive at once, every streaming job equals its batch result."""
+    import os
+
+    from plateflow.sources.tables import Tables
+    from pyspark.sql import functions as F
+
+    folder = os.path.join(tables_root, name)
+    t = Tables(spark, folder)
+    assert same(jobs.stream_customer_spend(spark, folder), purchases.customer_spend(t.dish_sales, t.menu))
+    assert same(jobs.stream_items_by_hour(spark, folder), orders.items_by_hour(t.customer_orders))
+    assert same(jobs.stream_runner_success(spark, folder), delivery.delivery_success_rate(t.runner_orders))
+    assert same(jobs.stream_membership_ledger(spark, folder),
+                loyalty.membership_ledger(t.dish_sales, t.menu, t.members))
+    assert same(jobs.incremental_daily_order_summary(spark, folder),
+                orders.daily_order_summary(t.customer_orders, t.runner_orders))
+    lags = (delivery.delivery_lags(t.customer_orders, t.runner_orders)
+            .select("order_id", "runner_id", "pickup_time", "order_time", "item_count",
+                    (F.col("lag_us").cast("double") / 60000000.0).alias("lag_minutes")))
+    assert same(jobs.stream_pickup_lag(spark, folder), lags)
+    assert same(jobs.stream_delivery_state(spark, folder),
+                latest_per_order(valid_messages(parse_feed(t.delivery_feed))))
+    timed = t.customer_orders.where(F.col("order_id").isNotNull() & F.col("order_time").isNotNull())
+    watermark = timed.agg(F.max("order_time")).first()[0] - dt.timedelta(hours=2)
+    hourly = (timed.groupBy(F.date_trunc("hour", "order_time").alias("window_start"))
+              .agg(F.countDistinct("order_id").alias("orders"))
+              .select(F.col("window_start").cast("timestamp_ntz"),
+                      (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).cast("timestamp_ntz")
+                      .alias("window_end"), "orders")
+              .where(F.col("window_end") <= F.lit(watermark)))
+    # windows still open at the end (within the two-hour allowance) are not emitted yet
+    assert same(jobs.stream_hourly_orders_watermarked(spark, folder), hourly)
