@@ -95,6 +95,19 @@ def fully_changed_item(exclusions: str | Column = "exclusions", extras: str | Co
     return (_col(exclusions) != "0") & (_col(extras) != "0")
 
 
+ID_PIECE = r"^[0-9]+$"
+
+
+def list_pieces(text: str | Column) -> Column:
+    """The comma-separated pieces of a text list, each trimmed of spaces.
+
+    Spaces around commas are removed before splitting, so no per-element
+    lambda is needed; callers explode the array and keep digit pieces with
+    ``F.col(piece).rlike(ID_PIECE)``. Empty pieces come out as ''.
+    """
+    return F.split(F.regexp_replace(F.trim(_col(text)), " *, *", ","), ",")
+
+
 def topping_ids(text: str | Column) -> Column:
     """Array of topping ids from a text list such as '2, 6' or '2,6'.
 

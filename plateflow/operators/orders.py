@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plateflow.functions.columns import (
-    changed_item, fully_changed_item, padded_weekday, plain_item, topping_ids)
+    ID_PIECE, changed_item, fully_changed_item, list_pieces, padded_weekday, plain_item, topping_ids)
 from plateflow.operators.common import delivery_rows_per_order
 
 
@@ -412,21 +412,29 @@ def _list_is_empty(c: str) -> F.Column:
     return F.col(c).isNull() | text.isin("", "0", "null")
 
 
+def _id_rows(df: DataFrame, keys: list[str], list_column: str) -> DataFrame:
+    """Explode a text list into (keys..., topping_id) rows of its digit pieces."""
+    pieces = df.select(*keys, F.explode(list_pieces(list_column)).alias("piece"))
+    return (pieces.where(F.col("piece").rlike(ID_PIECE))
+            .select(*keys, F.col("piece").try_cast("long").alias("topping_id"))
+            .where(F.col("topping_id").isNotNull()))
+
+
 def item_change_lines(items: DataFrame) -> DataFrame:
     """One row per item and listed topping: the normalised exclusions and extras.
 
     Columns: order_id, pizza_id, kind ('exclusion' or 'extra'), topping_id.
     Lists that are null, empty, '0' or 'null' give nothing; pieces are
     trimmed and non-digit pieces skipped. Repeated items and repeated pieces
-    give repeated rows. A pure per-row expansion: no shuffle.
+    give repeated rows. A per-row expansion with generators only (no shuffle,
+    no per-element lambdas), so it stays in generated code.
     """
-    def tagged(column: str, kind: str) -> F.Column:
-        ids = F.when(_list_is_empty(column), F.array().cast("array<bigint>")).otherwise(topping_ids(column))
-        return F.transform(ids, lambda t: F.struct(F.lit(kind).alias("kind"), t.alias("topping_id")))
-
-    lines = F.explode(F.concat(tagged("exclusions", "exclusion"), tagged("extras", "extra")))
-    return (items.select("order_id", "pizza_id", lines.alias("line"))
-            .select("order_id", "pizza_id", "line.kind", "line.topping_id"))
+    lists = items.select("order_id", "pizza_id", F.explode(F.array(
+        F.struct(F.lit("exclusion").alias("kind"), F.col("exclusions").alias("list")),
+        F.struct(F.lit("extra").alias("kind"), F.col("extras").alias("list")))).alias("l"))
+    listed = (lists.select("order_id", "pizza_id", "l.kind", "l.list")
+              .where(~_list_is_empty("list")))
+    return _id_rows(listed, ["order_id", "pizza_id", "kind"], "list")
 
 
 ITEM_CHANGE_LINES_SQL = """
@@ -448,8 +456,7 @@ def recipe_toppings(recipes: DataFrame, toppings: DataFrame) -> DataFrame:
     Columns: pizza_id, topping_id, topping_name (smallest name for the id,
     null if the id is unknown). Repeated recipe rows count once.
     """
-    pairs = (recipes.select("pizza_id", F.explode(topping_ids("toppings")).alias("topping_id"))
-             .distinct())
+    pairs = _id_rows(recipes.where(F.col("toppings").isNotNull()), ["pizza_id"], "toppings").distinct()
     names = toppings.groupBy("topping_id").agg(F.min("topping_name").alias("topping_name"))
     return pairs.join(names, "topping_id", "left").select("pizza_id", "topping_id", "topping_name")
 
@@ -485,8 +492,7 @@ def topping_usage(items: DataFrame, deliveries: DataFrame, recipes: DataFrame,
     pizza and topping before meeting deliveries, so no raw item row crosses
     the join.
     """
-    recipe = (recipes.select("pizza_id", F.explode(topping_ids("toppings")).alias("topping_id"))
-              .distinct())
+    recipe = _id_rows(recipes.where(F.col("toppings").isNotNull()), ["pizza_id"], "toppings").distinct()
     rows = delivery_rows_per_order(deliveries).select("order_id", "delivery_rows")
     pizzas = (items.where(F.col("order_id").isNotNull() & F.col("pizza_id").isNotNull())
               .groupBy("order_id", "pizza_id").agg(F.count(F.lit(1)).alias("n"))

@@ -89,9 +89,8 @@ def delivery_consistency_issues(deliveries: DataFrame, items: DataFrame) -> Data
         ("pickup_before_order", F.col("pickup_time") < F.col("first_order_time")),
         ("unknown_order", F.col("known_order").isNull()),
     ]
-    issues = F.filter(F.array(*[F.when(F.coalesce(cond, F.lit(False)), F.lit(name))
-                                for name, cond in rules]),
-                      lambda x: x.isNotNull())
+    issues = F.array_compact(F.array(*[F.when(F.coalesce(cond, F.lit(False)), F.lit(name))
+                                       for name, cond in rules]))
     return (deliveries.join(orders, F.col("order_id") == F.col("known_order"), "left")
             .select("order_id", "runner_id", F.explode(issues).alias("issue")))
 

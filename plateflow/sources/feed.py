@@ -74,8 +74,7 @@ def parse_feed(raw: DataFrame) -> DataFrame:
         "distance": c["distance"].isNull() | p["distance"].isNotNull(),
         "duration": c["duration"].isNull() | p["duration"].isNotNull(),
     }
-    failing = F.filter(F.array(*[F.when(~cond, F.lit(name)) for name, cond in ok.items()]),
-                       lambda x: x.isNotNull())
+    failing = F.array_compact(F.array(*[F.when(~cond, F.lit(name)) for name, cond in ok.items()]))
     return parsed.select(*kept, *p.values(), failing.alias("bad_columns"))
 
 
