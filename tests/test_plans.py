@@ -29,6 +29,32 @@ def test_plan_stays_in_the_jvm(spark, tables_root, job):
     text = plan_text(job(spark, os.path.join(tables_root, "sf0.01")))
     for word in FORBIDDEN:
         assert word not in text, word
+    assert not unpartitioned_windows(job(spark, os.path.join(tables_root, "sf0.01")))
+
+
+def unpartitioned_windows(df) -> list[str]:
+    """Window operators fed by a single-partition exchange (all rows in one task)."""
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    lines = out.getvalue().splitlines()
+    found = []
+    for i, line in enumerate(lines):
+        if "Window [" in line:
+            below = next((x for x in lines[i + 1:] if "Exchange " in x), "")
+            if "SinglePartition" in below:
+                found.append(line.strip())
+    return found
+
+
+def test_window_check_detects_a_global_window(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    df = spark.range(10).withColumn("r", F.row_number().over(Window.orderBy("id")))
+    assert unpartitioned_windows(df)
+    keyed = spark.range(10).withColumn("r", F.row_number().over(Window.partitionBy(F.col("id") % 2).orderBy("id")))
+    assert not unpartitioned_windows(keyed)
 
 
 def test_scan_reads_only_needed_columns(spark, tables_root):
