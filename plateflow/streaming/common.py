@@ -41,8 +41,22 @@ def stream_dir(spark: SparkSession, job: str, tables_dir: str) -> str:
     return job_dir(spark, "streams", job, f"v{STATE_LAYOUT}", input_tag(tables_dir))
 
 
+# Streaming state lives in RocksDB: off the JVM heap, on executor-local disk,
+# with changelog checkpoints so each micro-batch uploads only what changed.
+# A query keeps the provider recorded in its checkpoint when it restarts.
+STREAM_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
 def run_until_caught_up(writer: DataStreamWriter, checkpoint: str, timeout_s: float | None = None) -> None:
     """Process every row available now, in as many micro-batches as needed, then stop."""
+    spark = SparkSession.getActiveSession()
+    if spark is not None:
+        for key, value in STREAM_SETTINGS.items():
+            spark.conf.set(key, value)
     query = (writer.option("checkpointLocation", checkpoint)
              .trigger(availableNow=True)
              .start())
