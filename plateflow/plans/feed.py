@@ -18,12 +18,16 @@ def load_feed(feed: DataFrame, table: str = "courier_feed.messages",
               quarantine: str = "courier_feed.quarantine", location: str | None = None) -> DataFrame:
     """Write valid messages to ``table`` and malformed ones to ``quarantine``.
 
-    Both are filters of one parsing projection. Returns the typed table.
-    Rerunning replaces both tables with the same rows.
+    Both are filters of one parsing projection, kept (memory, then disk)
+    between the two writes so the feed is parsed once. Returns the typed
+    table. Rerunning replaces both tables with the same rows.
     """
-    parsed = parse_feed(feed)
-    write_table(rejected_messages(parsed), quarantine, "overwrite", location)
-    return write_table(valid_messages(parsed), table, "overwrite", location)
+    parsed = parse_feed(feed).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        write_table(rejected_messages(parsed), quarantine, "overwrite", location)
+        return write_table(valid_messages(parsed), table, "overwrite", location)
+    finally:
+        parsed.unpersist()
 
 
 # Version of the state table's layout, part of its default name.
