@@ -298,50 +298,65 @@ def _sequence_key() -> list[Column]:
     return fields
 
 
+_BLOCK_KEYS = ("rk", "rk_null", "block")
+
+
+def courier_blocks(rows: DataFrame) -> DataFrame:
+    """Add (courier, pickup day) block keys and cluster the rows by them.
+
+    ``rk``/``rk_null`` stand for runner_id with null as its own group (so
+    plain equality joins work), ``block`` is the pickup day (null pickups
+    form a block after every day). One shuffle on these keys serves the
+    de-duplication, both windows and the join in :func:`courier_sequence`.
+    """
+    day = F.coalesce(F.to_date("pickup_time"), F.lit(_FAR_DAY).cast("date"))
+    return (rows.withColumn("rk_null", F.col("runner_id").isNull())
+            .withColumn("rk", F.coalesce(F.col("runner_id"), F.lit(0).cast("long")))
+            .withColumn("block", day)
+            .repartition(*_BLOCK_KEYS))
+
+
 def courier_sequence(rows: DataFrame, value: str) -> DataFrame:
     """Number each courier's deliveries and attach the previous row's ``value``.
 
-    Adds ``position`` (1..n within runner_id, nulls forming one group) and
-    ``previous`` (``value`` of the preceding delivery, null on the first).
-    Rows are ordered by pickup_time, order_id, distance, duration, nulls last.
+    ``rows`` come from :func:`courier_blocks`. Adds ``position`` (1..n
+    within runner_id, nulls forming one group) and ``previous`` (``value`` of
+    the preceding delivery, null on the first). Rows are ordered by
+    pickup_time, order_id, distance, duration, nulls last.
 
     A window over runner_id alone would put every delivery of a busy
-    courier into one task. Instead each courier's rows are split by pickup
-    day: numbering and the previous value are computed inside each
-    (courier, day) block, and a small per-block table, at most one row per
-    courier and day, supplies each block's starting offset and the last
-    value of the block before it.
+    courier into one task. Instead numbering and the previous value are
+    computed inside each (courier, day) block, and a small per-block table,
+    at most one row per courier and day, supplies each block's starting
+    offset and the last value of the block before it.
     """
-    day = F.coalesce(F.to_date("pickup_time"), F.lit(_FAR_DAY).cast("date"))
     order = [F.asc_nulls_last(c) for c in _ORDER_FIELDS]
-    in_block = Window.partitionBy("runner_id", "block").orderBy(*order)
-    blocked = (rows.withColumn("block", day)
-               .withColumn("pos_in_block", F.row_number().over(in_block))
-               .withColumn("prev_in_block", F.lag(value).over(in_block)))
-    blocks = (blocked.groupBy("runner_id", "block")
+    in_block = Window.partitionBy(*_BLOCK_KEYS).orderBy(*order)
+    numbered = (rows.withColumn("pos_in_block", F.row_number().over(in_block))
+                .withColumn("prev_in_block", F.lag(value).over(in_block)))
+    blocks = (numbered.groupBy(*_BLOCK_KEYS)
               .agg(F.count(F.lit(1)).alias("block_rows"),
                    F.max(F.struct(*_sequence_key(), F.col(value).alias("v"))).alias("last")))
-    by_block = Window.partitionBy("runner_id").orderBy("block")
+    by_block = Window.partitionBy("rk", "rk_null").orderBy("block")
     blocks = blocks.select(
-        F.col("runner_id").alias("b_runner"), F.col("block").alias("b_block"),
+        *_BLOCK_KEYS,
         F.coalesce(F.sum("block_rows").over(by_block.rowsBetween(Window.unboundedPreceding, -1)),
                    F.lit(0)).alias("offset"),
         F.lag("last.v").over(by_block).alias("prev_block_last"))
-    joined = blocked.join(
-        blocks,
-        F.col("runner_id").eqNullSafe(F.col("b_runner")) & (F.col("block") == F.col("b_block")))
     first_in_block = F.col("pos_in_block") == 1
-    return (joined
+    return (numbered.join(blocks, list(_BLOCK_KEYS))
             .withColumn("position", (F.col("offset") + F.col("pos_in_block")).cast("long"))
             .withColumn("previous", F.when(first_in_block, F.col("prev_block_last"))
                         .otherwise(F.col("prev_in_block")))
-            .drop("block", "pos_in_block", "prev_in_block", "b_runner", "b_block",
-                  "offset", "prev_block_last"))
+            .drop(*_BLOCK_KEYS, "pos_in_block", "prev_in_block", "offset", "prev_block_last"))
 
 
 def delivery_speeds(deliveries: DataFrame) -> DataFrame:
-    """Distinct uncancelled delivery rows with speed_kmh (null when not computable)."""
-    return (not_cancelled(deliveries).distinct()
+    """Distinct uncancelled delivery rows with speed_kmh, clustered by courier block.
+
+    Carries the block keys of :func:`courier_blocks`; results drop them.
+    """
+    return (courier_blocks(not_cancelled(deliveries)).distinct()
             .withColumn("speed_kmh", _speed()))
 
 
