@@ -100,9 +100,12 @@ def delivery_lags(items: DataFrame, deliveries: DataFrame) -> DataFrame:
     Columns: order_id, runner_id, pickup_time, order_time, item_count, lag_us
     (microseconds from order to pickup, null if either time is null). Each
     order counts once per distinct (runner, pickup) delivery, not per item.
+    Deliveries are clustered by order_id once; the de-duplication and the
+    join with the per-order frame both use that clustering.
     """
     trips = (not_cancelled(deliveries)
              .select("order_id", "runner_id", "pickup_time")
+             .repartition("order_id")
              .distinct())
     return (trips.join(order_frame(items), "order_id")
             .withColumn("lag_us", elapsed_micros("order_time", "pickup_time")))

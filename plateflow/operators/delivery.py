@@ -70,7 +70,8 @@ def avg_pickup_minutes(items: DataFrame, deliveries: DataFrame) -> DataFrame:
     before the join, which cannot change that distinct set.
     """
     item_times = (items.select("order_id", "customer_id", "order_time").distinct())
-    pickups = not_cancelled(deliveries).select("order_id", "pickup_time").distinct()
+    pickups = (not_cancelled(deliveries).select("order_id", "pickup_time")
+               .repartition("order_id").distinct())
     lags = (item_times.join(pickups, "order_id")
             .select("customer_id", elapsed_micros("order_time", "pickup_time").alias("lag_us"))
             .distinct())
@@ -125,7 +126,7 @@ def trip_distance_per_customer(items: DataFrame, deliveries: DataFrame) -> DataF
     buyers = (items.where(F.col("customer_id").isNotNull() & F.col("order_id").isNotNull())
               .select("order_id", "customer_id").distinct())
     legs = (not_cancelled(deliveries).where(F.col("distance").isNotNull())
-            .select("order_id", "runner_id", "distance").distinct())
+            .select("order_id", "runner_id", "distance").repartition("order_id").distinct())
     return (buyers.join(legs, "order_id")
             .groupBy("customer_id")
             .agg(F.count(F.lit(1)).alias("trips"), F.sum(exact("distance")).alias("total"))
