@@ -537,3 +537,39 @@ SELECT order_id, runner_id, pickup_time, order_time, item_count,
        CAST(lag_us AS DOUBLE) / 60000000.0 AS lag_minutes
 FROM lags
 """
+
+
+def runner_onboarding(runners: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Days from each courier's sign-up to their first delivery.
+
+    Columns: runner_id, registration_date (earliest non-null), first_pickup
+    (earliest pickup of an uncancelled delivery), days_to_first_delivery
+    (calendar days; negative when deliveries predate the recorded sign-up),
+    deliveries (uncancelled rows). One row per non-null runner_id in
+    ``runners``; couriers who never delivered have null pickup and days.
+    """
+    registered = (runners.where(F.col("runner_id").isNotNull())
+                  .groupBy("runner_id").agg(F.min("registration_date").alias("registration_date")))
+    delivered = (not_cancelled(deliveries).where(F.col("runner_id").isNotNull())
+                 .groupBy("runner_id")
+                 .agg(F.min("pickup_time").alias("first_pickup"), F.count(F.lit(1)).alias("deliveries")))
+    return (registered.join(delivered, "runner_id", "left")
+            .select("runner_id", "registration_date", "first_pickup",
+                    F.datediff(F.to_date("first_pickup"), F.col("registration_date")).cast("long")
+                    .alias("days_to_first_delivery"),
+                    F.coalesce("deliveries", F.lit(0).cast("long")).alias("deliveries")))
+
+
+RUNNER_ONBOARDING_SQL = """
+WITH registered AS (
+  SELECT runner_id, MIN(registration_date) AS registration_date FROM runners
+  WHERE runner_id IS NOT NULL GROUP BY runner_id),
+delivered AS (
+  SELECT runner_id, MIN(pickup_time) AS first_pickup, COUNT(*) AS deliveries FROM runner_orders
+  WHERE cancellation IS NULL AND runner_id IS NOT NULL GROUP BY runner_id)
+SELECT r.runner_id, r.registration_date, d.first_pickup,
+       CAST(DATE_DIFF('day', r.registration_date, CAST(d.first_pickup AS DATE)) AS BIGINT)
+         AS days_to_first_delivery,
+       COALESCE(d.deliveries, 0) AS deliveries
+FROM registered r LEFT JOIN delivered d ON r.runner_id = d.runner_id
+"""

@@ -563,3 +563,27 @@ LEFT JOIN removed rm ON i.topping_id = rm.topping_id
 LEFT JOIN added a ON i.topping_id = a.topping_id
 LEFT JOIN names nm ON i.topping_id = nm.topping_id
 """
+
+
+def hourly_demand_by_weekday(items: DataFrame) -> DataFrame:
+    """Pizzas and distinct orders per (weekday, hour of day), for staffing kitchens and couriers.
+
+    Columns: day_of_week (English name padded to nine characters),
+    weekday_number (1 = Monday ... 7 = Sunday), hour, pizzas (item rows),
+    orders (distinct order ids). Rows without an order time or order id are
+    left out.
+    """
+    timed = items.where(F.col("order_time").isNotNull() & F.col("order_id").isNotNull())
+    return (timed.groupBy(padded_weekday("order_time").alias("day_of_week"),
+                          (F.weekday("order_time") + 1).cast("long").alias("weekday_number"),
+                          F.hour("order_time").cast("long").alias("hour"))
+            .agg(F.count(F.lit(1)).alias("pizzas"), F.countDistinct("order_id").alias("orders")))
+
+
+HOURLY_DEMAND_BY_WEEKDAY_SQL = """
+SELECT RPAD(DAYNAME(order_time), 9, ' ') AS day_of_week, CAST(ISODOW(order_time) AS BIGINT) AS weekday_number,
+       CAST(EXTRACT(HOUR FROM order_time) AS BIGINT) AS hour,
+       COUNT(*) AS pizzas, COUNT(DISTINCT order_id) AS orders
+FROM customer_orders WHERE order_time IS NOT NULL AND order_id IS NOT NULL
+GROUP BY 1, 2, 3
+"""

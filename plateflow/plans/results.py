@@ -307,3 +307,12 @@ def customer_visit_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
 def member_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
     return loyalty.member_cohort_retention(t.dish_sales, t.members)
+
+
+def hourly_demand_by_weekday(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return orders.hourly_demand_by_weekday(_t(spark, tables_dir).customer_orders)
+
+
+def runner_onboarding(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return delivery.runner_onboarding(t.runners, t.runner_orders)
