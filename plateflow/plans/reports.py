@@ -1,4 +1,4 @@
-"""Whole case studies: compute each result and write it as its own table.
+"""Area reports: compute every result of an area and write each as its own table.
 
 Each report reads the typed input tables, computes every result with
 default parameters, and writes each result by overwrite to a table named

@@ -1,4 +1,4 @@
-"""The two case studies' sample rows, as small DataFrames built by the tests."""
+"""Small sample tables for the restaurant and the delivery service, built by the tests."""
 
 from __future__ import annotations
 

@@ -1,8 +1,5 @@
-"""The case studies' sample rows give their published answers.
-
-Where a study prints no output, the expected rows were worked out by hand
-from the sample rows.
-"""
+"""Small sample tables for the restaurant and the delivery service, with the
+answers each result must give on them, worked out by hand from the rows."""
 
 import datetime as dt
 from fractions import Fraction
