@@ -33,6 +33,7 @@ def test_load_csv_exports(spark, tmp_path):
         (exports / f"{name}.csv").write_text("\n".join(lines) + "\n")
     counts = cli.load_exports(spark, "restaurant", str(exports), "cli_restaurant")
     assert sorted(tuple(r) for r in counts.collect()) == [("dish_sales", 15), ("members", 2), ("menu", 3)]
+    # a made-up export with a deliberately non-numeric price
     (exports / "menu.csv").write_text("product_id,product_name,price\n1,sushi,ten\n")
     with pytest.raises(Exception, match="price"):
         cli.load_exports(spark, "restaurant", str(exports), "cli_restaurant")

@@ -42,6 +42,7 @@ def test_load_table_overwrite_and_append(spark, tmp_path):
 
 def test_load_table_fails_without_writing(spark, tmp_path):
     where = str(tmp_path / "warehouse")
+    # a made-up row with a deliberately unparsable courier id
     bad = spark.createDataFrame(GOOD + [("4", "seven", None, "1", "1", None)], TEXT)
     with pytest.raises(BadValuesError, match="runner_id"):
         load_table(bad, SCHEMAS["runner_orders"], table="failing.deliveries", location=where)
@@ -53,6 +54,7 @@ def test_load_tables_is_all_or_nothing(spark, tmp_path):
     text = lambda rows, name: spark.createDataFrame(
         rows, T.StructType([T.StructField(f.name, T.StringType()) for f in SCHEMAS[name].fields]))
     good_menu = text([("1", "sushi", "10")], "menu")
+    # made up for the test: 30 February is not a date
     bad_members = text([("A", "2021-02-30")], "members")
     with pytest.raises(BadValuesError, match="members"):
         load_tables({"menu": good_menu, "members": bad_members}, SCHEMAS, "shop", where)
