@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 from plateflow.session import input_tag
 from plateflow.sources.feed import (
     MESSAGE_SCHEMA, latest_per_order, parse_feed, rejected_messages, valid_messages)
-from plateflow.sources.loading import ensure_table, table_location, write_table
+from plateflow.sources.loading import ensure_table, overwrite_partitions, write_table
 from plateflow.sources.tables import read_table
 
 
@@ -74,10 +74,7 @@ def merge_state(messages: DataFrame, state_table: str = "courier_feed.delivery_s
               .select(*STATE_SCHEMA.fieldNames())
               .checkpoint(eager=True))
     incoming.unpersist()
-    quoted, _ = table_location(spark, state_table, location)
-    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").insertInto(quoted)
-    spark.catalog.refreshTable(quoted)
-    return spark.table(quoted).drop("order_block")
+    return overwrite_partitions(merged, state_table, "order_block", location).drop("order_block")
 
 
 def load_delivery_feed(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -80,6 +80,23 @@ def ensure_table(spark: SparkSession, table: str, schema: T.StructType,
     return spark.table(quoted)
 
 
+def overwrite_partitions(df: DataFrame, table: str, partition_column: str,
+                         location: str | None = None) -> DataFrame:
+    """Replace only the partitions of ``table`` that ``df`` has rows for.
+
+    The rows are written to the table's folder with a dynamic partition
+    overwrite (other partitions stay as they are); the catalogue then picks
+    up the partitions and refreshes its file listing.
+    """
+    spark = df.sparkSession
+    quoted, path = table_location(spark, table, location)
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(partition_column).parquet(path))
+    spark.sql(f"ALTER TABLE {quoted} RECOVER PARTITIONS")
+    spark.catalog.refreshTable(quoted)
+    return spark.table(quoted)
+
+
 def write_table(df: DataFrame, table: str, mode: str = "overwrite", location: str | None = None) -> DataFrame:
     """Write ``df`` as catalog table ``table`` ('namespace.name'); return the table.
 

@@ -6,11 +6,11 @@ each job function ``name(spark, tables_dir)`` runs it over the tables in
 table. Running a job again resumes from its checkpoint: rows already
 processed are neither lost nor counted twice.
 
-Sinks: small or fully-aggregated results are rewritten whole after every
-micro-batch (complete output mode, an idempotent overwrite); append-only
-results use the exactly-once Parquet file sink; state and summary tables
-are upserted from ``foreachBatch``, where replaying a batch id rewrites the
-same rows.
+Sinks: aggregates run in update output mode and upsert only the keys each
+micro-batch changed into a bucketed result table (``streaming.sinks``);
+append-only results use the exactly-once Parquet file sink; the feed state
+and the daily summary are upserted from ``foreachBatch``. Replaying a batch
+id rewrites the same rows.
 """
 
 from __future__ import annotations
@@ -27,6 +27,7 @@ from plateflow.plans.feed import STATE_SCHEMA, merge_state
 from plateflow.sources.loading import ensure_table
 from plateflow.sources.tables import read_table
 from plateflow.streaming.common import run_until_caught_up, stream_dir, stream_table
+from plateflow.streaming.sinks import hash_buckets, range_blocks, read_upserted, upsert_by_key
 
 
 def _read_result(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -36,15 +37,19 @@ def _read_result(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
         return spark.createDataFrame([], schema)
 
 
-def _overwrite_each_batch(path: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
-    return write
+def _run_upsert(result: DataFrame, base: str, job: str, schema: T.StructType, keys: tuple[str, ...],
+                bucket, max_wait_s: float | None) -> DataFrame:
+    """Run an aggregate in update mode, upserting changed keys into the job's result table."""
+    spark = result.sparkSession
+    table = f"stream_{base.rstrip('/').rsplit('/', 1)[-1]}.{job}"
+    location = f"{base}/tables"
 
+    def write(batch: DataFrame, batch_id: int) -> None:
+        upsert_by_key(batch, table, location, schema, keys, bucket)
 
-def _run_complete(result: DataFrame, base: str, max_wait_s: float | None) -> None:
-    writer = result.writeStream.outputMode("complete").foreachBatch(_overwrite_each_batch(f"{base}/result"))
+    writer = result.writeStream.outputMode("update").foreachBatch(write)
     run_until_caught_up(writer, f"{base}/checkpoint", max_wait_s)
+    return read_upserted(schema, table, location, spark)
 
 
 # running totals (complete mode: the state store holds one row per key)
@@ -63,9 +68,10 @@ def stream_customer_spend(spark: SparkSession, tables_dir: str, max_files_per_tr
     base = stream_dir(spark, "customer_spend", tables_dir)
     sales = stream_table(spark, tables_dir, "dish_sales", max_files_per_trigger)
     result = customer_spend_stream(sales, read_table(spark, tables_dir, "menu"))
-    _run_complete(result, base, max_wait_s)
-    return _read_result(spark, f"{base}/result", T.StructType([
-        T.StructField("customer_id", T.StringType()), T.StructField("total_spent", T.LongType())]))
+    schema = T.StructType([T.StructField("customer_id", T.StringType()),
+                           T.StructField("total_spent", T.LongType())])
+    return _run_upsert(result, base, "customer_spend", schema, ("customer_id",),
+                       hash_buckets(("customer_id",)), max_wait_s)
 
 
 def items_by_hour_stream(items: DataFrame) -> DataFrame:
@@ -79,9 +85,9 @@ def stream_items_by_hour(spark: SparkSession, tables_dir: str, max_files_per_tri
     """Hourly pizza counts kept current; final rows equal items_by_hour."""
     base = stream_dir(spark, "items_by_hour", tables_dir)
     items = stream_table(spark, tables_dir, "customer_orders", max_files_per_trigger)
-    _run_complete(items_by_hour_stream(items), base, max_wait_s)
-    return _read_result(spark, f"{base}/result", T.StructType([
-        T.StructField("hour", T.LongType()), T.StructField("pizza_total", T.LongType())]))
+    schema = T.StructType([T.StructField("hour", T.LongType()), T.StructField("pizza_total", T.LongType())])
+    return _run_upsert(items_by_hour_stream(items), base, "items_by_hour", schema, ("hour",),
+                       hash_buckets(("hour",), 4), max_wait_s)
 
 
 def runner_success_stream(deliveries: DataFrame) -> DataFrame:
@@ -99,9 +105,10 @@ def stream_runner_success(spark: SparkSession, tables_dir: str, max_files_per_tr
     """Courier success percentages kept current; final rows equal delivery_success_rate."""
     base = stream_dir(spark, "runner_success", tables_dir)
     deliveries = stream_table(spark, tables_dir, "runner_orders", max_files_per_trigger)
-    _run_complete(runner_success_stream(deliveries), base, max_wait_s)
-    return _read_result(spark, f"{base}/result", T.StructType([
-        T.StructField("runner_id", T.LongType()), T.StructField("percentage", T.DoubleType())]))
+    schema = T.StructType([T.StructField("runner_id", T.LongType()),
+                           T.StructField("percentage", T.DoubleType())])
+    return _run_upsert(runner_success_stream(deliveries), base, "runner_success", schema, ("runner_id",),
+                       hash_buckets(("runner_id",), 16), max_wait_s)
 
 
 # append-only ledger (exactly-once file sink)
@@ -175,8 +182,8 @@ def stream_pickup_lag(spark: SparkSession, tables_dir: str, max_files_per_trigge
     base = stream_dir(spark, "pickup_lag", tables_dir)
     items = stream_table(spark, tables_dir, "customer_orders", max_files_per_trigger)
     deliveries = stream_table(spark, tables_dir, "runner_orders", max_files_per_trigger)
-    _run_complete(pickup_lag_stream(items, deliveries), base, max_wait_s)
-    return _read_result(spark, f"{base}/result", PICKUP_LAG_SCHEMA)
+    return _run_upsert(pickup_lag_stream(items, deliveries), base, "pickup_lag", PICKUP_LAG_SCHEMA,
+                       ("order_id",), range_blocks("order_id"), max_wait_s)
 
 
 # event-time windows with a lateness allowance

@@ -109,3 +109,14 @@ def test_state_merge_keeps_the_latest_message(spark, tmp_path):
     assert sorted(tuple(r) for r in state.collect()) == expected
     again = merge_state(older.unionByName(newer), "merge_test.state", where)
     assert sorted(tuple(r) for r in again.collect()) == expected
+
+
+def test_state_merge_leaves_untouched_blocks(spark, tmp_path):
+    where = str(tmp_path / "warehouse")
+    schema = "order_id bigint, runner_id bigint, pickup_time timestamp_ntz, distance double, " \
+             "duration int, cancellation string, received_at timestamp_ntz"
+    early = spark.createDataFrame([(7, 1, None, None, None, None, TS(2021, 1, 1, 9))], schema)
+    later = spark.createDataFrame([(9_000_007, 2, None, None, None, None, TS(2021, 6, 1, 9))], schema)
+    merge_state(early, "block_test.state", where, block_size=1000)
+    state = merge_state(later, "block_test.state", where, block_size=1000)
+    assert sorted(r.order_id for r in state.collect()) == [7, 9_000_007]
