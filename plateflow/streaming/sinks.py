@@ -48,15 +48,19 @@ def upsert_by_key(updates: DataFrame, table: str, location: str, schema: T.Struc
              .persist(StorageLevel.MEMORY_AND_DISK))
     touched = [r[0] for r in fresh.select("bucket").distinct().collect()]
     if touched:
-        stored = current.where(F.col("bucket").isin(touched)).alias("s")
-        changed = fresh.select(*keys).distinct().alias("u")
-        match = None
-        for k in keys:
-            cond = F.col(f"s.{k}").eqNullSafe(F.col(f"u.{k}"))
-            match = cond if match is None else match & cond
-        kept = stored.join(changed, match, "left_anti").select(*stored_schema.fieldNames())
-        merged = kept.unionByName(fresh.select(*stored_schema.fieldNames())).checkpoint(eager=True)
-        overwrite_partitions(merged, table, "bucket", location)
+        stored = current.where(F.col("bucket").isin(touched))
+        if stored.isEmpty():
+            # nothing stored in these buckets yet: the new rows are the buckets
+            overwrite_partitions(fresh.select(*stored_schema.fieldNames()), table, "bucket", location)
+        else:
+            changed = fresh.select(*keys).distinct().alias("u")
+            match = None
+            for k in keys:
+                cond = F.col(f"s.{k}").eqNullSafe(F.col(f"u.{k}"))
+                match = cond if match is None else match & cond
+            kept = stored.alias("s").join(changed, match, "left_anti").select(*stored_schema.fieldNames())
+            merged = kept.unionByName(fresh.select(*stored_schema.fieldNames())).checkpoint(eager=True)
+            overwrite_partitions(merged, table, "bucket", location)
     fresh.unpersist()
 
 
