@@ -120,3 +120,18 @@ def test_state_merge_leaves_untouched_blocks(spark, tmp_path):
     merge_state(early, "block_test.state", where, block_size=1000)
     state = merge_state(later, "block_test.state", where, block_size=1000)
     assert sorted(r.order_id for r in state.collect()) == [7, 9_000_007]
+
+
+def test_state_survives_a_new_catalogue(spark, tmp_path):
+    """A later session, whose catalogue has never seen the table, keeps stored blocks."""
+    where = str(tmp_path / "warehouse")
+    schema = "order_id bigint, runner_id bigint, pickup_time timestamp_ntz, distance double, " \
+             "duration int, cancellation string, received_at timestamp_ntz"
+    first = spark.createDataFrame([(7, 1, None, None, None, None, TS(2021, 1, 1, 9)),
+                                   (9_000_007, 2, None, None, None, None, TS(2021, 6, 1, 9))], schema)
+    merge_state(first, "fresh_catalogue.state", where, block_size=1000)
+    # forget the table as a new session would; its folder stays
+    spark.sql("DROP TABLE fresh_catalogue.state")
+    newer = spark.createDataFrame([(8, 3, None, None, None, None, TS(2021, 1, 2, 9))], schema)
+    state = merge_state(newer, "fresh_catalogue.state", where, block_size=1000)
+    assert sorted(r.order_id for r in state.collect()) == [7, 8, 9_000_007]
