@@ -39,13 +39,17 @@ def shard_by_size(docs: DataFrame, shards: int, key: str = "doc_id", text: str =
 
 
 def bin_shards(bins: DataFrame, shards: int) -> DataFrame:
-    """The shard of each bin of ``bins(bin, size)``, a table of bounded length, in bin order."""
-    listed = (bins.agg(F.sort_array(F.collect_list(F.struct("bin", "size"))).alias("bins"))
-              .withColumn("large", _larger_than_a_share(shards)))
-    rest = (listed.withColumn("small", F.filter("bins", lambda b: b["size"] < F.col("large.least")))
-            .withColumn("shares", F.lit(shards) - F.col("large.number"))
-            .withColumn("sizes", F.transform("small", lambda b: b["size"])))
-    found = rest.withColumn("capacity", _smallest_capacity()).withColumn("cuts", _cuts())
+    """The shard of each bin of ``bins(bin, size)``, a table of bounded length, in bin order.
+
+    The one row that holds the list is stored after each step; otherwise Spark
+    would merge the steps and repeat the search for every bin.
+    """
+    listed = settle(settle(bins.agg(F.sort_array(F.collect_list(F.struct("bin", "size"))).alias("bins")))
+                    .withColumn("large", _larger_than_a_share(shards)))
+    rest = settle(listed.withColumn("small", F.filter("bins", lambda b: b["size"] < F.col("large.least")))
+                  .withColumn("shares", F.lit(shards) - F.col("large.number")))
+    rest = settle(rest.withColumn("sizes", F.transform("small", lambda b: b["size"])))
+    found = settle(settle(rest.withColumn("capacity", _smallest_capacity())).withColumn("cuts", _cuts()))
     small = found.select(F.explode("small").alias("b"), "cuts").select(
         "b.bin", (F.size(F.filter("cuts", lambda c: c <= F.col("b.bin"))) - 1).cast("int").alias("shard"))
     alone = found.select(F.posexplode(F.filter("bins", lambda b: b["size"] >= F.col("large.least")))
