@@ -30,6 +30,12 @@ def load_tokenizer(path: str):
     return tokenizer
 
 
+@functools.cache
+def word_encoder(path: str, keeps_spaces: bool) -> WordEncoder:
+    """This worker's encoder, which goes on knowing words from task to task."""
+    return WordEncoder(path, keeps_spaces)
+
+
 class WordEncoder:
     """Encodes arrays of texts with the tokenizer stored at ``path``.
 

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plateflow.llm.common import number_rows, settle, slices
-from plateflow.llm.encoding import WordEncoder, with_end
+from plateflow.llm.encoding import with_end, word_encoder
 
 
 @dataclass(frozen=True)
@@ -79,7 +79,7 @@ def cut_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int,
     """``(key, piece, start, length, ids_crc32)`` of every text's ids with ``end_id`` behind them."""
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = WordEncoder(tokenizer, keeps_spaces=True)
+        encode = word_encoder(tokenizer, keeps_spaces=True)
         for batch in slices(batches, "text"):
             ids, lengths = with_end(*encode(batch.column("text")), end_id)
             ids, starts = ids.astype("<u4"), np.cumsum(lengths) - lengths

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plateflow.llm.common import slices
-from plateflow.llm.encoding import WordEncoder, with_end
+from plateflow.llm.encoding import with_end, word_encoder
 
 #: A pair is replaced if it occurs this often in a block; a rule costs as much as a few symbols.
 LEAST_PAIRS = 16
@@ -103,7 +103,7 @@ def write_token_store(docs: DataFrame, path: str, tokenizer: str, end_id: int =
     kind = rows.schema["key"].dataType.simpleString()
 
     def blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, part, before = WordEncoder(tokenizer, keeps_spaces=False), TaskContext.get().partitionId(), 0
+        encode, part, before = word_encoder(tokenizer, keeps_spaces=False), TaskContext.get().partitionId(), 0
         base = max(encode.tokenizer.get_vocab_size(with_added_tokens=True), end_id + 1)
         for batch in slices(batches, "text"):
             ids, lengths = with_end(*encode(batch.column("text")), end_id)
