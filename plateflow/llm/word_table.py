@@ -16,6 +16,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,7 +25,7 @@ from plateflow.llm.common import slices
 from plateflow.llm.encoding import gather, load_tokenizer
 
 #: Text per block. A block's distinct words and ids must fit a task's memory.
-BLOCK_BYTES = 12_000_000
+BLOCK_BYTES = 32_000_000
 
 
 @functools.cache
@@ -38,6 +39,11 @@ def vocabulary_pieces(path: str) -> np.ndarray:
     return pieces
 
 
+def id_width(path: str) -> str:
+    """The narrowest type that holds every id of the vocabulary."""
+    return "<u2" if len(vocabulary_pieces(path)) <= 1 << 16 else "<u4"
+
+
 def split_words(docs: DataFrame, key: str, text: str) -> DataFrame:
     """``(block, words, keys, places, counts)``: blocks of texts as places in lists of distinct words."""
 
@@ -50,7 +56,7 @@ def split_words(docs: DataFrame, key: str, text: str) -> DataFrame:
             counts = pc.list_value_length(pieces).to_numpy(zero_copy_only=False).astype("<u4")
             yield pa.RecordBatch.from_arrays(
                 [pa.array([(part << 32) + number]), _one_list(coded.dictionary.cast(pa.string())),
-                 _one_list(batch.column("key")), pa.array([places.tobytes()]), pa.array([counts.tobytes()])],
+                 _one_list(batch.column("key")), pa.array([_packed(places)]), pa.array([_packed(counts)])],
                 names=["block", "words", "keys", "places", "counts"])
 
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
@@ -58,6 +64,15 @@ def split_words(docs: DataFrame, key: str, text: str) -> DataFrame:
     return rows.mapInArrow(split, f"block long, words array<string>, keys array<{kind}>, places binary, counts binary")
 
 
+def _packed(numbers: np.ndarray) -> bytes:
+    """Unsigned 32-bit numbers, compressed byte by byte: the high bytes are mostly alike."""
+    return zstandard.compress(np.ascontiguousarray(numbers.view(np.uint8).reshape(-1, 4).T).tobytes(), 1)
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(zstandard.decompress(data), np.uint8).reshape(4, -1).T).view("<u4").ravel()
+
+
 def _one_list(values: pa.Array) -> pa.Array:
     """A column of one row that holds all ``values``."""
     return pa.ListArray.from_arrays([0, len(values)], values)
@@ -67,14 +82,14 @@ def encode_words(blocks: DataFrame, tokenizer: str) -> DataFrame:
     """``(block, place, ids)`` of every listed word; each distinct word is encoded once."""
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        library, known = load_tokenizer(tokenizer), {}
+        library, known, width = load_tokenizer(tokenizer), {}, id_width(tokenizer)
         for batch in batches:
             words = batch.column("word").to_pylist()
             new = list({w for w in words if w not in known})
             for start in range(0, len(new), 20_000):
                 part = new[start:start + 20_000]
                 for word, found in zip(part, library.encode_batch_fast(part, add_special_tokens=False)):
-                    known[word] = np.array(found.ids, "<u4").tobytes()
+                    known[word] = np.array(found.ids, width).tobytes()
             ids = pa.array([known[w] for w in words], pa.binary())
             last = words[-1:]  # rows come sorted by word, so only the last may go on in the next batch
             known = {w: known[w] for w in last}
@@ -101,11 +116,11 @@ def round_trip(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str =
     def assemble(texts: pa.Table, words: pa.Table) -> pa.Table:
         order = np.argsort(words.column("place").to_numpy())
         encoded = words.column("ids").combine_chunks().take(pa.array(order))
-        lengths = pc.binary_length(encoded).to_numpy(zero_copy_only=False).astype(np.int64) // 4
-        ids = np.frombuffer(b"".join(encoded.to_pylist()), "<u4")
+        width = np.dtype(id_width(tokenizer))
+        lengths = pc.binary_length(encoded).to_numpy(zero_copy_only=False).astype(np.int64) // width.itemsize
+        ids = np.frombuffer(b"".join(encoded.to_pylist()), width).astype("<u4")
         row = texts.select(["places", "counts"]).to_pylist()[0]
-        ids, counts = gather(ids, lengths, np.frombuffer(row["places"], "<u4"),
-                             np.frombuffer(row["counts"], "<u4").astype(np.int64))
+        ids, counts = gather(ids, lengths, _unpacked(row["places"]), _unpacked(row["counts"]).astype(np.int64))
         pieces, decoder = vocabulary_pieces(tokenizer), load_tokenizer(tokenizer).decoder
         join = decoder.decode if decoder else " ".join
         ends = np.cumsum(counts)
