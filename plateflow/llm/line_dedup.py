@@ -74,6 +74,11 @@ def remove_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "tex
 
 
 def _lines(rows: DataFrame) -> DataFrame:
+    return _shingled(rows.select("key", F.xxhash64("text").alias("version"),
+                                 F.posexplode(F.split("text", "\n")).alias("line", "body")))
+
+
+def _shingled(lines: DataFrame) -> DataFrame:
     """Every line with its words and its distinct shingles, as hashes; null for lines that are too short.
 
     No row is filtered here, nor by an inner explode: Spark would move the
@@ -82,9 +87,7 @@ def _lines(rows: DataFrame) -> DataFrame:
     shingles = F.when(F.size("words") >= WORDS, F.array_distinct(F.transform(
         F.sequence(F.lit(0), F.size("words") - WORDS),
         lambda i: F.xxhash64(*[F.get("words", i + n) for n in range(WORDS)]))))
-    return (rows.select("key", F.xxhash64("text").alias("version"),
-                        F.posexplode(F.split("text", "\n")).alias("line", "body"))
-            .select("key", "version", "line", F.split(F.trim(F.lower("body")), r"\s+").alias("words"))
+    return (lines.withColumn("words", F.split(F.trim(F.lower("body")), r"\s+")).drop("body")
             .withColumn("shingles", shingles))
 
 
@@ -108,33 +111,53 @@ def _prefix(rarity: Column) -> Column:
 
 
 def _later_matches(rows: DataFrame, classes: DataFrame) -> DataFrame:
-    """``(id)`` of lines that have an earlier similar, but not equal, line."""
-    shared = settle(classes.select("id", "n", F.posexplode("prefix").alias("place", "shingle"))
-                    .withColumn("lines", F.count(F.lit(1)).over(Window.partitionBy("shingle")))
-                    .where("lines > 1").drop("lines"))
-    a, b = shared.alias("a"), shared.alias("b")
-    both = F.col("a.n") + F.col("b.n")
-    least = F.ceil(both * (SIMILARITY / (1 + SIMILARITY)) - 1e-9)
-    room = (F.least("a.place", "b.place") + 1
-            + F.least(F.col("a.n") - F.col("a.place"), F.col("b.n") - F.col("b.place")) - 1)
-    pairs = settle(a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.id") < F.col("b.id"))
-                          & (F.least("a.n", "b.n") >= F.greatest("a.n", "b.n") * SIMILARITY - 1e-9)
-                          & (room >= least))
-                   .select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct())
-    wanted = settle(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct().join(classes, "id")
-                    .select("id", "first"))
-    documents = wanted.select("first.key", "first.version").distinct()
-    if documents.count() <= BROADCAST_ROWS:
+    """``(id)`` of lines that have an earlier similar, but not equal, line.
+
+    Among the lines that share a shingle, each is first compared with the
+    earliest only. That settles most members of a large group of variants, so
+    the pairs of such a group are never listed. What is left is compared with
+    every earlier line.
+    """
+    alike = Window.partitionBy("shingle")
+    shared = settle(classes.select("id", "n", "first", F.posexplode("prefix").alias("place", "shingle"))
+                    .withColumn("lines", F.count(F.lit(1)).over(alike)).where("lines > 1").drop("lines"))
+    leaders = shared.groupBy("shingle").agg(F.min(F.struct("first", "id", "n", "place")).alias("l")).select(
+        "shingle", "l.*")
+    led = _similar(rows, _candidates(shared, leaders), classes)
+    open_lines = shared.join(led, "id", "left_anti")
+    return led.unionByName(_similar(rows, _candidates(open_lines, shared), classes)).distinct()
+
+
+def _candidates(later: DataFrame, earlier: DataFrame) -> DataFrame:
+    """``(later, earlier)``: pairs that may be similar by the numbers and places of their shingles."""
+    a, b = later.select("shingle", *[F.col(c).alias(f"{c}_a") for c in ("id", "n", "first", "place")]), \
+        earlier.select("shingle", *[F.col(c).alias(f"{c}_b") for c in ("id", "n", "first", "place")])
+    least = F.ceil((F.col("n_a") + F.col("n_b")) * (SIMILARITY / (1 + SIMILARITY)) - 1e-9)
+    room = F.least("place_a", "place_b") + F.least(F.col("n_a") - F.col("place_a"), F.col("n_b") - F.col("place_b"))
+    return settle(a.join(b, "shingle")
+                  .where((F.col("first_b") < F.col("first_a")) & (room >= least)
+                         & (F.least("n_a", "n_b") >= F.greatest("n_a", "n_b") * SIMILARITY - 1e-9))
+                  .select(F.col("id_a").alias("later"), F.col("id_b").alias("earlier")).distinct())
+
+
+def _similar(rows: DataFrame, pairs: DataFrame, classes: DataFrame) -> DataFrame:
+    """``(id)`` of the later lines of the ``pairs`` whose full shingle sets are similar."""
+    wanted = settle(pairs.select(F.explode(F.array("later", "earlier")).alias("id")).distinct()
+                    .join(classes.select("id", "first"), "id"))
+    places = wanted.select(F.col("id").alias("_id"), F.col("first.key").alias("_key"),
+                           F.col("first.version").alias("_version"), F.col("first.line").alias("_line"))
+    documents = places.groupBy("_key", "_version").agg(F.collect_list(F.struct("_line", "_id")).alias("lines"))
+    if places.count() <= BROADCAST_ROWS:
         documents = F.broadcast(documents)
-    held = rows.withColumn("_version", F.xxhash64("text")).join(
-        documents.select(F.col("key").alias("_key"), F.col("version")),
-        (F.col("_version") == F.col("version")) & F.col("key").eqNullSafe(F.col("_key")), "left_semi")
-    full = settle(settle(_lines(held).select(F.xxhash64("words").alias("id"), "shingles")).join(wanted, "id")
-                  .groupBy("id").agg(F.first("shingles").alias("shingles"), F.first("first").alias("first")))
-    one, other = full.select([F.col(c).alias(f"{c}_a") for c in full.columns]), \
-        full.select([F.col(c).alias(f"{c}_b") for c in full.columns])
-    common = F.size(F.array_intersect("shingles_a", "shingles_b"))
-    return (pairs.join(one, F.col("a") == F.col("id_a")).join(other, F.col("b") == F.col("id_b"))
-            .where(common >= (F.size("shingles_a") + F.size("shingles_b") - common) * SIMILARITY - 1e-9)
-            .select(F.when(F.col("first_a") < F.col("first_b"), F.col("b")).otherwise(F.col("a")).alias("id"))
-            .distinct())
+    same = F.col("key").eqNullSafe(F.col("_key")) & (F.col("version") == F.col("_version"))
+    bodies = settle(rows.withColumn("version", F.xxhash64("text")).join(documents, same)
+                    .withColumn("bodies", F.split("text", "\n"))
+                    .select(F.explode(F.transform("lines", lambda x: F.struct(
+                        x["_id"].alias("id"), F.get("bodies", x["_line"]).alias("body")))).alias("l"))
+                    .select("l.id", "l.body").dropDuplicates(["id"]))
+    full = settle(_shingled(bodies).select("id", "shingles"))
+    common = F.size(F.array_intersect("a.shingles", "b.shingles"))
+    return settle(pairs.join(full.alias("a"), F.col("later") == F.col("a.id"))
+                  .join(full.alias("b"), F.col("earlier") == F.col("b.id"))
+                  .where(common >= (F.size("a.shingles") + F.size("b.shingles") - common) * SIMILARITY - 1e-9)
+                  .select(F.col("later").alias("id")).distinct())
