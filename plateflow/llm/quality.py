@@ -82,9 +82,9 @@ def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
           label: str = "quality") -> QualityModel | None:
     """Learn from a sample of about ``SAMPLE`` documents of each label; None if either is missing."""
     texts, counts = sample_texts(docs, labels, label, SAMPLE, key, text)
-    if not texts[0] or not texts[1]:
+    if not len(texts[0]) or not len(texts[1]):
         return None
-    good, bad = (np.array([features(t) for t in texts[kind]]) for kind in (1, 0))
+    good, bad = (np.array([features(t.as_py()) for t in texts[kind]]) for kind in (1, 0))
     return learn(good, bad, counts[0] / (counts[0] + counts[1]))
 
 

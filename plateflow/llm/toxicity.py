@@ -12,7 +12,6 @@ compresses each one once.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -34,7 +33,7 @@ RUN = 5
 DICTIONARY_BYTES = 8192
 #: By how many bytes the toxic dictionary must win for a window to count.
 THRESHOLDS = np.array([2, 4, 5, 6, 7, 9])
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 400_000
 REJECT_FROM = 0.3
 
 
@@ -90,14 +89,43 @@ class Windows:
         return np.log1p(1000 * (total[ends] - total[ends - counts]) / np.maximum(counts, 1)[:, None])
 
 
-def _distinctive(own: Counter, other: Counter, own_docs: int, other_docs: int, times: float) -> set[str]:
-    return {r for r, n in own.items() if n >= 5 and n / own_docs > times * (other[r] + 0.5) / other_docs}
+def _document_counts(texts: pa.Array) -> pa.Table:
+    """``(word, docs)``: in how many of the texts each word occurs."""
+    words = words_of(texts)
+    coded = pc.list_flatten(words).dictionary_encode()
+    text = np.repeat(np.arange(len(texts)), pc.list_value_length(words).to_numpy(zero_copy_only=False))
+    pairs = np.unique(text * max(1, len(coded.dictionary)) + coded.indices.to_numpy(zero_copy_only=False))
+    docs = np.bincount(pairs % max(1, len(coded.dictionary)), minlength=len(coded.dictionary))
+    return pa.table({"word": coded.dictionary, "docs": docs}).sort_by("word")
 
 
-def _train(words: Counter, keep: set[str], most: int) -> bytes:
+def _run_counts(words: pa.Table) -> pa.Table:
+    """``(run, docs)`` summed over the words that hold each run, a part of the words at a time."""
+    parts = [pa.table({"run": pa.array([], pa.string()), "docs": pa.array([], pa.int64())})]
+    for part in words.to_batches(max_chunksize=50_000):
+        listed = [runs(w) for w in part["word"].to_pylist()]
+        docs = np.repeat(part["docs"].to_numpy(), [len(own) for own in listed])
+        found = pa.table({"run": pa.array([r for own in listed for r in own], pa.string()), "docs": docs})
+        parts.append(found.group_by("run").aggregate([("docs", "sum")]).rename_columns(["run", "docs"]))
+    return pa.concat_tables(parts).group_by("run").aggregate([("docs", "sum")]).rename_columns(["run", "docs"])
+
+
+def _distinctive(own: pa.Table, other: pa.Table, own_docs: int, other_docs: int, times: float) -> set[str]:
+    """Runs of five documents or more that are ``times`` as frequent as in the other kind."""
+    own = own.filter(pc.greater_equal(own["docs"], 5))
+    at = pc.index_in(own["run"], value_set=other["run"])
+    elsewhere = pc.fill_null(other["docs"].take(at), 0).to_numpy()
+    more = own["docs"].to_numpy() / own_docs > times * (elsewhere + 0.5) / other_docs
+    return set(own["run"].filter(pa.array(more)).to_pylist())
+
+
+def _train(words: pa.Table, keep: set[str], most: int) -> bytes:
     """A dictionary of the runs in ``keep``, from every word as often as documents hold it."""
-    samples = [s for word, n in sorted(words.items()) for s in
-               ["".join(r for r in runs(word) if r in keep).encode()] * min(n, most) if s]
+    samples = []
+    for part in words.to_batches(max_chunksize=50_000):
+        for word, docs in zip(part["word"].to_pylist(), part["docs"].to_pylist()):
+            if sample := "".join(r for r in runs(word) if r in keep).encode():
+                samples += [sample] * min(docs, most)
     order = np.random.default_rng(3).permutation(len(samples))[:200_000]
     return zstandard.train_dictionary(DICTIONARY_BYTES, [samples[i] for i in order], k=24, d=6, level=3).as_bytes()
 
@@ -109,16 +137,10 @@ def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
     Returns None if either label is missing or has too little text of its own.
     """
     texts, _ = sample_texts(docs, labels, label, SAMPLE, key, text)
-    if not texts[0] or not texts[1]:
+    if not len(texts[0]) or not len(texts[1]):
         return None
-    words, spread = {}, {}
-    for kind, found in texts.items():
-        words[kind], spread[kind] = Counter(), Counter()
-        for own in words_of(pa.array(found, pa.large_string())):
-            words[kind].update(set(own.as_py()))
-        for word, n in words[kind].items():
-            for run in runs(word):
-                spread[kind][run] += n
+    words = {kind: _document_counts(found) for kind, found in texts.items()}
+    spread = {kind: _run_counts(found) for kind, found in words.items()}
     toxic = _distinctive(spread[1], spread[0], len(texts[1]), len(texts[0]), 20)
     ordinary = _distinctive(spread[0], spread[1], len(texts[0]), len(texts[1]), 0.2) - toxic
     try:
@@ -126,7 +148,7 @@ def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
     except zstandard.ZstdError:  # too few samples for a dictionary
         return None
     windows = Windows(model)
-    shares = np.concatenate([windows.shares(pa.array(texts[kind], pa.large_string())) for kind in (0, 1)])
+    shares = np.concatenate([windows.shares(texts[kind]) for kind in (0, 1)])
     labels = np.repeat([0, 1], [len(texts[0]), len(texts[1])])
     model.weights = fit_logistic(shares, labels)
     return model
