@@ -4,7 +4,7 @@
     python -m plateflow run customer_spend --tables /data/tables --show 20
     python -m plateflow run runner_scorecard --tables /data/tables --output /data/out/scorecard
     python -m plateflow load restaurant --exports /data/csv --namespace restaurant
-    spark-submit --master yarn -m plateflow run restaurant_report --tables s3://bucket/tables
+    spark-submit --master yarn --py-files plateflow.zip plateflow/__main__.py run restaurant_report --tables s3://bucket/tables
 
 ``--output`` writes the result as Parquet (overwrite). Jobs that write
 tables or keep streaming state put them below ``spark.checkpoint.dir``.
@@ -61,7 +61,7 @@ def load_exports(spark: SparkSession, group: str, exports_dir: str, namespace: s
     raws = {}
     for name in TABLE_GROUPS[group]:
         text_schema = ", ".join(f"`{f.name}` string" for f in SCHEMAS[name].fields)
-        raws[name] = (spark.read.schema(text_schema).option("header", "true")
+        raws[name] = (spark.read.schema(text_schema).option("header", "true").option("enforceSchema", "false")
                       .option("mode", "FAILFAST").csv(f"{exports_dir.rstrip('/')}/{name}.csv"))
     return load_tables(raws, SCHEMAS, namespace)
 
@@ -88,7 +88,7 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     from plateflow.session import build_session
 
-    spark = SparkSession.getActiveSession() or build_session(master="local[*]")
+    spark = SparkSession.getActiveSession() or build_session()
     if args.command == "load":
         load_exports(spark, args.group, args.exports, args.namespace).show(truncate=False)
         return 0

@@ -95,7 +95,7 @@ def fully_changed_item(exclusions: str | Column = "exclusions", extras: str | Co
     return (_col(exclusions) != "0") & (_col(extras) != "0")
 
 
-ID_PIECE = r"^[0-9]+$"
+ID_PIECE = r"^[0-9]+\z"
 
 
 def list_pieces(text: str | Column) -> Column:
@@ -116,5 +116,5 @@ def topping_ids(text: str | Column) -> Column:
     lists, where it never occurs; callers drop the '0' marker themselves).
     """
     pieces = F.transform(F.split(F.coalesce(_col(text), F.lit("")), ","), lambda p: F.trim(p))
-    digits = F.filter(pieces, lambda p: p.rlike("^[0-9]+$"))
-    return F.filter(F.transform(digits, lambda p: p.try_cast("long")), lambda v: v.isNotNull())
+    digits = F.filter(pieces, lambda p: p.rlike(ID_PIECE))
+    return F.transform(digits, lambda p: p.cast("long"))

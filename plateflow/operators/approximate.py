@@ -23,7 +23,7 @@ CUSTOMER_SKETCH_LG_K = 14
 QUANTILE_ACCURACY = 10_000
 
 
-def _theta_count(col: str, lg_k: int) -> F.Column:
+def _theta_count(col: str | F.Column, lg_k: int) -> F.Column:
     return F.coalesce(F.theta_sketch_estimate(F.theta_sketch_agg(col, lg_k)), F.lit(0)).cast("long")
 
 
@@ -39,11 +39,12 @@ def approx_customers_per_product(sales: DataFrame, menu: DataFrame) -> DataFrame
     """Approximate distinct customers per product name among priced sales.
 
     Columns: product_name, customers. The set of names is exact; counts
-    below the sketch size are exact too.
+    below the sketch size are exact too. Sketches leave out empty text, so
+    codes are counted with a fixed character in front.
     """
     return (priced_sales(sales, menu)
             .groupBy("product_name")
-            .agg(_theta_count("customer_id", CUSTOMER_SKETCH_LG_K).alias("customers")))
+            .agg(_theta_count(F.concat(F.lit("#"), "customer_id"), CUSTOMER_SKETCH_LG_K).alias("customers")))
 
 
 def approx_pickup_lag_quantiles(items: DataFrame, deliveries: DataFrame) -> DataFrame:

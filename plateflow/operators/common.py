@@ -57,32 +57,11 @@ def delivery_rows_per_order(deliveries: DataFrame) -> DataFrame:
             .groupBy("order_id")
             .agg(F.count(F.lit(1)).alias("delivery_rows"),
                  F.count("distance").alias("distance_rows"),
-                 F.sum(exact("distance")).alias("distance_sum")))
+                 F.sum("distance").alias("distance_sum")))
 
 
-EXACT_DECIMAL = "decimal(17,9)"
-
-
-def exact(c: str | Column) -> Column:
-    """A double as a decimal with nine places, so that sums are exact.
-
-    decimal(17,9) holds values below 1e8 exactly to nine places; its sums
-    widen to decimal(27,9), which leaves room to multiply by a count.
-
-    Summing decimals makes totals, and the means taken from them,
-    independent of the order in which partitions add their rows.
-    """
-    col = F.col(c) if isinstance(c, str) else c
-    return col.cast(EXACT_DECIMAL)
-
-
-def scaled(count: Column, total: Column) -> Column:
-    """``count x total`` for an exact per-group total, kept exact (decimal(38,9))."""
-    return count.cast("decimal(10,0)") * total
-
-
-def exact_mean(total: Column, count: Column) -> Column:
-    """Mean as a double from an exact total and a count (null when count is 0)."""
+def mean_of(total: Column, count: Column) -> Column:
+    """Mean as a double from a total and a count (null when count is 0)."""
     return F.try_divide(total.cast("double"), count.cast("double"))
 
 

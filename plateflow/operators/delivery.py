@@ -14,7 +14,7 @@ from plateflow.functions.columns import (
     MICROS_PER_MINUTE, elapsed_micros, micros_to_minutes, week_of_month,
     week_start, weeks_from_anchor)
 from plateflow.operators.common import (
-    delivery_lags, delivery_rows_per_order, exact, exact_mean, not_cancelled, scaled)
+    delivery_lags, delivery_rows_per_order, mean_of, not_cancelled)
 
 DEFAULT_ANCHOR = "2021-01-01"
 _FAR_DAY = "9999-12-31"
@@ -101,15 +101,15 @@ def avg_distance_per_customer(items: DataFrame, deliveries: DataFrame) -> DataFr
                  .join(delivery_rows_per_order(deliveries), "order_id"))
     n = F.col("n_items")
     return (per_order.groupBy("customer_id")
-            .agg(F.sum(scaled(n, F.col("distance_sum"))).alias("total"),
+            .agg(F.sum(F.when(F.col("distance_rows") > 0, n * F.col("distance_sum"))).alias("total"),
                  F.sum(n * F.col("distance_rows")).alias("weight"))
-            .select("customer_id", exact_mean(F.col("total"), F.col("weight")).alias("average"))
+            .select("customer_id", mean_of(F.col("total"), F.col("weight")).alias("average"))
             .orderBy(F.asc_nulls_last("customer_id")))
 
 
 AVG_DISTANCE_PER_CUSTOMER_SQL = """
 SELECT c.customer_id,
-       CAST(SUM(CAST(r.distance AS DECIMAL(17,9))) AS DOUBLE) / CAST(NULLIF(COUNT(r.distance), 0) AS DOUBLE)
+       CAST(SUM(r.distance) AS DOUBLE) / CAST(NULLIF(COUNT(r.distance), 0) AS DOUBLE)
          AS average
 FROM customer_orders c JOIN runner_orders r ON c.order_id = r.order_id
 WHERE r.cancellation IS NULL
@@ -129,8 +129,8 @@ def trip_distance_per_customer(items: DataFrame, deliveries: DataFrame) -> DataF
             .select("order_id", "runner_id", "distance").repartition("order_id").distinct())
     return (buyers.join(legs, "order_id")
             .groupBy("customer_id")
-            .agg(F.count(F.lit(1)).alias("trips"), F.sum(exact("distance")).alias("total"))
-            .select("customer_id", "trips", exact_mean(F.col("total"), F.col("trips")).alias("average")))
+            .agg(F.count(F.lit(1)).alias("trips"), F.sum("distance").alias("total"))
+            .select("customer_id", "trips", mean_of(F.col("total"), F.col("trips")).alias("average")))
 
 
 TRIP_DISTANCE_PER_CUSTOMER_SQL = """
@@ -139,7 +139,7 @@ WITH trips AS (
   FROM customer_orders c JOIN runner_orders r ON c.order_id = r.order_id
   WHERE r.cancellation IS NULL AND r.distance IS NOT NULL AND c.customer_id IS NOT NULL)
 SELECT customer_id, COUNT(*) AS trips,
-       CAST(SUM(CAST(distance AS DECIMAL(17,9))) AS DOUBLE) / CAST(COUNT(*) AS DOUBLE) AS average
+       CAST(SUM(distance) AS DOUBLE) / CAST(COUNT(*) AS DOUBLE) AS average
 FROM trips GROUP BY customer_id
 """
 
@@ -399,11 +399,11 @@ def runner_speed_trend(deliveries: DataFrame) -> DataFrame:
     rows = (delivery_speeds(deliveries)
             .where(F.col("runner_id").isNotNull() & F.col("speed_kmh").isNotNull()))
     numbered = courier_sequence(rows, "speed_kmh")
-    y = exact("speed_kmh")
+    y = F.col("speed_kmh")
     sums = (numbered.groupBy("runner_id")
             .agg(F.count(F.lit(1)).alias("deliveries"),
                  F.sum(y).alias("sy"),
-                 F.sum(F.col("position").cast("decimal(20,0)") * y).alias("sxy")))
+                 F.sum(F.col("position").cast("double") * y).alias("sxy")))
     n = F.col("deliveries").cast("double")
     sy, sxy = F.col("sy").cast("double"), F.col("sxy").cast("double")
     slope = (sxy - (n + 1.0) / 2.0 * sy) / (n * (n * n - 1.0) / 12.0)
@@ -418,8 +418,8 @@ numbered AS (
   FROM speed_rows WHERE runner_id IS NOT NULL AND speed_kmh IS NOT NULL),
 sums AS (
   SELECT runner_id, COUNT(*) AS deliveries,
-         CAST(SUM(CAST(speed_kmh AS DECIMAL(17,9))) AS DOUBLE) AS sy,
-         CAST(SUM(CAST(x AS DECIMAL(20,0)) * CAST(speed_kmh AS DECIMAL(17,9))) AS DOUBLE) AS sxy
+         CAST(SUM(speed_kmh) AS DOUBLE) AS sy,
+         CAST(SUM(CAST(x AS DOUBLE) * speed_kmh) AS DOUBLE) AS sxy
   FROM numbered GROUP BY runner_id)
 SELECT runner_id, deliveries, sy / CAST(deliveries AS DOUBLE) AS mean_speed_kmh,
        CASE WHEN deliveries >= 2 THEN
@@ -442,7 +442,7 @@ def runner_weekly_deliveries(deliveries: DataFrame, anchor=DEFAULT_ANCHOR) -> Da
     week = weeks_from_anchor(F.to_date("pickup_time"), anchor)
     return (rows.groupBy("runner_id", week.alias("week"))
             .agg(F.count(F.lit(1)).alias("deliveries"),
-                 F.sum(exact("distance")).cast("double").alias("total_distance"),
+                 F.sum("distance").alias("total_distance"),
                  F.sum(F.col("duration").cast("long")).alias("total_minutes"))
             .select("runner_id", "week", week_start("week", anchor).alias("week_start"),
                     "deliveries", "total_distance", "total_minutes"))
@@ -458,7 +458,7 @@ w AS (
   FROM rows)
 SELECT runner_id, week, CAST(DATE '2021-01-01' + CAST(7 * (week - 1) AS INTEGER) AS DATE) AS week_start,
        COUNT(*) AS deliveries,
-       CAST(SUM(CAST(distance AS DECIMAL(17,9))) AS DOUBLE) AS total_distance,
+       CAST(SUM(distance) AS DOUBLE) AS total_distance,
        CAST(SUM(duration) AS BIGINT) AS total_minutes
 FROM w GROUP BY runner_id, week
 """
@@ -483,8 +483,8 @@ def runner_scorecard(runners: DataFrame, deliveries: DataFrame, items: DataFrame
            .groupBy("runner_id").agg(_lag_mean_minutes().alias("avg_pickup_minutes")))
     speed = (delivery_speeds(deliveries).where(F.col("runner_id").isNotNull())
              .groupBy("runner_id")
-             .agg(exact_mean(F.sum(exact("speed_kmh")), F.count("speed_kmh")).alias("avg_speed_kmh"),
-                  F.sum(exact("distance")).cast("double").alias("total_distance")))
+             .agg(mean_of(F.sum("speed_kmh"), F.count("speed_kmh")).alias("avg_speed_kmh"),
+                  F.sum("distance").alias("total_distance")))
     ids = registered.select("runner_id").union(work.select("runner_id")).distinct()
     return (ids.join(registered, "runner_id", "left")
             .join(work, "runner_id", "left")
@@ -515,9 +515,9 @@ speed_rows AS (
   FROM (SELECT DISTINCT * FROM runner_orders WHERE cancellation IS NULL) d WHERE runner_id IS NOT NULL),
 speed AS (
   SELECT runner_id,
-         CAST(SUM(CAST(speed_kmh AS DECIMAL(17,9))) AS DOUBLE) / CAST(NULLIF(COUNT(speed_kmh), 0) AS DOUBLE)
+         CAST(SUM(speed_kmh) AS DOUBLE) / CAST(NULLIF(COUNT(speed_kmh), 0) AS DOUBLE)
            AS avg_speed_kmh,
-         CAST(SUM(CAST(distance AS DECIMAL(17,9))) AS DOUBLE) AS total_distance
+         CAST(SUM(distance) AS DOUBLE) AS total_distance
   FROM speed_rows GROUP BY runner_id),
 ids AS (SELECT runner_id FROM registered UNION SELECT runner_id FROM work)
 SELECT i.runner_id, r.registration_date, COALESCE(w.assigned, 0) AS assigned,

@@ -20,10 +20,10 @@ from pyspark.sql import types as T
 FEED_COLUMNS = ("order_id", "runner_id", "pickup_time", "distance", "duration", "cancellation")
 
 # Accepted shapes of the feed's text values.
-ID_PATTERN = r"^[0-9]+$"
-TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
-DISTANCE_PATTERN = r"^([0-9]+(\.[0-9]+)?) *(?i:km)?$"
-DURATION_PATTERN = r"^([0-9]+) *(?i:minutes|minute|mins|min)?$"
+ID_PATTERN = r"^[0-9]+\z"
+TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+DISTANCE_PATTERN = r"^([0-9]+(\.[0-9]+)?) *(?i:km)?\z"
+DURATION_PATTERN = r"^([0-9]+) *(?i:minutes|minute|mins|min)?\z"
 
 MESSAGE_SCHEMA = T.StructType([
     T.StructField("order_id", T.LongType()),

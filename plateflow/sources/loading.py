@@ -25,11 +25,27 @@ class BadValuesError(ValueError):
     """Raised when text values do not parse as their declared types."""
 
 
+_DAY = r"[0-9]{4}-[0-9]{2}-[0-9]{2}"
+
+#: What a value of each type looks like. Spark's casts alone also take `2021` for a date, `12d` for a number,
+#: text after a date, and a time with an offset, which they drop.
+LITERALS = {
+    T.IntegerType: r"[+-]?[0-9]+",
+    T.LongType: r"[+-]?[0-9]+",
+    T.DoubleType: r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|[+-]?Infinity",
+    T.DateType: _DAY,
+    T.TimestampNTZType: _DAY + r"([ T][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,6})?)?)?",
+}
+
+
 def _parsed(field: T.StructField) -> Column:
     raw = F.col(field.name)
     if isinstance(field.dataType, T.StringType):
         return raw
-    return F.trim(raw).try_cast(field.dataType)
+    text = F.trim(raw)
+    value = text.try_cast(field.dataType)
+    form = LITERALS.get(type(field.dataType))
+    return F.when(text.rlike(rf"^({form})\z"), value) if form else value
 
 
 def bad_value_counts(raw: DataFrame, schema: T.StructType) -> DataFrame:

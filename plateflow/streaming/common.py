@@ -13,7 +13,7 @@ from plateflow.sources.tables import SCHEMAS, table_path
 
 # Version of the checkpoint and sink layout. Changing a stateful query's
 # shape needs a fresh checkpoint, so a layout change bumps this number.
-STATE_LAYOUT = 5
+STATE_LAYOUT = 6
 
 
 def stream_table(spark: SparkSession, tables_dir: str, name: str,
@@ -60,9 +60,9 @@ def run_until_caught_up(writer: DataStreamWriter, checkpoint: str, timeout_s: fl
     query = (writer.option("checkpointLocation", checkpoint)
              .trigger(availableNow=True)
              .start())
-    query.awaitTermination(timeout_s)
-    if query.isActive:
+    if query.awaitTermination(timeout_s) is False:
         query.stop()
+        raise TimeoutError(f"the stream hasn't caught up after {timeout_s} s; run it again to go on")
     error = query.exception()
     if error is not None:
         raise error

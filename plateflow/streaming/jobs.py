@@ -6,10 +6,10 @@ each job function ``name(spark, tables_dir)`` runs it over the tables in
 table. Running a job again resumes from its checkpoint: rows already
 processed are neither lost nor counted twice.
 
-Sinks: aggregates run in update output mode and upsert only the keys each
-micro-batch changed into a bucketed result table (``streaming.sinks``);
-append-only results use the exactly-once Parquet file sink; the feed state
-and the daily summary are upserted from ``foreachBatch``. Replaying a batch
+Sinks: aggregates run in update output mode and record the keys each
+micro-batch changed in a folder of its own (``streaming.sinks``), and so does
+the feed state; append-only results use the exactly-once Parquet file sink;
+the daily summary is upserted from ``foreachBatch``. Replaying a batch
 id rewrites the same rows.
 """
 
@@ -22,37 +22,24 @@ from pyspark.sql import types as T
 from plateflow.functions.columns import micros_to_minutes, elapsed_micros
 from plateflow.operators.common import priced_sales
 from plateflow.operators.orders import order_outcomes, summarize_days
-from plateflow.sources.feed import parse_feed, rejected_messages, valid_messages
-from plateflow.plans.feed import STATE_SCHEMA, merge_state
-from plateflow.sources.loading import ensure_table
+from plateflow.sources.feed import (
+    MESSAGE_SCHEMA, latest_per_order, parse_feed, rejected_messages, valid_messages)
 from plateflow.sources.tables import read_table
 from plateflow.streaming.common import run_until_caught_up, stream_dir, stream_table
-from plateflow.streaming.sinks import hash_buckets, range_blocks, read_upserted, upsert_by_key
+from plateflow.streaming.sinks import all_changes, newest_rows, read_result, record_changes
 
 
-def _read_result(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except Exception:
-        return spark.createDataFrame([], schema)
-
-
-def _run_upsert(result: DataFrame, base: str, job: str, schema: T.StructType, keys: tuple[str, ...],
-                bucket, max_wait_s: float | None) -> DataFrame:
-    """Run an aggregate in update mode, upserting changed keys into the job's result table."""
-    spark = result.sparkSession
-    table = f"stream_{base.rstrip('/').rsplit('/', 1)[-1]}.{job}"
-    location = f"{base}/tables"
-
+def _run_keyed(result: DataFrame, base: str, schema: T.StructType, keys: tuple[str, ...],
+               max_wait_s: float | None) -> DataFrame:
+    """Run an aggregate in update mode, record what each batch changes, and return the current rows."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        upsert_by_key(batch, table, location, schema, keys, bucket)
+        record_changes(batch, f"{base}/changes", batch_id)
 
-    writer = result.writeStream.outputMode("update").foreachBatch(write)
-    run_until_caught_up(writer, f"{base}/checkpoint", max_wait_s)
-    return read_upserted(schema, table, location, spark)
+    run_until_caught_up(result.writeStream.outputMode("update").foreachBatch(write), f"{base}/checkpoint", max_wait_s)
+    return newest_rows(result.sparkSession, f"{base}/changes", schema, keys)
 
 
-# running totals (complete mode: the state store holds one row per key)
+# running totals (update mode: the state store holds one row per key)
 
 
 def customer_spend_stream(sales: DataFrame, menu: DataFrame) -> DataFrame:
@@ -70,8 +57,7 @@ def stream_customer_spend(spark: SparkSession, tables_dir: str, max_files_per_tr
     result = customer_spend_stream(sales, read_table(spark, tables_dir, "menu"))
     schema = T.StructType([T.StructField("customer_id", T.StringType()),
                            T.StructField("total_spent", T.LongType())])
-    return _run_upsert(result, base, "customer_spend", schema, ("customer_id",),
-                       hash_buckets(("customer_id",)), max_wait_s)
+    return _run_keyed(result, base, schema, ("customer_id",), max_wait_s)
 
 
 def items_by_hour_stream(items: DataFrame) -> DataFrame:
@@ -86,8 +72,7 @@ def stream_items_by_hour(spark: SparkSession, tables_dir: str, max_files_per_tri
     base = stream_dir(spark, "items_by_hour", tables_dir)
     items = stream_table(spark, tables_dir, "customer_orders", max_files_per_trigger)
     schema = T.StructType([T.StructField("hour", T.LongType()), T.StructField("pizza_total", T.LongType())])
-    return _run_upsert(items_by_hour_stream(items), base, "items_by_hour", schema, ("hour",),
-                       hash_buckets(("hour",), 4), max_wait_s)
+    return _run_keyed(items_by_hour_stream(items), base, schema, ("hour",), max_wait_s)
 
 
 def runner_success_stream(deliveries: DataFrame) -> DataFrame:
@@ -107,8 +92,7 @@ def stream_runner_success(spark: SparkSession, tables_dir: str, max_files_per_tr
     deliveries = stream_table(spark, tables_dir, "runner_orders", max_files_per_trigger)
     schema = T.StructType([T.StructField("runner_id", T.LongType()),
                            T.StructField("percentage", T.DoubleType())])
-    return _run_upsert(runner_success_stream(deliveries), base, "runner_success", schema, ("runner_id",),
-                       hash_buckets(("runner_id",), 16), max_wait_s)
+    return _run_keyed(runner_success_stream(deliveries), base, schema, ("runner_id",), max_wait_s)
 
 
 # append-only ledger (exactly-once file sink)
@@ -137,7 +121,7 @@ def stream_membership_ledger(spark: SparkSession, tables_dir: str, max_files_per
                                       read_table(spark, tables_dir, "members"))
     writer = ledger.writeStream.outputMode("append").format("parquet").option("path", f"{base}/ledger")
     run_until_caught_up(writer, f"{base}/checkpoint", max_wait_s)
-    return _read_result(spark, f"{base}/ledger", LEDGER_SCHEMA)
+    return read_result(spark, f"{base}/ledger", LEDGER_SCHEMA)
 
 
 # order-to-pickup lag from two streams
@@ -182,13 +166,22 @@ def stream_pickup_lag(spark: SparkSession, tables_dir: str, max_files_per_trigge
     base = stream_dir(spark, "pickup_lag", tables_dir)
     items = stream_table(spark, tables_dir, "customer_orders", max_files_per_trigger)
     deliveries = stream_table(spark, tables_dir, "runner_orders", max_files_per_trigger)
-    return _run_upsert(pickup_lag_stream(items, deliveries), base, "pickup_lag", PICKUP_LAG_SCHEMA,
-                       ("order_id",), range_blocks("order_id"), max_wait_s)
+    return _run_keyed(pickup_lag_stream(items, deliveries), base, PICKUP_LAG_SCHEMA, ("order_id",), max_wait_s)
 
 
 # event-time windows with a lateness allowance
 
 
+def _instant(local: str) -> F.Column:
+    """A local time as the instant that shows it in UTC, so that the session's time zone doesn't matter."""
+    return F.concat(F.col(local).cast("string"), F.lit("Z")).cast("timestamp")
+
+
+def _local(instant: str) -> F.Column:
+    """The local time that :func:`_instant` was made from, to the second."""
+    return F.expr(f"timestamp_ntz'1970-01-01 00:00:00' + make_dt_interval(0, 0, 0, unix_seconds({instant}))")
+
+
 def hourly_orders_stream(items: DataFrame, lateness: str = "2 hours") -> DataFrame:
     """Distinct orders per one-hour event-time window, closed after ``lateness``.
 
@@ -202,14 +195,13 @@ def hourly_orders_stream(items: DataFrame, lateness: str = "2 hours") -> DataFra
     dropped one micro-batch after the watermark first passes it.
     """
     events = (items.where(F.col("order_id").isNotNull() & F.col("order_time").isNotNull())
-              .select("order_id", F.col("order_time").cast("timestamp").alias("event_time"))
+              .select("order_id", _instant("order_time").alias("event_time"))
               .withWatermark("event_time", lateness)
-              .withColumn("hour", F.date_trunc("hour", "event_time"))
+              .withColumn("hour", F.floor(F.unix_seconds("event_time") / 3600))
               .dropDuplicatesWithinWatermark(["order_id", "hour"]))
     return (events.groupBy(F.window("event_time", "1 hour").alias("w"))
             .agg(F.count(F.lit(1)).alias("orders"))
-            .select(F.col("w.start").cast("timestamp_ntz").alias("window_start"),
-                    F.col("w.end").cast("timestamp_ntz").alias("window_end"), "orders"))
+            .select(_local("w.start").alias("window_start"), _local("w.end").alias("window_end"), "orders"))
 
 
 HOURLY_SCHEMA = T.StructType([
@@ -226,7 +218,7 @@ def stream_hourly_orders_watermarked(spark: SparkSession, tables_dir: str, laten
     writer = (hourly_orders_stream(items, lateness).writeStream.outputMode("append")
               .format("parquet").option("path", f"{base}/windows"))
     run_until_caught_up(writer, f"{base}/checkpoint", max_wait_s)
-    return _read_result(spark, f"{base}/windows", HOURLY_SCHEMA)
+    return read_result(spark, f"{base}/windows", HOURLY_SCHEMA)
 
 
 # upserts from foreachBatch
@@ -236,25 +228,21 @@ def stream_delivery_state(spark: SparkSession, tables_dir: str, max_files_per_tr
                           max_wait_s: float | None = None) -> DataFrame:
     """Parse arriving courier messages, quarantine bad ones, upsert the rest per order.
 
-    Each micro-batch writes its malformed messages to its own quarantine
-    partition (replaying the batch rewrites the same partition) and merges
-    its valid messages into the state table, where only a later
-    received_at replaces a stored row, so replays and resent copies change
-    nothing.
+    Each micro-batch writes its malformed messages and the latest valid
+    message of each order to folders of its own; replaying the batch writes
+    the same rows there. The state is the latest message of each order over
+    all batches, so late and resent messages change nothing.
     """
     base = stream_dir(spark, "delivery_state", tables_dir)
-    namespace = "stream_" + base.rstrip("/").rsplit("/", 1)[-1]
     feed = stream_table(spark, tables_dir, "delivery_feed", max_files_per_trigger)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_feed(batch).persist()
-        rejected_messages(parsed).write.mode("overwrite").parquet(f"{base}/quarantine/batch_id={batch_id}")
-        merge_state(valid_messages(parsed), f"{namespace}.delivery_state", f"{base}/tables")
-        parsed.unpersist()
+        parsed = parse_feed(batch)
+        record_changes(rejected_messages(parsed), f"{base}/quarantine", batch_id)
+        record_changes(latest_per_order(valid_messages(parsed)), f"{base}/changes", batch_id)
 
     run_until_caught_up(feed.writeStream.foreachBatch(upsert), f"{base}/checkpoint", max_wait_s)
-    state = ensure_table(spark, f"{namespace}.delivery_state", STATE_SCHEMA, f"{base}/tables", ("order_block",))
-    return state.drop("order_block")
+    return latest_per_order(all_changes(spark, f"{base}/changes", MESSAGE_SCHEMA).drop("batch_id"))
 
 
 SUMMARY_SCHEMA = T.StructType([
@@ -304,8 +292,8 @@ def incremental_daily_order_summary(spark: SparkSession, tables_dir: str,
         dynamic = {"partitionOverwriteMode": "dynamic"}
         new_items.write.mode("overwrite").options(**dynamic).partitionBy("month", "batch_id").parquet(items_path)
         new_trips.write.mode("overwrite").options(**dynamic).partitionBy("batch_id").parquet(trips_path)
-        landed_items = _read_result(spark, items_path, landed_items_schema)
-        landed_trips = _read_result(spark, trips_path, landed_trips_schema)
+        landed_items = read_result(spark, items_path, landed_items_schema)
+        landed_trips = read_result(spark, trips_path, landed_trips_schema)
         touched = (new_items.select("month")
                    .union(landed_items.join(new_trips.select("order_id").distinct(), "order_id")
                           .select("month"))
@@ -324,4 +312,4 @@ def incremental_daily_order_summary(spark: SparkSession, tables_dir: str,
     run_until_caught_up(items.unionByName(trips).writeStream.foreachBatch(upsert),
                         f"{base}/checkpoint", max_wait_s)
     summary_schema = T.StructType(SUMMARY_SCHEMA.fields + [T.StructField("month", T.DateType())])
-    return _read_result(spark, summary_path, summary_schema).select(*SUMMARY_SCHEMA.fieldNames())
+    return read_result(spark, summary_path, summary_schema).select(*SUMMARY_SCHEMA.fieldNames())

@@ -1,70 +1,42 @@
-"""Keyed upsert sink for streaming aggregates in update output mode.
+"""Results of streaming aggregates, kept as the changes of each micro-batch.
 
-In update mode each micro-batch carries only the keys whose result changed,
-with their new values. The result table is partitioned into buckets of
-keys; a batch reads just the buckets its keys fall into, replaces those
-keys' rows, and overwrites just those buckets (dynamic partition
-overwrite), after a reliable checkpoint of the new bucket contents. The
-cost of a batch follows the keys it touched, not the size of the result,
-and replaying a batch writes the same rows again.
+In update mode a micro-batch carries the keys whose result changed, with
+their new values. Each batch writes them to a folder of its own, named by its
+id, and never touches another batch's rows. If a job stops during a write,
+the restarted stream runs the same batch again and replaces just that folder.
+The current result is every key's rows from the newest batch that has it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from plateflow.sources.loading import ensure_table, overwrite_partitions
-
-BucketRule = Callable[[], Column]
-
-
-def hash_buckets(keys: tuple[str, ...], buckets: int = 64) -> BucketRule:
-    """Bucket rows by a hash of their key columns."""
-    return lambda: F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("long")
 
+def read_result(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The rows below ``path``; none if nothing has been written there yet. Other errors are raised."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
-def range_blocks(key: str, size: int = 100_000) -> BucketRule:
-    """Bucket rows by blocks of an increasing numeric key (recent keys share blocks)."""
-    return lambda: F.floor(F.col(key) / F.lit(size)).cast("long")
 
+def record_changes(batch: DataFrame, folder: str, batch_id: int) -> None:
+    """Write a micro-batch's changed rows to its own folder."""
+    batch.write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
 
-def upsert_by_key(updates: DataFrame, table: str, location: str, schema: T.StructType,
-                  keys: tuple[str, ...], bucket: BucketRule) -> None:
-    """Replace the rows of ``keys`` present in ``updates`` within ``table``.
 
-    Null keys are matched as values (null-safe), so a null group is replaced
-    like any other. Rows of ``updates`` with the same key all stay (several
-    result rows may share a key, such as the deliveries of one order).
-    """
-    spark = updates.sparkSession
-    stored_schema = T.StructType(schema.fields + [T.StructField("bucket", T.LongType())])
-    current = ensure_table(spark, table, stored_schema, location, ("bucket",))
-    fresh = (updates.select(*schema.fieldNames()).withColumn("bucket", bucket())
-             .persist(StorageLevel.MEMORY_AND_DISK))
-    touched = [r[0] for r in fresh.select("bucket").distinct().collect()]
-    if touched:
-        stored = current.where(F.col("bucket").isin(touched))
-        if stored.isEmpty():
-            # nothing stored in these buckets yet: the new rows are the buckets
-            overwrite_partitions(fresh.select(*stored_schema.fieldNames()), table, "bucket", location)
-        else:
-            changed = fresh.select(*keys).distinct().alias("u")
-            match = None
-            for k in keys:
-                cond = F.col(f"s.{k}").eqNullSafe(F.col(f"u.{k}"))
-                match = cond if match is None else match & cond
-            kept = stored.alias("s").join(changed, match, "left_anti").select(*stored_schema.fieldNames())
-            merged = kept.unionByName(fresh.select(*stored_schema.fieldNames())).checkpoint(eager=True)
-            overwrite_partitions(merged, table, "bucket", location)
-    fresh.unpersist()
+def all_changes(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
+    """The rows of every batch, with its ``batch_id``."""
+    return read_result(spark, folder, T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())]))
 
 
-def read_upserted(updates_schema: T.StructType, table: str, location: str, spark) -> DataFrame:
-    """The current result table without its bucket column."""
-    stored_schema = T.StructType(updates_schema.fields + [T.StructField("bucket", T.LongType())])
-    return ensure_table(spark, table, stored_schema, location, ("bucket",)).drop("bucket")
+def newest_rows(spark: SparkSession, folder: str, schema: T.StructType, keys: tuple[str, ...]) -> DataFrame:
+    """Each key's rows from the newest batch that changed it. Null keys are keys like any other."""
+    newest = F.max("batch_id").over(Window.partitionBy(*keys))
+    return (all_changes(spark, folder, schema).withColumn("newest", newest)
+            .where(F.col("batch_id") == F.col("newest")).select(*schema.fieldNames()))
