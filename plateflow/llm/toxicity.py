@@ -148,7 +148,8 @@ def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
     except zstandard.ZstdError:  # too few samples for a dictionary
         return None
     windows = Windows(model)
-    shares = np.concatenate([windows.shares(texts[kind]) for kind in (0, 1)])
+    shares = np.concatenate([windows.shares(texts[kind].slice(start, 250))
+                             for kind in (0, 1) for start in range(0, len(texts[kind]), 250)])
     labels = np.repeat([0, 1], [len(texts[0]), len(texts[1])])
     model.weights = fit_logistic(shares, labels)
     return model
