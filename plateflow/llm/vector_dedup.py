@@ -2,11 +2,11 @@
 
 Unit vectors are filed under the nearest of a number of coarse centres; what
 the centre leaves over is stored as one byte per subspace. A query looks in
-its own list and in all lists whose centres are almost as near, and reads
+a fixed number of lists, those with the nearest centres, and reads
 approximate cosines from a small table per subspace. Each stored vector
-knows how far its code is off, so no vector that could reach the wanted
-cosine is discarded; the rest is decided by exact cosines in double
-precision. Centres and codes are fitted on a bounded sample; every vector is
+knows how far its code is off, so no vector in these lists that could reach
+the wanted cosine is discarded; the rest is decided by exact cosines in
+double precision. Centres and codes are fitted on a bounded sample; every vector is
 filed and every vector is a query.
 """
 
@@ -30,9 +30,10 @@ from plateflow.llm.simhash import join
 SAMPLE = 20_000
 #: Vectors per list that the number of lists aims at, and the most lists.
 LIST_ROWS, MOST_LISTS = 800, 1024
-#: A query also looks in lists whose centre's cosine is this much below the best centre's. Two vectors at
-#: cosine 0.9 differ in random directions by 0.08 (one standard deviation) here, so few pairs lie further apart.
-PROBE_MARGIN = 0.25
+#: Lists that a query looks in, those with the nearest centres. The number is fixed, so that the work grows with
+#: the vectors and not with their square. Of pairs spread evenly in 64 dimensions at cosine 0.9 exactly, the
+#: hardest case, it reaches 99 % with 64 lists and 93 % with 1024; nearer or clustered pairs are hardly ever missed.
+PROBES = 12
 SUBSPACES, CODES = 8, 64
 #: Rows of a list that one task holds; longer lists are split into blocks that meet pairwise.
 BLOCK_ROWS = 8_000
@@ -139,8 +140,9 @@ def _compare(classes: DataFrame, length: int, least_cosine: float) -> DataFrame:
         for batch in batches:
             vectors = batch.column("v").flatten().to_numpy(zero_copy_only=False).reshape(-1, length)
             unit = unit_rows(vectors)
-            lists = (unit @ index.centres.T)
-            row, near = np.nonzero(lists >= lists.max(axis=1, keepdims=True) - PROBE_MARGIN)
+            lists = unit @ index.centres.T
+            probes = min(PROBES, lists.shape[1])
+            row, near = np.nonzero(lists >= np.partition(lists, -probes, axis=1)[:, -probes, None])
             member = near == lists.argmax(axis=1)[row]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(near.astype(np.int32)), pa.array(member), batch.column("id").take(pa.array(row)),
