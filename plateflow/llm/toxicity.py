@@ -19,12 +19,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from plateflow.llm.common import slices
-from plateflow.llm.labelled import sample_texts
+from plateflow.llm.common import settle, slices
+from plateflow.llm.labelled import sample_documents
 from plateflow.llm.linear import fit_logistic, sigmoid
 
 #: Most labelled documents of each kind that dictionaries and weights are fitted on.
@@ -99,59 +99,92 @@ def _document_counts(texts: pa.Array) -> pa.Table:
     return pa.table({"word": coded.dictionary, "docs": docs}).sort_by("word")
 
 
-def _run_counts(words: pa.Table) -> pa.Table:
-    """``(run, docs)`` summed over the words that hold each run, a part of the words at a time."""
-    parts = [pa.table({"run": pa.array([], pa.string()), "docs": pa.array([], pa.int64())})]
-    for part in words.to_batches(max_chunksize=50_000):
-        listed = [runs(w) for w in part["word"].to_pylist()]
-        docs = np.repeat(part["docs"].to_numpy(), [len(own) for own in listed])
-        found = pa.table({"run": pa.array([r for own in listed for r in own], pa.string()), "docs": docs})
-        parts.append(found.group_by("run").aggregate([("docs", "sum")]).rename_columns(["run", "docs"]))
-    return pa.concat_tables(parts).group_by("run").aggregate([("docs", "sum")]).rename_columns(["run", "docs"])
+def _word_counts(sample: DataFrame) -> DataFrame:
+    """``(label, word, docs)``: in how many documents of each label a word occurs; the null word is in all of them."""
 
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "_text"):
+            for kind in (0, 1):
+                texts = batch.column("_text").filter(pc.equal(batch.column("_label"), kind))
+                found = _document_counts(texts)
+                words = pa.concat_arrays([found["word"].combine_chunks().cast(pa.string()), pa.nulls(1, pa.string())])
+                docs = np.append(found["docs"].to_numpy(), len(texts))
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(words), kind, np.int32)), words, pa.array(docs)],
+                                                 names=["label", "word", "docs"])
 
-def _distinctive(own: pa.Table, other: pa.Table, own_docs: int, other_docs: int, times: float) -> set[str]:
-    """Runs of five documents or more that are ``times`` as frequent as in the other kind."""
-    own = own.filter(pc.greater_equal(own["docs"], 5))
-    at = pc.index_in(own["run"], value_set=other["run"])
-    elsewhere = pc.fill_null(other["docs"].take(at), 0).to_numpy()
-    more = own["docs"].to_numpy() / own_docs > times * (elsewhere + 0.5) / other_docs
-    return set(own["run"].filter(pa.array(more)).to_pylist())
+    return (sample.mapInArrow(count, "label int, word string, docs long")
+            .groupBy("label", "word").agg(F.sum("docs").alias("docs")))
 
 
-def _train(words: pa.Table, keep: set[str], most: int) -> bytes:
-    """A dictionary of the runs in ``keep``, from every word as often as documents hold it."""
-    samples = []
-    for part in words.to_batches(max_chunksize=50_000):
-        for word, docs in zip(part["word"].to_pylist(), part["docs"].to_pylist()):
-            if sample := "".join(r for r in runs(word) if r in keep).encode():
-                samples += [sample] * min(docs, most)
-    order = np.random.default_rng(3).permutation(len(samples))[:200_000]
-    return zstandard.train_dictionary(DICTIONARY_BYTES, [samples[i] for i in order], k=24, d=6, level=3).as_bytes()
+def _distinctive(words: DataFrame, totals: dict[int, int]) -> dict[int, set[str]]:
+    """Per label, the runs of five documents or more that are frequent enough compared with the other label."""
+    word = F.concat(F.lit(" "), "word", F.lit(" "))
+    spread = (words.where("word is not null")
+              .select("label", "docs", word.alias("word"),
+                      F.explode(F.sequence(F.lit(1), F.greatest(F.lit(1), F.length(word) - RUN + 1))).alias("at"))
+              .groupBy(F.substring("word", F.col("at"), F.lit(RUN)).alias("run"))
+              .agg(*[F.coalesce(F.sum(F.when(F.col("label") == kind, F.col("docs"))), F.lit(0)).alias(name)
+                     for kind, name in enumerate(("ordinary", "toxic"))]))
+
+    def leads(own: str, own_docs: int, other: str, other_docs: int, times: float) -> Column:
+        return (F.col(own) >= 5) & (F.col(own) / own_docs > times * (F.col(other) + 0.5) / other_docs)
+
+    toxic = leads("toxic", totals[1], "ordinary", totals[0], 20)
+    ordinary = leads("ordinary", totals[0], "toxic", totals[1], 0.2)
+    found = spread.select("run", toxic.alias("toxic"), ordinary.alias("ordinary")).where("toxic or ordinary").toArrow()
+    return {1: set(found.filter(found["toxic"])["run"].to_pylist()),
+            0: set(found.filter(pc.invert(found["toxic"]))["run"].to_pylist())}
+
+
+def _train(words: DataFrame, keep: set[str], most: int) -> bytes:
+    """A dictionary of the runs in ``keep``, from every word as often as documents hold it, ``most`` times at most."""
+
+    def shorten(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            kept = ["".join(r for r in runs(word) if r in keep) for word in batch.column("word").to_pylist()]
+            yield pa.RecordBatch.from_arrays([pa.array(kept, pa.string()), batch.column("docs")], names=["kept", "docs"])
+
+    found = (words.select("word", F.least("docs", F.lit(most)).cast("long").alias("docs"))
+             .mapInArrow(shorten, "kept string, docs long").where("kept != ''")
+             .groupBy("kept").agg(F.sum("docs").alias("docs")).toArrow().sort_by("kept"))
+    drawn = np.random.default_rng(3).permutation(np.repeat(np.arange(len(found)), found["docs"].to_numpy()))[:200_000]
+    samples = [kept.encode() for kept in found["kept"].take(pa.array(drawn)).to_pylist()]
+    return zstandard.train_dictionary(DICTIONARY_BYTES, samples, k=24, d=6, level=3).as_bytes()
+
+
+def _calibrate(sample: DataFrame, model: ToxicityModel) -> np.ndarray:
+    """How much the share of windows at each threshold weighs, from the sample's labels."""
+
+    def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        windows = Windows(model)
+        for batch in slices(batches, "_text"):
+            shares = pa.array(list(windows.shares(batch.column("_text"))), pa.list_(pa.float64()))
+            yield pa.RecordBatch.from_arrays([batch.column("_label"), shares], names=["label", "shares"])
+
+    rows = sample.mapInArrow(measure, "label int, shares array<double>").limit(3 * SAMPLE).toArrow()
+    return fit_logistic(np.array(rows["shares"].to_pylist()), rows["label"].to_numpy())
 
 
 def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text",
           label: str = "toxic") -> ToxicityModel | None:
     """Fit dictionaries and weights on a sample of about ``SAMPLE`` documents of each label.
 
-    Returns None if either label is missing or has too little text of its own.
+    Words are counted, and the sample is scored, where its documents are; only
+    counts and scores come back. Returns None if either label is missing or
+    has too little text of its own.
     """
-    texts, _ = sample_texts(docs, labels, label, SAMPLE, key, text)
-    if not len(texts[0]) or not len(texts[1]):
+    sample, _ = sample_documents(docs, labels, label, SAMPLE, key, text)
+    words = settle(_word_counts(sample))
+    totals = {r["label"]: r["docs"] for r in words.where("word is null").collect()}
+    if not totals.get(0) or not totals.get(1):
         return None
-    words = {kind: _document_counts(found) for kind, found in texts.items()}
-    spread = {kind: _run_counts(found) for kind, found in words.items()}
-    toxic = _distinctive(spread[1], spread[0], len(texts[1]), len(texts[0]), 20)
-    ordinary = _distinctive(spread[0], spread[1], len(texts[0]), len(texts[1]), 0.2) - toxic
+    keep = _distinctive(words, totals)
     try:
-        model = ToxicityModel(_train(words[0], ordinary, 5), _train(words[1], toxic, 50))
+        model = ToxicityModel(*[_train(words.where((F.col("label") == kind) & F.col("word").isNotNull()), keep[kind], most)
+                                for kind, most in ((0, 5), (1, 50))])
     except zstandard.ZstdError:  # too few samples for a dictionary
         return None
-    windows = Windows(model)
-    shares = np.concatenate([windows.shares(texts[kind].slice(start, 250))
-                             for kind in (0, 1) for start in range(0, len(texts[kind]), 250)])
-    labels = np.repeat([0, 1], [len(texts[0]), len(texts[1])])
-    model.weights = fit_logistic(shares, labels)
+    model.weights = _calibrate(sample, model)
     return model
 
 
