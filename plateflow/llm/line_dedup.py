@@ -15,10 +15,17 @@ shingle, and short lines recur in unrelated texts.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import functools
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+import xxhash
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from plateflow.llm.common import settle
+from plateflow.llm.common import settle, slices
 
 WORDS = 5
 SIMILARITY = 0.8
@@ -26,6 +33,10 @@ SIMILARITY = 0.8
 SLOTS = 1 << 16
 #: A table of at most this many keys is sent to every executor; a longer one is joined by shuffle.
 BROADCAST_ROWS = 500_000
+#: How many of a shingle's lines are compared with all later ones before the rest meet each other.
+LEADERS = 3
+#: Text that a task hashes at a time.
+SLICE_BYTES = 6_000_000
 
 
 def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -36,13 +47,10 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     Null counts as the empty text. An empty table gives an empty result.
     """
     rows = docs.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    found = _lines(rows)
-    lines = settle(found.select("key", "version", "line", F.xxhash64("words").alias("id"),
-                                F.size("shingles").alias("n"),
-                                _prefix(_rarity(found)).alias("prefix"))).where("prefix is not null")
+    lines = settle(_lines(rows))
     at = F.struct("key", "version", "line")
-    classes = settle(lines.groupBy("id").agg(F.min(at).alias("first"), F.first("n").alias("n"),
-                                             F.first("prefix").alias("prefix")))
+    classes = lines.groupBy("id").agg(F.min(at).alias("first"), F.first("n").alias("n"),
+                                      F.first("prefix").alias("prefix"))
     later = _later_matches(rows, classes)
     firsts = classes.join(later, "id", "left_anti").select("id", "first")
     removed = (lines.select("id", "key", "version", "line").join(firsts, "id", "left")
@@ -73,59 +81,129 @@ def remove_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "tex
             .select("_row.*"))
 
 
-def _lines(rows: DataFrame) -> DataFrame:
-    return _shingled(rows.select("key", F.xxhash64("text").alias("version"),
-                                 F.posexplode(F.split("text", "\n")).alias("line", "body")))
+def _mixed(numbers: np.ndarray) -> np.ndarray:
+    """Unsigned 64-bit numbers with every bit spread over the others."""
+    numbers = (numbers ^ (numbers >> np.uint64(32))) * np.uint64(0x9E3779B97F4A7C15)
+    return numbers ^ (numbers >> np.uint64(29))
+
+
+def hash_lines(lines: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A hash of each line's words, and for every shingle its line and its hash, in order of the text."""
+    words = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(pc.utf8_lower(lines)))
+    counts = pc.list_value_length(words).to_numpy(zero_copy_only=False).astype(np.int64)
+    coded = pc.list_flatten(words).dictionary_encode()
+    known = np.fromiter(map(xxhash.xxh64_intdigest, coded.dictionary.to_pylist()), np.uint64, len(coded.dictionary))
+    word = known[coded.indices.to_numpy(zero_copy_only=False)]
+    line, ends = np.repeat(np.arange(len(lines)), counts), np.cumsum(counts)
+    place = np.arange(len(word)) - (ends - counts)[line]
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_mixed(word + _mixed(place.astype(np.uint64) + np.uint64(1))))])
+    begin = np.flatnonzero(place + WORDS <= counts[line])
+    shingle = word[begin]
+    for k in range(1, WORDS):
+        shingle = _mixed(shingle) + word[begin + k]
+    return _mixed(sums[ends] - sums[ends - counts]), line[begin], _mixed(shingle)
+
+
+def _distinct(line: np.ndarray, value: np.ndarray, lines: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each line's distinct values in order, with their lines, and how many each line has."""
+    order = np.lexsort((value, line))
+    line, value = line[order], value[order]
+    new = np.ones(len(line), bool)
+    new[1:] = (line[1:] != line[:-1]) | (value[1:] != value[:-1])
+    return line[new], value[new], np.bincount(line[new], minlength=lines)
+
+
+def _lists(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32), values.view(np.int64))
+
+
+def _split(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """The row and number of every line of a batch of texts, and the lines."""
+    lines = pc.split_pattern(batch.column("text").cast(pa.large_string()), "\n")
+    counts = pc.list_value_length(lines).to_numpy(zero_copy_only=False).astype(np.int64)
+    row = np.repeat(np.arange(len(counts)), counts)
+    return row, np.arange(len(row)) - (np.cumsum(counts) - counts)[row], pc.list_flatten(lines)
 
 
-def _shingled(lines: DataFrame) -> DataFrame:
-    """Every line with its words and its distinct shingles, as hashes; null for lines that are too short.
+def _rarity(rows: DataFrame) -> np.ndarray:
+    """The order of magnitude of the shingle count in each slot, over all texts."""
 
-    No row is filtered here, nor by an inner explode: Spark would move the
-    filter below this projection and split the line again for every shingle.
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(SLOTS, np.int64)
+        for batch in slices(batches, "text", SLICE_BYTES):
+            shingles = hash_lines(_split(batch)[2])[2]
+            counts += np.bincount((shingles % np.uint64(SLOTS)).astype(np.int64), minlength=SLOTS)
+        slot = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(slot.astype(np.int32)), pa.array(counts[slot])], names=["slot", "n"])
+
+    sizes = np.zeros(SLOTS, np.uint8)
+    for slot, n in rows.select("text").mapInArrow(count, "slot int, n long").groupBy("slot").agg(F.sum("n")).collect():
+        sizes[slot] = min(63, round(1.5 * np.log2(n)))
+    return sizes
+
+
+def _lines(rows: DataFrame) -> DataFrame:
+    """``(key, version, line, id, n, prefix)`` of every line that has shingles.
+
+    ``n`` counts its distinct shingles; ``prefix`` holds the rarest of them,
+    as many as a similar line can't all miss.
     """
-    shingles = F.when(F.size("words") >= WORDS, F.array_distinct(F.transform(
-        F.sequence(F.lit(0), F.size("words") - WORDS),
-        lambda i: F.xxhash64(*[F.get("words", i + n) for n in range(WORDS)]))))
-    return (lines.withColumn("words", F.split(F.trim(F.lower("body")), r"\s+")).drop("body")
-            .withColumn("shingles", shingles))
+    rarity = _rarity(rows)
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text", SLICE_BYTES):
+            row, number, lines = _split(batch)
+            ids, line, shingle = hash_lines(lines)
+            rank = rarity[(shingle % np.uint64(SLOTS)).astype(np.int64)].astype(np.uint64)
+            line, value, n = _distinct(line, (rank << np.uint64(57)) | (shingle >> np.uint64(7)), len(lines))
+            most = np.where(n > 0, n - np.ceil(n * SIMILARITY - 1e-9).astype(np.int64) + 1, 0)
+            first = np.arange(len(line)) - (np.cumsum(n) - n)[line] < most[line]
+            has = np.flatnonzero(n)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("key").take(pa.array(row[has])), batch.column("version").take(pa.array(row[has])),
+                 pa.array(number[has].astype(np.int32)), pa.array(ids[has].view(np.int64)),
+                 pa.array(n[has].astype(np.int32)), _lists(value[first], most[has])],
+                names=["key", "version", "line", "id", "n", "prefix"])
 
+    kind = rows.schema["key"].dataType.simpleString()
+    return rows.withColumn("version", F.xxhash64("text")).mapInArrow(
+        run, f"key {kind}, version long, line int, id long, n int, prefix array<long>")
 
-def _rarity(lines: DataFrame) -> Column:
-    """The order of magnitude of the shingle count in each slot, as a constant array."""
-    counted = (lines.select(F.explode_outer("shingles").alias("s")).groupBy(F.pmod("s", F.lit(SLOTS)).alias("slot"))
-               .agg(F.round(F.log2(F.count(F.lit(1))) * 1.5).cast("int").alias("size")))
-    sizes = ["0"] * SLOTS
-    for row in counted.where("slot is not null").collect():
-        sizes[row["slot"]] = str(row["size"])
-    return F.split(F.lit(",".join(sizes)), ",").cast("array<long>")
 
+def _shingle_sets(bodies: DataFrame) -> DataFrame:
+    """``(id, shingles)`` of lines ``(id, body)``."""
 
-def _prefix(rarity: Column) -> Column:
-    """The rarest shingles of a line: as many as a similar line can't all miss."""
-    low = (1 << 57) - 1
-    ordered = F.sort_array(F.transform("shingles", lambda s: F.shiftleft(
-        F.get(rarity, F.pmod(s, F.lit(SLOTS)).cast("int")), 57).bitwiseOR(s.bitwiseAND(F.lit(low)))))
-    n = F.size("shingles")
-    return F.slice(ordered, F.lit(1), (n - F.ceil(n * SIMILARITY) + 1).cast("int"))
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "body", SLICE_BYTES):
+            _, line, shingle = hash_lines(batch.column("body").cast(pa.large_string()))
+            _, value, n = _distinct(line, shingle, batch.num_rows)
+            yield pa.RecordBatch.from_arrays([batch.column("id"), _lists(value, n)], names=["id", "shingles"])
+
+    return bodies.mapInArrow(run, "id long, shingles array<long>")
 
 
 def _later_matches(rows: DataFrame, classes: DataFrame) -> DataFrame:
     """``(id)`` of lines that have an earlier similar, but not equal, line.
 
-    Among the lines that share a shingle, each is first compared with the
-    earliest only. That settles most members of a large group of variants, so
-    the pairs of such a group are never listed. What is left is compared with
-    every earlier line.
+    Among the lines that share a shingle, all are first compared with the
+    earliest only, then those still open with the earliest of them, and so
+    on. That settles most members of a large group of variants, so the pairs
+    of such a group are never listed. What is left is compared with every
+    earlier line.
     """
     alike = Window.partitionBy("shingle")
-    shared = settle(classes.select("id", "n", "first", F.posexplode("prefix").alias("place", "shingle"))
-                    .withColumn("lines", F.count(F.lit(1)).over(alike)).where("lines > 1").drop("lines"))
-    leaders = shared.groupBy("shingle").agg(F.min(F.struct("first", "id", "n", "place")).alias("l")).select(
-        "shingle", "l.*")
-    led = _similar(rows, _candidates(shared, leaders), classes)
-    open_lines = shared.join(led, "id", "left_anti")
-    return led.unionByName(_similar(rows, _candidates(open_lines, shared), classes)).distinct()
+    shared = settle(classes.select("id", "n", F.posexplode("prefix").alias("place", "shingle"))
+                    .withColumn("lines", F.count(F.lit(1)).over(alike)).where("lines > 1").drop("lines")
+                    .join(classes.select("id", "first"), "id"))
+    open_lines, untried, found = shared, shared, []
+    for _ in range(LEADERS):
+        leaders = settle(untried.groupBy("shingle").agg(F.min(F.struct("first", "id", "n", "place")).alias("l"))
+                         .select("shingle", "l.*"))
+        found.append(_similar(rows, _candidates(open_lines, leaders), classes))
+        open_lines = settle(open_lines.join(found[-1], "id", "left_anti"))
+        untried = untried.join(found[-1], "id", "left_anti").join(leaders, ["shingle", "id"], "left_anti")
+    found.append(_similar(rows, _candidates(open_lines, shared), classes))
+    return functools.reduce(DataFrame.unionByName, found).distinct()
 
 
 def _candidates(later: DataFrame, earlier: DataFrame) -> DataFrame:
@@ -150,12 +228,12 @@ def _similar(rows: DataFrame, pairs: DataFrame, classes: DataFrame) -> DataFrame
     if places.count() <= BROADCAST_ROWS:
         documents = F.broadcast(documents)
     same = F.col("key").eqNullSafe(F.col("_key")) & (F.col("version") == F.col("_version"))
-    bodies = settle(rows.withColumn("version", F.xxhash64("text")).join(documents, same)
+    bodies = (rows.withColumn("version", F.xxhash64("text")).join(documents, same)
                     .withColumn("bodies", F.split("text", "\n"))
                     .select(F.explode(F.transform("lines", lambda x: F.struct(
                         x["_id"].alias("id"), F.get("bodies", x["_line"]).alias("body")))).alias("l"))
                     .select("l.id", "l.body").dropDuplicates(["id"]))
-    full = settle(_shingled(bodies).select("id", "shingles"))
+    full = settle(_shingle_sets(bodies))
     common = F.size(F.array_intersect("a.shingles", "b.shingles"))
     return settle(pairs.join(full.alias("a"), F.col("later") == F.col("a.id"))
                   .join(full.alias("b"), F.col("earlier") == F.col("b.id"))
