@@ -56,8 +56,12 @@ def number_rows(df: DataFrame, groups: list[str], order: list[str], into: str, b
             .drop("_block", "_place", "_before"))
 
 
-def slices(batches: Iterable[pa.RecordBatch], text: str, most_bytes: int = 12_000_000) -> Iterator[pa.RecordBatch]:
-    """The rows of ``batches`` in runs holding about ``most_bytes`` of text, one row at least."""
+def slices(batches: Iterable[pa.RecordBatch], text: str, most_bytes: int = 6_000_000) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches`` in runs holding about ``most_bytes`` of text, one row at least.
+
+    Workers live on between tasks, so memory that a batch no longer needs is
+    given back to the system.
+    """
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False)
         start, held = 0, 0
@@ -68,3 +72,4 @@ def slices(batches: Iterable[pa.RecordBatch], text: str, most_bytes: int = 12_00
             held += int(size)
         if start < batch.num_rows:
             yield batch.slice(start)
+        pa.default_memory_pool().release_unused()

@@ -49,9 +49,8 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     rows = docs.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     lines = settle(_lines(rows))
     at = F.struct("key", "version", "line")
-    classes = lines.groupBy("id").agg(F.min(at).alias("first"), F.first("n").alias("n"),
-                                      F.first("prefix").alias("prefix"))
-    later = _later_matches(rows, classes)
+    classes = settle(lines.groupBy("id").agg(F.min(at).alias("first")))
+    later = _later_matches(rows, lines, classes)
     firsts = classes.join(later, "id", "left_anti").select("id", "first")
     removed = (lines.select("id", "key", "version", "line").join(firsts, "id", "left")
                .where(F.col("first").isNull() | (at != F.col("first")))
@@ -182,7 +181,7 @@ def _shingle_sets(bodies: DataFrame) -> DataFrame:
     return bodies.mapInArrow(run, "id long, shingles array<long>")
 
 
-def _later_matches(rows: DataFrame, classes: DataFrame) -> DataFrame:
+def _later_matches(rows: DataFrame, lines: DataFrame, classes: DataFrame) -> DataFrame:
     """``(id)`` of lines that have an earlier similar, but not equal, line.
 
     Among the lines that share a shingle, all are first compared with the
@@ -192,9 +191,10 @@ def _later_matches(rows: DataFrame, classes: DataFrame) -> DataFrame:
     earlier line.
     """
     alike = Window.partitionBy("shingle")
-    shared = settle(classes.select("id", "n", F.posexplode("prefix").alias("place", "shingle"))
+    distinct = lines.groupBy("id").agg(F.first("n").alias("n"), F.first("prefix").alias("prefix"))
+    shared = settle(distinct.select("id", "n", F.posexplode("prefix").alias("place", "shingle"))
                     .withColumn("lines", F.count(F.lit(1)).over(alike)).where("lines > 1").drop("lines")
-                    .join(classes.select("id", "first"), "id"))
+                    .join(classes, "id"))
     open_lines, untried, found = shared, shared, []
     for _ in range(LEADERS):
         leaders = settle(untried.groupBy("shingle").agg(F.min(F.struct("first", "id", "n", "place")).alias("l"))
@@ -221,7 +221,7 @@ def _candidates(later: DataFrame, earlier: DataFrame) -> DataFrame:
 def _similar(rows: DataFrame, pairs: DataFrame, classes: DataFrame) -> DataFrame:
     """``(id)`` of the later lines of the ``pairs`` whose full shingle sets are similar."""
     wanted = settle(pairs.select(F.explode(F.array("later", "earlier")).alias("id")).distinct()
-                    .join(classes.select("id", "first"), "id"))
+                    .join(classes, "id"))
     places = wanted.select(F.col("id").alias("_id"), F.col("first.key").alias("_key"),
                            F.col("first.version").alias("_version"), F.col("first.line").alias("_line"))
     documents = places.groupBy("_key", "_version").agg(F.collect_list(F.struct("_line", "_id")).alias("lines"))
