@@ -27,6 +27,8 @@ from plateflow.llm.encoding import with_end, word_encoder
 
 #: A pair is replaced if it occurs this often in a block; a rule costs as much as a few symbols.
 LEAST_PAIRS = 16
+#: Slots for the first count of pairs, a power of two.
+SLOTS = 1 << 20
 
 
 @dataclass
@@ -54,20 +56,26 @@ def compress(ids: np.ndarray, end_id: int, base: int, least: int = LEAST_PAIRS)
     """Replace frequent pairs until none is left. No rule holds ``end_id``, so none spans two documents."""
     symbols, rules, levels, made = ids.astype(np.int64), [], [], 0
     while len(symbols) > 1:
-        pairs = (symbols[:-1] << 32) | symbols[1:]
-        ordered = np.sort(pairs[(symbols[:-1] != end_id) & (symbols[1:] != end_id)])
+        # pairs are first counted in slots: those in a slot with few pairs can't be frequent
+        slot = (symbols[:-1] * 40_503 + symbols[1:]) & (SLOTS - 1)
+        maybe = np.flatnonzero((np.bincount(slot, minlength=SLOTS) >= least)[slot]
+                               & (symbols[:-1] != end_id) & (symbols[1:] != end_id))
+        pairs = (symbols[maybe] << 32) | symbols[maybe + 1]
+        ordered = np.sort(pairs)
         edges = np.flatnonzero(np.diff(ordered, prepend=-1, append=-1))
         often = ordered[edges[:-1]][np.diff(edges) >= least]
         if not len(often):
             break
         rule = np.minimum(np.searchsorted(often, pairs), len(often) - 1)
         hit = often[rule] == pairs
+        places, rule = maybe[hit], rule[hit]
         # of overlapping hits in a row, take the first, third, fifth, ...
-        places = np.flatnonzero(hit)
         begins = np.concatenate([[True], np.diff(places) > 1])
         run_start = np.maximum.accumulate(np.where(begins, np.arange(len(places)), 0))
-        places = places[(np.arange(len(places)) - run_start) % 2 == 0]
-        used, code = np.unique(rule[places], return_inverse=True)
+        taken = (np.arange(len(places)) - run_start) % 2 == 0
+        places = places[taken]
+        is_used = np.bincount(rule[taken], minlength=len(often)) > 0
+        used, code = np.flatnonzero(is_used), (np.cumsum(is_used) - 1)[rule[taken]]
         symbols[places] = base + made + code
         symbols = np.delete(symbols, places + 1)
         rules.append(np.stack([often[used] >> 32, often[used] & 0xFFFFFFFF], axis=1))

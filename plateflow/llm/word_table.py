@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plateflow.llm.common import slices
-from plateflow.llm.encoding import gather, load_tokenizer
+from plateflow.llm.encoding import gather, load_tokenizer, word_encoder
 
 #: Text per block. A block's distinct words and ids must fit a task's memory.
 BLOCK_BYTES = 32_000_000
@@ -82,18 +82,15 @@ def encode_words(blocks: DataFrame, tokenizer: str) -> DataFrame:
     """``(block, place, ids)`` of every listed word; each distinct word is encoded once."""
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        library, known, width = load_tokenizer(tokenizer), {}, id_width(tokenizer)
+        encoder, width = word_encoder(tokenizer, keeps_spaces=False), id_width(tokenizer)
+        word, ids = None, b""
         for batch in batches:
-            words = batch.column("word").to_pylist()
-            new = list({w for w in words if w not in known})
-            for start in range(0, len(new), 20_000):
-                part = new[start:start + 20_000]
-                for word, found in zip(part, library.encode_batch_fast(part, add_special_tokens=False)):
-                    known[word] = np.array(found.ids, width).tobytes()
-            ids = pa.array([known[w] for w in words], pa.binary())
-            last = words[-1:]  # rows come sorted by word, so only the last may go on in the next batch
-            known = {w: known[w] for w in last}
-            yield pa.RecordBatch.from_arrays([batch.column("block"), batch.column("place"), ids],
+            found = []
+            for listed in batch.column("word").to_pylist():
+                if listed != word:  # rows come sorted by word
+                    word, ids = listed, np.frombuffer(encoder.word_ids(listed), "<u4").astype(width).tobytes()
+                found.append(ids)
+            yield pa.RecordBatch.from_arrays([batch.column("block"), batch.column("place"), pa.array(found, pa.binary())],
                                              names=["block", "place", "ids"])
 
     return (blocks.select("block", F.posexplode("words").alias("place", "word"))

@@ -7,6 +7,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from tokenizers import Tokenizer
 from plateflow.llm import (line_dedup, packing, quality, sharding, simhash, token_store, toxicity, vector_dedup,
                            vector_search, word_table)
 from plateflow.llm.components import connected_components
+from plateflow.llm.encoding import WordEncoder, load_tokenizer
 
 WORD_TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 BYTE_TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -316,3 +318,14 @@ def test_empty_tables(spark, tmp_path):
                    toxicity.score_toxicity(docs, toxicity.train(docs, labels)),
                    quality.score_quality(docs, quality.train(docs, labels))):
         assert result.count() == 0
+
+
+@pytest.mark.parametrize("path, keeps_spaces", [(WORD_TOKENIZER, False), (BYTE_TOKENIZER, True)])
+def test_word_encoder_gives_the_ids_of_whole_texts(path, keeps_spaces):
+    parts = ["a", "B", "é", "É", "ß", "Σ", "İ", "中", "😀", "́", "'s", "'ll", "1", "23", "the", "Word", "<|endoftext|>",
+             ".", "!?", ",", ":", "-", "_", " ", "  ", "\n", "\n\n", "\r\n", "\t", "\x00", "\x85", " "]
+    draw = random.Random(7)
+    texts = ["".join(draw.choices(parts, k=draw.randrange(16))) for _ in range(5_000)]
+    ids, lengths = WordEncoder(path, keeps_spaces)(pa.array([*texts, None]))
+    found = [part.tolist() for part in np.split(ids, np.cumsum(lengths)[:-1])]
+    assert found == [load_tokenizer(path).encode(t, add_special_tokens=False).ids for t in texts] + [[]]
