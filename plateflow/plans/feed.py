@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -10,7 +9,7 @@ from pyspark.sql import types as T
 from plateflow.session import input_tag
 from plateflow.sources.feed import (
     MESSAGE_SCHEMA, latest_per_order, parse_feed, rejected_messages, valid_messages)
-from plateflow.sources.loading import ensure_table, overwrite_partitions, write_table
+from plateflow.sources.loading import append_partitions, ensure_table, write_table
 from plateflow.sources.tables import read_table
 
 
@@ -18,23 +17,19 @@ def load_feed(feed: DataFrame, table: str = "courier_feed.messages",
               quarantine: str = "courier_feed.quarantine", location: str | None = None) -> DataFrame:
     """Write valid messages to ``table`` and malformed ones to ``quarantine``.
 
-    Both are filters of one parsing projection, kept (memory, then disk)
-    between the two writes so the feed is parsed once. Returns the typed
-    table. Rerunning replaces both tables with the same rows.
+    Each write parses the feed anew, which costs less than keeping it.
+    Returns the typed table. Rerunning replaces both tables with the same rows.
     """
-    parsed = parse_feed(feed).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        write_table(rejected_messages(parsed), quarantine, "overwrite", location)
-        return write_table(valid_messages(parsed), table, "overwrite", location)
-    finally:
-        parsed.unpersist()
+    parsed = parse_feed(feed)
+    write_table(rejected_messages(parsed), quarantine, "overwrite", location)
+    return write_table(valid_messages(parsed), table, "overwrite", location)
 
 
 # Version of the state table's layout, part of its default name.
-STATE_LAYOUT = 2
+STATE_LAYOUT = 3
 
 # Orders per partition of the state table. Order ids grow with time, so a
-# batch of new messages touches few partitions, and only those are rewritten.
+# batch of new messages touches few partitions, and only those are read.
 ORDER_BLOCK = 100_000
 
 STATE_SCHEMA = T.StructType(MESSAGE_SCHEMA.fields + [T.StructField("order_block", T.LongType())])
@@ -46,35 +41,28 @@ def order_block(block_size: int = ORDER_BLOCK) -> F.Column:
 
 def merge_state(messages: DataFrame, state_table: str = "courier_feed.delivery_state",
                 location: str | None = None, block_size: int = ORDER_BLOCK) -> DataFrame:
-    """Upsert ``messages`` into the per-order state table ``state_table``.
-
-    A message replaces an order's stored row only if its received_at is
-    later, so late or resent messages never overwrite newer state, and
-    merging the same messages again leaves the table unchanged.
-
-    The table is partitioned by blocks of ``block_size`` order ids. Only the
-    blocks the messages touch are read (their keys, at most one per block,
-    drive static partition pruning), merged, checkpointed to a reliable copy
-    in the shared checkpoint folder, and written back with a dynamic
-    partition overwrite; every other block is left as it is. The cost of a
-    merge follows the orders it touches, not the size of the state.
+    """Merge ``messages`` into the per-order state table ``state_table``; returns one current row per order.
+
+    A message counts only if its received_at is later than the order's stored
+    one, so late or resent messages never replace newer state, and merging
+    the same messages again adds nothing.
+
+    The table only ever gains rows: messages that win are appended, and the
+    current row of an order is its latest. A merge that stops halfway
+    therefore loses nothing and can simply be run again. The table is
+    partitioned by blocks of ``block_size`` order ids; a merge reads the
+    blocks between the lowest and highest one its messages touch.
     """
-    spark = messages.sparkSession
-    current = ensure_table(spark, state_table, STATE_SCHEMA, location, ("order_block",))
-    incoming = (messages.select(*[f.name for f in MESSAGE_SCHEMA.fields])
-                .withColumn("order_block", order_block(block_size))
-                .persist(StorageLevel.MEMORY_AND_DISK))
-    touched = [r[0] for r in incoming.select("order_block").distinct().collect()]
-    if not touched:
-        incoming.unpersist()
-        return current.drop("order_block")
-    stored = current.where(F.col("order_block").isin(touched))
-    merged = (latest_per_order(stored.drop("order_block").unionByName(incoming.drop("order_block")))
-              .withColumn("order_block", order_block(block_size))
-              .select(*STATE_SCHEMA.fieldNames())
-              .checkpoint(eager=True))
-    incoming.unpersist()
-    return overwrite_partitions(merged, state_table, "order_block", location).drop("order_block")
+    spark, names = messages.sparkSession, [f.name for f in MESSAGE_SCHEMA.fields]
+    table = ensure_table(spark, state_table, STATE_SCHEMA, location, ("order_block",))
+    block = order_block(block_size)
+    low, high = messages.agg(F.min(block), F.max(block)).first()
+    if low is not None:
+        stored = table.where(F.col("order_block").between(low, high)).select(*names, F.lit(True).alias("stored"))
+        known = stored.unionByName(messages.select(*names, F.lit(False).alias("stored")))
+        news = latest_per_order(known, "stored").where(~F.col("stored")).select(*names, block.alias("order_block"))
+        table = append_partitions(news, state_table, "order_block", location)
+    return latest_per_order(table)
 
 
 def load_delivery_feed(spark: SparkSession, tables_dir: str) -> DataFrame:

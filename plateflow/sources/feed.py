@@ -90,19 +90,20 @@ def rejected_messages(parsed: DataFrame) -> DataFrame:
             .select(*FEED_COLUMNS, "received_at", "bad_columns"))
 
 
-def latest_per_order(messages: DataFrame) -> DataFrame:
+def latest_per_order(messages: DataFrame, *also: str) -> DataFrame:
     """One message per order: the greatest received_at wins.
 
     An aggregate arg-max (``max`` over a struct led by received_at), so a late
     message with an older time never wins, resent copies count once, and a
     busy order is combined map-side rather than gathered into one task. Ties
     on received_at go to the largest remaining values, deterministically.
+    Columns named in ``also`` are carried along and break the last ties.
     """
     latest = F.max(F.struct("received_at", "runner_id", "pickup_time", "distance",
-                            "duration", "cancellation"))
+                            "duration", "cancellation", *also))
     return (messages.groupBy("order_id").agg(latest.alias("m"))
             .select("order_id", "m.runner_id", "m.pickup_time", "m.distance", "m.duration",
-                    "m.cancellation", "m.received_at"))
+                    "m.cancellation", "m.received_at", *[f"m.{name}" for name in also]))
 
 
 _FEED_PARSE_SQL = r"""

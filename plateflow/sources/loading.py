@@ -108,18 +108,16 @@ def ensure_table(spark: SparkSession, table: str, schema: T.StructType,
     return spark.table(quoted)
 
 
-def overwrite_partitions(df: DataFrame, table: str, partition_column: str,
-                         location: str | None = None) -> DataFrame:
-    """Replace only the partitions of ``table`` that ``df`` has rows for.
+def append_partitions(df: DataFrame, table: str, partition_column: str,
+                      location: str | None = None) -> DataFrame:
+    """Add the rows of ``df`` to ``table``; rows already there are never touched.
 
-    The rows are written to the table's folder with a dynamic partition
-    overwrite (other partitions stay as they are); the catalogue then picks
-    up the partitions and refreshes its file listing.
+    Rows are first gathered by partition, so that a write adds few files to
+    each; large partitions are split again.
     """
     spark = df.sparkSession
     quoted, path = table_location(spark, table, location)
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition_column).parquet(path))
+    df.hint("rebalance", partition_column).write.mode("append").partitionBy(partition_column).parquet(path)
     spark.sql(f"ALTER TABLE {quoted} RECOVER PARTITIONS")
     spark.catalog.refreshTable(quoted)
     return spark.table(quoted)

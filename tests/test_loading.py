@@ -4,6 +4,7 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from plateflow.plans.feed import merge_state
@@ -135,3 +136,22 @@ def test_state_survives_a_new_catalogue(spark, tmp_path):
     newer = spark.createDataFrame([(8, 3, None, None, None, None, TS(2021, 1, 2, 9))], schema)
     state = merge_state(newer, "fresh_catalogue.state", where, block_size=1000)
     assert sorted(r.order_id for r in state.collect()) == [7, 8, 9_000_007]
+
+
+def test_stopped_state_merge_loses_nothing(spark, tmp_path):
+    """A merge that fails while it writes leaves every stored order, and works when run again."""
+    where = str(tmp_path / "warehouse")
+    schema = "order_id bigint, runner_id bigint, pickup_time timestamp_ntz, distance double, " \
+             "duration int, cancellation string, received_at timestamp_ntz"
+    first = spark.createDataFrame([(i, 1, None, None, None, None, TS(2021, 1, 1, 9)) for i in (7, 8)], schema)
+    newer = spark.createDataFrame([(7, 2, None, None, None, None, TS(2021, 1, 2, 9))], schema)
+    merge_state(first, "stopped_merge.state", where)
+    failing = newer.withColumn("runner_id", F.when(F.rand() >= 0, F.raise_error(F.lit("stopped"))).cast("bigint"))
+    with pytest.raises(Exception, match="stopped"):
+        merge_state(failing, "stopped_merge.state", where)
+    stored = spark.read.parquet(f"{where}/stopped_merge.db/state")
+    assert sorted(r.order_id for r in stored.collect()) == [7, 8]
+    state = merge_state(newer, "stopped_merge.state", where)
+    assert sorted((r.order_id, r.runner_id) for r in state.collect()) == [(7, 2), (8, 1)]
+    merge_state(newer, "stopped_merge.state", where)
+    assert spark.read.parquet(f"{where}/stopped_merge.db/state").count() == 3
