@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plateflow.llm.common import slices
-from plateflow.llm.encoding import gather, load_tokenizer, word_encoder
+from plateflow.llm.encoding import WordEncoder, gather, load_tokenizer
 
 #: Text per block. A block's distinct words and ids must fit a task's memory.
 BLOCK_BYTES = 32_000_000
@@ -82,7 +82,7 @@ def encode_words(blocks: DataFrame, tokenizer: str) -> DataFrame:
     """``(block, place, ids)`` of every listed word; each distinct word is encoded once."""
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, width = word_encoder(tokenizer, keeps_spaces=False), id_width(tokenizer)
+        encoder, width = WordEncoder(tokenizer, keeps_spaces=False), id_width(tokenizer)  # forgotten after the task
         word, ids = None, b""
         for batch in batches:
             found = []
