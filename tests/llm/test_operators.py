@@ -131,12 +131,32 @@ def test_near_vectors(spark):
     near = unit @ unit.T >= 0.9
     np.fill_diagonal(near, False)
     wanted, got = near.sum(), sum(found[i]["n_links"] for i, _ in vectors)
-    assert 0.98 * wanted <= got <= wanted
+    assert got == wanted
     assert found[1006]["n_links"] == 1 and found[1007]["component_id"] == 1006 and not found[1007]["kept"]
     for i in range(1000, 1006):
         assert (found[i]["n_links"], found[i]["component_id"], found[i]["kept"]) == (0, i, True)
 
 
+@pytest.mark.parametrize("spread", [0.01, 0.035])
+def test_every_link_in_a_group_that_fills_many_lists(spark, monkeypatch, spread):
+    monkeypatch.setattr(vector_dedup, "LIST_ROWS", 10)
+    monkeypatch.setattr(vector_dedup, "BLOCK_ROWS", 300)
+    rng = np.random.default_rng(3)
+    vectors = rng.normal(size=(3000, 64))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    vectors[:1000] = vectors[0] + spread * rng.normal(size=(1000, 64))
+    vectors[1000:1500] = vectors[1500:2000] + 0.05 * rng.normal(size=(500, 64))
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = {r["vec_id"]: r for r in vector_dedup.near_vectors(frame, 0.9).collect()}
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    near = unit @ unit.T >= 0.9
+    assert [found[i]["n_links"] for i in range(3000)] == (near.sum(axis=1) - 1).tolist()
+    group = np.arange(3000)
+    while not np.array_equal(group, least := np.where(near, group, 3000).min(axis=1)):
+        group = least
+    assert [found[i]["component_id"] for i in range(3000)] == group.tolist()
+
+
 def test_components(spark):
     chain = [(i, i + 1) for i in range(0, 60)] + [(100, 103), (103, 101), (7, 7), (200, 200)]
     found = {r["node"]: r["component"] for r in
