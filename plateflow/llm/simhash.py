@@ -156,15 +156,17 @@ def group_documents(docs: DataFrame, words: int = 3, max_bits: int = 2,
 def keep_first(docs: DataFrame, words: int = 3, max_bits: int = 2, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with one row of each near-duplicate group: that with the smallest key.
 
-    Rows that repeat a key stay only once. Rows without a key can't be told
-    apart from the one that stays, so all of them do. Columns stay as they are.
+    Different texts may share a key: each counts for its own group. Rows that
+    repeat both key and text stay only once. Rows without a key all stay.
+    Columns stay as they are.
     """
-    groups = group_documents(docs, words, max_bits, key, text)
-    later = groups.where(F.col(key) != F.col("component_id")).select(F.col(key).alias("_key")).distinct()
-    # rows without a key are spread by their text
-    turn = Window.partitionBy("_key", F.when(F.col("_key").isNull(), F.xxhash64("_text"))).orderBy(F.xxhash64("_text"))
-    return (docs.select(F.struct("*").alias("_row"), F.col(key).alias("_key"), F.col(text).alias("_text"))
-            .join(later, "_key", "left_anti")
+    # a row is known by its key and text; those without a key come last in their group
+    row = F.struct(F.col(key).isNull().alias("keyless"), F.col(key).alias("_key"), F.xxhash64(text).alias("_digest"))
+    groups = group_documents(docs.select(row.alias("_id"), F.col(text).alias("_text")), words, max_bits, "_id", "_text")
+    later = groups.where(F.col("_id") != F.col("component_id")).select("_id._key", "_id._digest").distinct()
+    turn = Window.partitionBy("_key", "_digest").orderBy("_digest")
+    return (docs.select(F.struct("*").alias("_row"), F.col(key).alias("_key"), F.xxhash64(text).alias("_digest"))
+            .join(later, ["_key", "_digest"], "left_anti")
             .withColumn("_turn", F.row_number().over(turn))
             .where((F.col("_turn") == 1) | F.col("_key").isNull())
             .select("_row.*"))

@@ -224,6 +224,13 @@ def test_near_documents(spark, odd):
     assert sorted(i for i in ids if i is not None) == sorted(set(group.values())) and ids.count(None) == 2
 
 
+def test_texts_that_share_a_key_are_kept_or_dropped_on_their_own(spark):
+    first, second, third, fourth = (" ".join(f"{w}{i}" for i in range(40)) for w in "abcd")  # made-up texts
+    rows = [(1, first), (2, first), (2, second), (3, third), (3, fourth), (3, fourth), (4, second)]
+    kept = simhash.keep_first(documents(spark, rows)).select("doc_id", "text").collect()
+    assert sorted(map(tuple, kept)) == [(1, first), (2, second), (3, third), (3, fourth)]
+
+
 def test_close_fingerprints_are_linked_and_others_not():
     rng = np.random.default_rng(1)
     prints = rng.integers(0, 2**64, 40, np.uint64)
