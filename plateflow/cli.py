@@ -19,13 +19,15 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plateflow.operators import approximate, delivery, loyalty, orders, purchases, validation
-from plateflow.plans import feed, reports, results
+from plateflow.operators import (approximate, assortment, delivery, forecasts, kitchen, loyalty, orders, purchases,
+                                 validation, workload)
+from plateflow.plans import feed, repair, reports, results
 from plateflow.sources.loading import load_tables
 from plateflow.sources.tables import PIZZA_TABLES, RESTAURANT_TABLES, SCHEMAS
 from plateflow.streaming import jobs as streams
 
-OPERATOR_MODULES = (purchases, loyalty, orders, delivery, validation, approximate)
+OPERATOR_MODULES = (purchases, loyalty, orders, delivery, validation, approximate, assortment, forecasts, kitchen,
+                    workload)
 TABLE_GROUPS = {"restaurant": RESTAURANT_TABLES, "pizza": PIZZA_TABLES}
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -34,7 +36,7 @@ Job = Callable[[SparkSession, str], DataFrame]
 def available_jobs() -> dict[str, Job]:
     """Every job taking (spark, tables_dir), by name."""
     found: dict[str, Job] = {}
-    for module in (results, reports, feed, streams):
+    for module in (results, reports, feed, repair, streams):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ != module.__name__ or name.startswith("_"):
                 continue

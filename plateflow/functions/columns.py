@@ -117,4 +117,4 @@ def topping_ids(text: str | Column) -> Column:
     """
     pieces = F.transform(F.split(F.coalesce(_col(text), F.lit("")), ","), lambda p: F.trim(p))
     digits = F.filter(pieces, lambda p: p.rlike(ID_PIECE))
-    return F.transform(digits, lambda p: p.cast("long"))
+    return F.array_compact(F.transform(digits, lambda p: p.try_cast("long")))

@@ -416,7 +416,7 @@ def _id_rows(df: DataFrame, keys: list[str], list_column: str) -> DataFrame:
     """Explode a text list into (keys..., topping_id) rows of its digit pieces."""
     pieces = df.select(*keys, F.explode(list_pieces(list_column)).alias("piece"))
     return (pieces.where(F.col("piece").rlike(ID_PIECE))
-            .select(*keys, F.col("piece").cast("long").alias("topping_id"))
+            .select(*keys, F.col("piece").try_cast("long").alias("topping_id"))
             .where(F.col("topping_id").isNotNull()))
 
 
@@ -474,9 +474,13 @@ FROM pairs p LEFT JOIN names n ON p.topping_id = n.topping_id
 """
 
 
+def listed_ids(column: str) -> F.Column:
+    """The topping ids that :func:`item_change_lines` gives for a list, in order, repeats kept."""
+    return F.when(_list_is_empty(column), F.array().cast("array<bigint>")).otherwise(topping_ids(column))
+
+
 def _distinct_ids(column: str) -> F.Column:
-    ids = F.when(_list_is_empty(column), F.array().cast("array<bigint>")).otherwise(topping_ids(column))
-    return F.array_distinct(ids)
+    return F.array_distinct(listed_ids(column))
 
 
 def topping_usage(items: DataFrame, deliveries: DataFrame, recipes: DataFrame,

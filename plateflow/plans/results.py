@@ -8,7 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plateflow.operators import approximate, delivery, loyalty, orders, purchases, validation
+from plateflow.operators import (approximate, assortment, delivery, forecasts, kitchen, loyalty, orders, purchases,
+                                 repair, validation, workload)
+from plateflow.sources.feed import parse_feed, valid_messages
 from plateflow.sources.tables import Tables
 
 
@@ -316,3 +318,42 @@ def hourly_demand_by_weekday(spark: SparkSession, tables_dir: str) -> DataFrame:
 def runner_onboarding(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
     return delivery.runner_onboarding(t.runners, t.runner_orders)
+
+
+def kitchen_tickets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return kitchen.kitchen_tickets(t.customer_orders, t.pizza_recipes, t.pizza_toppings)
+
+
+def delivery_peaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return workload.delivery_peaks(_t(spark, tables_dir).runner_orders)
+
+
+def runner_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return workload.runner_shifts(_t(spark, tables_dir).runner_orders)
+
+
+def pizza_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return forecasts.pizza_demand_forecast(t.customer_orders, t.pizza_names)
+
+
+def monthly_dish_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return assortment.monthly_dish_revenue(t.dish_sales, t.menu)
+
+
+def dishes_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return assortment.dishes_bought_together(t.dish_sales, t.menu)
+
+
+def dish_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return assortment.dish_recommendations(t.dish_sales, t.menu, t.members)
+
+
+def reconcile_delivery_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the courier app last reported for each order against the recorded deliveries."""
+    t = _t(spark, tables_dir)
+    return repair.reconcile_deliveries(valid_messages(parse_feed(t.delivery_feed)), t.runner_orders)

@@ -159,3 +159,29 @@ SELECT order_id, runner_id, pickup_time, distance, duration, cancellation, recei
   FROM checked WHERE LEN(bad_columns) = 0) t
 WHERE rn = 1
 """
+
+RECONCILE_DELIVERY_FEED_SQL = _FEED_PARSE_SQL + """,
+feed AS (
+  SELECT DISTINCT p_order AS order_id, p_runner AS runner_id, p_pickup AS pickup_time, p_distance AS distance,
+         p_duration AS duration, c_cancel AS cancellation
+  FROM checked c WHERE LEN(bad_columns) = 0 AND NOT EXISTS (
+    SELECT 1 FROM checked l WHERE LEN(l.bad_columns) = 0 AND l.p_order = c.p_order AND l.received_at > c.received_at)),
+delivered AS (
+  SELECT DISTINCT order_id, runner_id, pickup_time, distance, duration,
+         CASE WHEN LOWER(TRIM(cancellation)) NOT IN ('', 'null') THEN TRIM(cancellation) END AS cancellation
+  FROM runner_orders),
+paired AS (
+  SELECT f.order_id, LIST_FILTER([
+      CASE WHEN f.runner_id IS DISTINCT FROM d.runner_id THEN 'runner_id' END,
+      CASE WHEN f.pickup_time IS DISTINCT FROM d.pickup_time THEN 'pickup_time' END,
+      CASE WHEN COALESCE(f.distance, 0) <> COALESCE(d.distance, 0) THEN 'distance' END,
+      CASE WHEN COALESCE(f.duration, 0) <> COALESCE(d.duration, 0) THEN 'duration' END,
+      CASE WHEN f.cancellation IS DISTINCT FROM d.cancellation THEN 'cancellation' END],
+      lambda x: x IS NOT NULL) AS differences
+  FROM feed f JOIN delivered d ON f.order_id = d.order_id)
+SELECT order_id, CASE WHEN LEN(differences) = 0 THEN 'match' ELSE 'differs' END AS status, differences FROM paired
+UNION ALL SELECT DISTINCT order_id, 'feed_only', NULL::VARCHAR[] FROM feed
+WHERE order_id NOT IN (SELECT order_id FROM delivered WHERE order_id IS NOT NULL)
+UNION ALL SELECT DISTINCT order_id, 'delivery_only', NULL::VARCHAR[] FROM delivered
+WHERE order_id IS NULL OR order_id NOT IN (SELECT order_id FROM feed)
+"""

@@ -11,7 +11,7 @@ import duckdb
 
 SPARK_OF_DUCK = {
     "BIGINT": "bigint", "INTEGER": "int", "VARCHAR": "string", "DOUBLE": "double",
-    "DATE": "date", "TIMESTAMP": "timestamp_ntz", "BOOLEAN": "boolean", "VARCHAR[]": "array<string>",
+    "DATE": "date", "TIMESTAMP": "timestamp_ntz", "BOOLEAN": "boolean", "VARCHAR[]": "array<string>", "BIGINT[]": "array<bigint>",
 }
 
 

@@ -10,6 +10,8 @@ import pytest
 from plateflow.plans import results
 from tests.test_oracle import CASES
 
+# windows over the whole table that see one row for each hour of the calendar
+ONE_ROW_PER_HOUR = {"delivery_peaks": 1}
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
 
 
@@ -29,7 +31,8 @@ def test_plan_stays_in_the_jvm(spark, tables_root, job):
     text = plan_text(job(spark, os.path.join(tables_root, "sf0.01")))
     for word in FORBIDDEN:
         assert word not in text, word
-    assert not unpartitioned_windows(job(spark, os.path.join(tables_root, "sf0.01")))
+    windows = unpartitioned_windows(job(spark, os.path.join(tables_root, "sf0.01")))
+    assert len(windows) == ONE_ROW_PER_HOUR.get(job.__name__, 0), windows
 
 
 def unpartitioned_windows(df) -> list[str]:
