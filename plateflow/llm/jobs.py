@@ -13,8 +13,8 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plateflow.llm import (line_dedup, packing, quality, sharding, simhash, token_store, toxicity, vector_dedup,
-                           vector_search, word_table)
+from plateflow.llm import (decontamination, hard_negatives, line_dedup, packing, quality, sharding, simhash, token_store,
+                           toxicity, vector_codes, vector_dedup, vector_search, word_table)
 from plateflow.llm.common import read
 from plateflow.session import job_dir
 
@@ -89,3 +89,38 @@ def score_documents_for_toxicity(spark: SparkSession, tables_dir: str) -> DataFr
     """Toxicity of every document, learned from three quarters of the labelled ones."""
     docs, labels, held_out = read(spark, tables_dir, "documents"), read(spark, tables_dir, "labels"), _held_out(4, 2)
     return _scored(toxicity.score_toxicity(docs, toxicity.train(docs, labels.where(~held_out))), held_out)
+
+
+def compress_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A four-byte code for every vector, its error, and that of all vectors of its label."""
+    vectors = read(spark, tables_dir, "embeddings")
+    books = vector_codes.train(vectors, parts=4, entries=256, rounds=4, scale=1024)
+    codes = (vector_codes.encode(vectors, books)
+             .select("row.vec_id", "row.label", F.lower(F.hex("code")).alias("code"), "error"))
+    per_label = codes.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    return (codes.join(per_label, F.col("label").eqNullSafe(F.col("of")))
+            .select("vec_id", "code", "error", "label_error",
+                    F.lit(books.sha256() if books else None).cast("string").alias("codebooks_sha256")))
+
+
+def _every(n: int) -> Column:
+    """Each vector whose id is a multiple of ``n``."""
+    return F.pmod("vec_id", F.lit(n)) == 0
+
+
+def mine_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hard negatives for every hundredth vector. One label in seven is moved on, as mislabelled data would have it."""
+    label = F.when(_every(7), (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.mine_hard_negatives(
+        read(spark, tables_dir, "embeddings").withColumn("label", label), _every(100), positives=5, negatives=10,
+        band=(30, 90), scale=256)
+
+
+def find_benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, how many words it shares with benchmark items, ten in a row, and with which items."""
+    found = decontamination.find_passages(read(spark, tables_dir, "documents"), read(spark, tables_dir, "benchmark"), 10)
+    n_hit = decontamination.covered_words("stretches")
+    return found.select("row.doc_id", F.col("n_words").cast("long").alias("n_words"), n_hit.alias("n_hit"),
+                        F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
+                        (n_hit > 0).alias("contaminated"))
