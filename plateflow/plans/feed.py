@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from plateflow.session import input_tag
 from plateflow.sources.feed import (
     MESSAGE_SCHEMA, latest_per_order, parse_feed, rejected_messages, valid_messages)
-from plateflow.sources.loading import append_partitions, ensure_table, write_table
+from plateflow.sources.loading import place_table, table_location, write_table
+from plateflow.sources.stored import current, replace
 from plateflow.sources.tables import read_table
 
 
@@ -26,43 +25,25 @@ def load_feed(feed: DataFrame, table: str = "courier_feed.messages",
 
 
 # Version of the state table's layout, part of its default name.
-STATE_LAYOUT = 3
-
-# Orders per partition of the state table. Order ids grow with time, so a
-# batch of new messages touches few partitions, and only those are read.
-ORDER_BLOCK = 100_000
-
-STATE_SCHEMA = T.StructType(MESSAGE_SCHEMA.fields + [T.StructField("order_block", T.LongType())])
-
-
-def order_block(block_size: int = ORDER_BLOCK) -> F.Column:
-    return F.floor(F.col("order_id") / F.lit(block_size)).cast("long")
+STATE_LAYOUT = 4
 
 
 def merge_state(messages: DataFrame, state_table: str = "courier_feed.delivery_state",
-                location: str | None = None, block_size: int = ORDER_BLOCK) -> DataFrame:
-    """Merge ``messages`` into the per-order state table ``state_table``; returns one current row per order.
+                location: str | None = None) -> DataFrame:
+    """Merge ``messages`` into the state table ``state_table``, which holds one current row per order; returns it.
 
     A message counts only if its received_at is later than the order's stored
     one, so late or resent messages never replace newer state, and merging
-    the same messages again adds nothing.
+    the same messages again leaves the same table.
 
-    The table only ever gains rows: messages that win are appended, and the
-    current row of an order is its latest. A merge that stops halfway
-    therefore loses nothing and can simply be run again. The table is
-    partitioned by blocks of ``block_size`` order ids; a merge reads the
-    blocks between the lowest and highest one its messages touch.
+    Readers of the table see the state before the merge or after it. A merge
+    that stops halfway changes nothing and can simply be run again. A later
+    session finds the state again at the table's place below ``location``.
     """
-    spark, names = messages.sparkSession, [f.name for f in MESSAGE_SCHEMA.fields]
-    table = ensure_table(spark, state_table, STATE_SCHEMA, location, ("order_block",))
-    block = order_block(block_size)
-    low, high = messages.agg(F.min(block), F.max(block)).first()
-    if low is not None:
-        stored = table.where(F.col("order_block").between(low, high)).select(*names, F.lit(True).alias("stored"))
-        known = stored.unionByName(messages.select(*names, F.lit(False).alias("stored")))
-        news = latest_per_order(known, "stored").where(~F.col("stored")).select(*names, block.alias("order_block"))
-        table = append_partitions(news, state_table, "order_block", location)
-    return latest_per_order(table)
+    spark = messages.sparkSession
+    quoted, path = table_location(spark, state_table, location)
+    known = current(spark, path, MESSAGE_SCHEMA).unionByName(messages.select(*MESSAGE_SCHEMA.fieldNames()))
+    return place_table(spark, quoted, MESSAGE_SCHEMA, replace(latest_per_order(known), path))
 
 
 def load_delivery_feed(spark: SparkSession, tables_dir: str) -> DataFrame:

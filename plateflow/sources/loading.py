@@ -12,8 +12,6 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -87,38 +85,11 @@ def table_location(spark: SparkSession, table: str, location: str | None = None)
     return f"`{namespace}`.`{name}`", f"{base}/{namespace}.db/{name}"
 
 
-def ensure_table(spark: SparkSession, table: str, schema: T.StructType,
-                 location: str | None = None, partitioned_by: tuple[str, ...] = ()) -> DataFrame:
-    """Register ``table`` over its folder, empty if new, keeping any rows already there.
-
-    A partitioned table's existing partitions are recovered from its folder,
-    so a new session sees what earlier sessions wrote.
-    """
-    quoted, path = table_location(spark, table, location)
+def place_table(spark: SparkSession, quoted: str, schema: T.StructType, folder: str) -> DataFrame:
+    """Make the catalogue table ``quoted`` show the Parquet files in ``folder``; returns it."""
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-    partitions = f" PARTITIONED BY ({', '.join(partitioned_by)})" if partitioned_by else ""
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {quoted} ({columns}) USING parquet{partitions} LOCATION '{path}'")
-    if partitioned_by:
-        try:
-            spark.sql(f"ALTER TABLE {quoted} RECOVER PARTITIONS")
-        except (Py4JJavaError, AnalysisException):
-            # a new table has no folder yet, so there is nothing to recover
-            pass
-    spark.catalog.refreshTable(quoted)
-    return spark.table(quoted)
-
-
-def append_partitions(df: DataFrame, table: str, partition_column: str,
-                      location: str | None = None) -> DataFrame:
-    """Add the rows of ``df`` to ``table``; rows already there are never touched.
-
-    Rows are first gathered by partition, so that a write adds few files to
-    each; large partitions are split again.
-    """
-    spark = df.sparkSession
-    quoted, path = table_location(spark, table, location)
-    df.hint("rebalance", partition_column).write.mode("append").partitionBy(partition_column).parquet(path)
-    spark.sql(f"ALTER TABLE {quoted} RECOVER PARTITIONS")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {quoted} ({columns}) USING parquet LOCATION '{folder}'")
+    spark.sql(f"ALTER TABLE {quoted} SET LOCATION '{folder}'")
     spark.catalog.refreshTable(quoted)
     return spark.table(quoted)
 

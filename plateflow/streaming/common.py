@@ -13,7 +13,7 @@ from plateflow.sources.tables import SCHEMAS, table_path
 
 # Version of the checkpoint and sink layout. Changing a stateful query's
 # shape needs a fresh checkpoint, so a layout change bumps this number.
-STATE_LAYOUT = 6
+STATE_LAYOUT = 7
 
 
 def stream_table(spark: SparkSession, tables_dir: str, name: str,

@@ -7,8 +7,9 @@ table. Running a job again resumes from its checkpoint: rows already
 processed are neither lost nor counted twice.
 
 Sinks: aggregates run in update output mode and record the keys each
-micro-batch changed in a folder of its own (``streaming.sinks``), and so does
-the feed state; append-only results use the exactly-once Parquet file sink;
+micro-batch changed, and so does the feed state; once caught up, the changes
+are folded into a stored result with one row per key (``streaming.sinks``).
+Append-only results use the exactly-once Parquet file sink;
 the daily summary is upserted from ``foreachBatch``. Replaying a batch
 id rewrites the same rows.
 """
@@ -24,19 +25,22 @@ from plateflow.operators.common import priced_sales
 from plateflow.operators.orders import order_outcomes, summarize_days
 from plateflow.sources.feed import (
     MESSAGE_SCHEMA, latest_per_order, parse_feed, rejected_messages, valid_messages)
+from plateflow.sources.stored import read_result
 from plateflow.sources.tables import read_table
 from plateflow.streaming.common import run_until_caught_up, stream_dir, stream_table
-from plateflow.streaming.sinks import all_changes, newest_rows, read_result, record_changes
+from plateflow.streaming.sinks import fold_changes, newest_rows, record_changes
 
 
 def _run_keyed(result: DataFrame, base: str, schema: T.StructType, keys: tuple[str, ...],
                max_wait_s: float | None) -> DataFrame:
-    """Run an aggregate in update mode, record what each batch changes, and return the current rows."""
+    """Run an aggregate in update mode, keep its result stored by key, and return the current rows."""
+    written = []
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        record_changes(batch, f"{base}/changes", batch_id)
+        written.append(record_changes(batch, f"{base}/changes", batch_id))
 
     run_until_caught_up(result.writeStream.outputMode("update").foreachBatch(write), f"{base}/checkpoint", max_wait_s)
-    return newest_rows(result.sparkSession, f"{base}/changes", schema, keys)
+    return fold_changes(result.sparkSession, base, schema, newest_rows(keys), written)
 
 
 # running totals (update mode: the state store holds one row per key)
@@ -230,19 +234,20 @@ def stream_delivery_state(spark: SparkSession, tables_dir: str, max_files_per_tr
 
     Each micro-batch writes its malformed messages and the latest valid
     message of each order to folders of its own; replaying the batch writes
-    the same rows there. The state is the latest message of each order over
-    all batches, so late and resent messages change nothing.
+    the same rows there. The stored state has one row per order, its latest
+    message over all batches, so late and resent messages change nothing.
     """
     base = stream_dir(spark, "delivery_state", tables_dir)
     feed = stream_table(spark, tables_dir, "delivery_feed", max_files_per_trigger)
+    written = []
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         parsed = parse_feed(batch)
         record_changes(rejected_messages(parsed), f"{base}/quarantine", batch_id)
-        record_changes(latest_per_order(valid_messages(parsed)), f"{base}/changes", batch_id)
+        written.append(record_changes(latest_per_order(valid_messages(parsed)), f"{base}/changes", batch_id))
 
     run_until_caught_up(feed.writeStream.foreachBatch(upsert), f"{base}/checkpoint", max_wait_s)
-    return latest_per_order(all_changes(spark, f"{base}/changes", MESSAGE_SCHEMA).drop("batch_id"))
+    return fold_changes(spark, base, MESSAGE_SCHEMA, latest_per_order, written)
 
 
 SUMMARY_SCHEMA = T.StructType([

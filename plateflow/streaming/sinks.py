@@ -1,42 +1,56 @@
-"""Results of streaming aggregates, kept as the changes of each micro-batch.
+"""Results of streaming aggregates: one stored row per key.
 
 In update mode a micro-batch carries the keys whose result changed, with
 their new values. Each batch writes them to a folder of its own, named by its
-id, and never touches another batch's rows. If a job stops during a write,
-the restarted stream runs the same batch again and replaces just that folder.
-The current result is every key's rows from the newest batch that has it.
+id, which costs no more than the changes. If a job stops during a write, the
+restarted stream runs the same batch again and replaces just that folder.
+
+Once the stream has caught up, the changes are folded into the stored result,
+which keeps the newest rows of every key, and their folders are removed. The
+result says up to which batch it includes, so changes that a stopped job left
+behind are folded in by the next run, and never twice.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-
-def read_result(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """The rows below ``path``; none if nothing has been written there yet. Other errors are raised."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], schema)
-
-
-def record_changes(batch: DataFrame, folder: str, batch_id: int) -> None:
-    """Write a micro-batch's changed rows to its own folder."""
-    batch.write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
+from plateflow.sources.stored import current, in_use, read_result, remove_folder, replace
 
 
-def all_changes(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
-    """The rows of every batch, with its ``batch_id``."""
-    return read_result(spark, folder, T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())]))
+def record_changes(batch: DataFrame, folder: str, batch_id: int) -> str:
+    """Write a micro-batch's rows to its own folder below ``folder``; returns it."""
+    path = f"{folder}/batch_id={batch_id}"
+    batch.write.mode("overwrite").parquet(path)
+    return path
 
 
-def newest_rows(spark: SparkSession, folder: str, schema: T.StructType, keys: tuple[str, ...]) -> DataFrame:
-    """Each key's rows from the newest batch that changed it. Null keys are keys like any other."""
+def newest_rows(keys: tuple[str, ...]) -> Callable[[DataFrame], DataFrame]:
+    """Keeps each key's rows from the newest batch that changed it. Null keys are keys like any other."""
     newest = F.max("batch_id").over(Window.partitionBy(*keys))
-    return (all_changes(spark, folder, schema).withColumn("newest", newest)
-            .where(F.col("batch_id") == F.col("newest")).select(*schema.fieldNames()))
+    return lambda rows: rows.withColumn("newest", newest).where(F.col("batch_id") == F.col("newest"))
+
+
+def fold_changes(spark: SparkSession, base: str, schema: T.StructType,
+                 newest: Callable[[DataFrame], DataFrame], written: list[str]) -> DataFrame:
+    """Bring the result stored at ``base``/result up to date with the changes at ``base``/changes; returns it.
+
+    ``newest`` picks the rows to keep from stored and changed ones, by their
+    ``batch_id`` or otherwise. ``written`` are the change folders that this run
+    has written itself; they are removed when the result includes them.
+    """
+    _, upto = in_use(spark, f"{base}/result")
+    changes = (read_result(spark, f"{base}/changes",
+                           T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())]))
+               .where(F.col("batch_id") > upto))
+    last = changes.agg(F.max("batch_id")).first()[0]
+    if last is not None:
+        known = current(spark, f"{base}/result", schema).withColumn("batch_id", F.lit(upto).cast("long"))
+        replace(newest(known.unionByName(changes)).select(*schema.fieldNames()), f"{base}/result", last)
+    for folder in written:
+        remove_folder(spark, folder)
+    return current(spark, f"{base}/result", schema)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from plateflow.plans.feed import merge_state
+from plateflow.sources import stored
 from plateflow.sources.feed import parse_feed, rejected_messages, valid_messages
 from plateflow.sources.loading import BadValuesError, load_table, load_tables
 from plateflow.sources.tables import SCHEMAS, read_table
@@ -112,46 +113,51 @@ def test_state_merge_keeps_the_latest_message(spark, tmp_path):
     assert sorted(tuple(r) for r in again.collect()) == expected
 
 
-def test_state_merge_leaves_untouched_blocks(spark, tmp_path):
+MESSAGE = "order_id bigint, runner_id bigint, pickup_time timestamp_ntz, distance double, " \
+          "duration int, cancellation string, received_at timestamp_ntz"
+
+
+def messages(spark, *some):
+    return spark.createDataFrame([(order, runner, None, None, None, None, TS(2021, 1, day, 9))
+                                  for order, runner, day in some], MESSAGE)
+
+
+def test_state_table_holds_each_order_once(spark, tmp_path):
     where = str(tmp_path / "warehouse")
-    schema = "order_id bigint, runner_id bigint, pickup_time timestamp_ntz, distance double, " \
-             "duration int, cancellation string, received_at timestamp_ntz"
-    early = spark.createDataFrame([(7, 1, None, None, None, None, TS(2021, 1, 1, 9))], schema)
-    later = spark.createDataFrame([(9_000_007, 2, None, None, None, None, TS(2021, 6, 1, 9))], schema)
-    merge_state(early, "block_test.state", where, block_size=1000)
-    state = merge_state(later, "block_test.state", where, block_size=1000)
-    assert sorted(r.order_id for r in state.collect()) == [7, 9_000_007]
+    for day in (1, 2, 3, 2):
+        merge_state(messages(spark, (7, day, day), (7, day, day), (day, 0, 1)), "keyed.state", where)
+        stored = spark.table("keyed.state")
+        assert stored.count() == stored.select("order_id").distinct().count()
+    assert sorted((r.order_id, r.runner_id) for r in stored.collect()) == [(1, 0), (2, 0), (3, 0), (7, 3)]
 
 
 def test_state_survives_a_new_catalogue(spark, tmp_path):
-    """A later session, whose catalogue has never seen the table, keeps stored blocks."""
+    """A later session, whose catalogue has never seen the table, keeps the stored orders."""
     where = str(tmp_path / "warehouse")
-    schema = "order_id bigint, runner_id bigint, pickup_time timestamp_ntz, distance double, " \
-             "duration int, cancellation string, received_at timestamp_ntz"
-    first = spark.createDataFrame([(7, 1, None, None, None, None, TS(2021, 1, 1, 9)),
-                                   (9_000_007, 2, None, None, None, None, TS(2021, 6, 1, 9))], schema)
-    merge_state(first, "fresh_catalogue.state", where, block_size=1000)
-    # forget the table as a new session would; its folder stays
+    merge_state(messages(spark, (7, 1, 1), (9_000_007, 2, 9)), "fresh_catalogue.state", where)
+    # forget the table as a new session would; its files stay
     spark.sql("DROP TABLE fresh_catalogue.state")
-    newer = spark.createDataFrame([(8, 3, None, None, None, None, TS(2021, 1, 2, 9))], schema)
-    state = merge_state(newer, "fresh_catalogue.state", where, block_size=1000)
+    state = merge_state(messages(spark, (8, 3, 2)), "fresh_catalogue.state", where)
     assert sorted(r.order_id for r in state.collect()) == [7, 8, 9_000_007]
 
 
-def test_stopped_state_merge_loses_nothing(spark, tmp_path):
-    """A merge that fails while it writes leaves every stored order, and works when run again."""
+def test_stopped_state_merge_loses_nothing(spark, tmp_path, monkeypatch):
+    """A merge that fails while or after it writes leaves every stored order, and works when run again."""
     where = str(tmp_path / "warehouse")
-    schema = "order_id bigint, runner_id bigint, pickup_time timestamp_ntz, distance double, " \
-             "duration int, cancellation string, received_at timestamp_ntz"
-    first = spark.createDataFrame([(i, 1, None, None, None, None, TS(2021, 1, 1, 9)) for i in (7, 8)], schema)
-    newer = spark.createDataFrame([(7, 2, None, None, None, None, TS(2021, 1, 2, 9))], schema)
-    merge_state(first, "stopped_merge.state", where)
+    merge_state(messages(spark, (7, 1, 1), (8, 1, 1)), "stopped_merge.state", where)
+    newer = messages(spark, (7, 2, 2))
     failing = newer.withColumn("runner_id", F.when(F.rand() >= 0, F.raise_error(F.lit("stopped"))).cast("bigint"))
     with pytest.raises(Exception, match="stopped"):
         merge_state(failing, "stopped_merge.state", where)
-    stored = spark.read.parquet(f"{where}/stopped_merge.db/state")
-    assert sorted(r.order_id for r in stored.collect()) == [7, 8]
-    state = merge_state(newer, "stopped_merge.state", where)
-    assert sorted((r.order_id, r.runner_id) for r in state.collect()) == [(7, 2), (8, 1)]
-    merge_state(newer, "stopped_merge.state", where)
-    assert spark.read.parquet(f"{where}/stopped_merge.db/state").count() == 3
+    with monkeypatch.context() as m, pytest.raises(InterruptedError):
+        m.setattr(stored, "exchange_text", stop)
+        merge_state(newer, "stopped_merge.state", where)
+    kept = spark.table("stopped_merge.state")
+    assert sorted((r.order_id, r.runner_id) for r in kept.collect()) == [(7, 1), (8, 1)]
+    for _ in range(2):
+        state = merge_state(newer, "stopped_merge.state", where)
+        assert sorted((r.order_id, r.runner_id) for r in state.collect()) == [(7, 2), (8, 1)]
+
+
+def stop(*_):
+    raise InterruptedError

@@ -7,13 +7,16 @@ counted twice.
 """
 
 import datetime as dt
+import os
 
 import pytest
 
 from plateflow.operators import delivery, loyalty, orders, purchases
 from plateflow.sources.feed import latest_per_order, parse_feed, valid_messages
+from plateflow.sources import stored
 from plateflow.sources.tables import SCHEMAS, read_table
-from plateflow.streaming import jobs
+from plateflow.streaming import jobs, sinks
+from plateflow.streaming.common import stream_dir
 from tests.fixtures import DELIVERIES, ITEMS, MEMBERS, MENU, SALES, rows
 
 TS = dt.datetime
@@ -51,6 +54,38 @@ def test_customer_spend_and_ledger_resume(spark, folder):
     assert same(ledger, loyalty.membership_ledger(sales, menu, members))
 
 
+@pytest.mark.parametrize("moment", ["replace", "exchange_text", "remove_folder"])
+def test_a_run_that_stops_while_it_stores_its_result_loses_nothing(spark, folder, monkeypatch, moment):
+    """Stopped before the new result is written, before it is put to use, or before old changes are removed."""
+    def stop(*_):
+        raise InterruptedError
+
+    land(spark, folder, "menu", MENU)
+    land(spark, folder, "dish_sales", SALES[:5])
+    jobs.stream_customer_spend(spark, folder)
+    land(spark, folder, "dish_sales", SALES[5:9])
+    with monkeypatch.context() as m, pytest.raises(InterruptedError):
+        m.setattr(stored if moment == "exchange_text" else sinks, moment, stop)
+        jobs.stream_customer_spend(spark, folder)
+    for batch in (SALES[9:12], SALES[12:]):
+        spend = jobs.stream_customer_spend(spark, folder)
+        expected = purchases.customer_spend(*(read_table(spark, folder, t) for t in ("dish_sales", "menu")))
+        assert same(spend, expected)
+        land(spark, folder, "dish_sales", batch)
+
+
+def test_the_stored_result_has_each_key_once_and_no_changes_stay(spark, folder):
+    land(spark, folder, "menu", MENU)
+    for batch in (SALES[:5], SALES[5:9], SALES[9:]):
+        land(spark, folder, "dish_sales", batch)
+        jobs.stream_customer_spend(spark, folder, max_files_per_trigger=1)
+    base = stream_dir(spark, "customer_spend", folder)
+    in_use, _ = stored.in_use(spark, f"{base}/result")
+    customers = [r.customer_id for r in spark.read.parquet(in_use).collect()]
+    assert len(customers) == len(set(customers)) == 3
+    assert not [name for name in os.listdir(f"{base}/changes") if name.startswith("batch_id")]
+
+
 def test_hourly_counts_and_success_rates_resume(spark, folder):
     land(spark, folder, "customer_orders", ITEMS[:6])
     land(spark, folder, "runner_orders", DELIVERIES[:4])
@@ -123,8 +158,6 @@ def test_hourly_windows_drop_rows_beyond_lateness(spark, folder):
 @pytest.mark.parametrize("name", ["sf0.01", "odd"])
 def test_single_pass_equals_batch_results(spark, tables_root, name):
     """Over tables that arrive at once, every streaming job equals its batch result."""
-    import os
-
     from plateflow.sources.tables import Tables
     from pyspark.sql import functions as F
 
