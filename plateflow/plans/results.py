@@ -357,3 +357,17 @@ def reconcile_delivery_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What the courier app last reported for each order against the recorded deliveries."""
     t = _t(spark, tables_dir)
     return repair.reconcile_deliveries(valid_messages(parse_feed(t.delivery_feed)), t.runner_orders)
+
+
+def member_spend_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return loyalty.member_spend_change(t.dish_sales, t.menu, t.members)
+
+
+def customer_return_chances(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return forecasts.customer_return_chances(_t(spark, tables_dir).dish_sales)
+
+
+def delivery_time_estimates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return forecasts.delivery_time_estimates(t.customer_orders, t.runner_orders)

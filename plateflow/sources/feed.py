@@ -185,3 +185,34 @@ WHERE order_id NOT IN (SELECT order_id FROM delivered WHERE order_id IS NOT NULL
 UNION ALL SELECT DISTINCT order_id, 'delivery_only', NULL::VARCHAR[] FROM delivered
 WHERE order_id IS NULL OR order_id NOT IN (SELECT order_id FROM feed)
 """
+
+FILL_DELIVERY_GAPS_SQL = _FEED_PARSE_SQL + """,
+messages AS (
+  SELECT DISTINCT p_order AS order_id, received_at, p_runner AS runner_id, p_pickup AS pickup_time,
+         p_distance AS distance, p_duration AS duration, c_cancel AS cancellation
+  FROM checked WHERE LEN(bad_columns) = 0 AND (p_pickup IS NOT NULL OR c_cancel IS NOT NULL)),
+reports AS (
+  SELECT * FROM messages m
+  WHERE (SELECT COUNT(*) FROM messages o WHERE o.order_id = m.order_id AND o.received_at >= m.received_at) = 1),
+joined AS (
+  SELECT d.*, r.runner_id AS r_runner, r.pickup_time AS r_pickup, r.distance AS r_distance, r.duration AS r_duration,
+         r.order_id IS NOT NULL AND (d.runner_id IS NULL OR d.runner_id = r.runner_id) AS same_courier,
+         (d.cancellation IS NULL OR LOWER(TRIM(d.cancellation)) IN ('', 'null')) AND r.cancellation IS NULL AS underway
+  FROM runner_orders d LEFT JOIN reports r ON d.order_id = r.order_id),
+filled AS (
+  SELECT *, CASE WHEN same_courier THEN COALESCE(runner_id, r_runner) ELSE runner_id END AS n_runner,
+         CASE WHEN same_courier AND underway THEN COALESCE(pickup_time, r_pickup) ELSE pickup_time END AS n_pickup,
+         CASE WHEN same_courier AND underway THEN COALESCE(distance, r_distance) ELSE distance END AS n_distance,
+         CASE WHEN same_courier AND underway AND COALESCE(duration, 0) = 0 AND r_duration > 0 THEN r_duration
+              ELSE duration END AS n_duration
+  FROM joined)
+SELECT order_id, n_runner AS runner_id, n_pickup AS pickup_time, n_distance AS distance, n_duration AS duration, cancellation,
+       CASE WHEN n_runner IS DISTINCT FROM runner_id OR n_pickup IS DISTINCT FROM pickup_time
+                 OR n_distance IS DISTINCT FROM distance OR n_duration IS DISTINCT FROM duration
+            THEN 'filled' ELSE 'kept' END AS change
+FROM filled
+UNION ALL
+SELECT order_id, runner_id, pickup_time, CASE WHEN cancellation IS NULL THEN distance ELSE COALESCE(distance, 0) END,
+       CASE WHEN cancellation IS NULL THEN duration ELSE COALESCE(duration, 0) END, cancellation, 'added'
+FROM reports WHERE order_id NOT IN (SELECT order_id FROM runner_orders WHERE order_id IS NOT NULL)
+"""

@@ -2,8 +2,9 @@
 
 import datetime as dt
 
-from plateflow.operators.repair import clean_rows, reconcile_deliveries, repair_log
-from plateflow.plans.repair import clean_order_tables
+from plateflow.operators.repair import (clean_rows, fill_deliveries, lookup_repair_log, one_row_per_key,
+                                        reconcile_deliveries, repair_log)
+from plateflow.plans.repair import clean_order_tables, fill_delivery_gaps, repair_lookup_tables
 from plateflow.sources.feed import MESSAGE_SCHEMA
 from plateflow.sources.tables import Tables
 from tests.tables import rows, table
@@ -67,3 +68,53 @@ def test_an_order_on_one_side_gives_one_row(spark):
     assert reconciled(spark, [(1, 5, None, None, None, "a", 9), (1, 5, None, None, None, "b", 9)],
                       [(2, 5, NOON, 2.0, 9, None), (2, 6, NOON, 2.0, 9, None)]) == [
         (1, "feed_only", None), (2, "delivery_only", None)]
+
+
+def filled(spark, trips, messages):
+    feed = spark.createDataFrame([(*m, NOON.replace(hour=hour)) for *m, hour in messages], MESSAGE_SCHEMA)
+    return fill_deliveries(table(spark, "runner_orders", trips), feed.repartition(3))
+
+
+def test_missing_values_come_from_the_newest_report_of_the_same_courier(spark):
+    report = (5, NOON, 3.5, 20, None)
+    trips = [(1, None, None, None, 0, " "), (1, 5, NOON, 3.0, 9, None), (2, 6, None, None, None, None),
+             (3, None, None, None, 0, "Customer"), (4, 5, None, None, None, None)]
+    found = filled(spark, trips, [(1, 5, NOON, 9.9, 99, None, 8), *[(o, *report, 9) for o in (1, 1, 2, 3, 4)],
+                                  (4, 5, NOON, 3.5, 21, None, 9), (5, 5, None, None, None, None, 9)])
+    assert rows(found) == sorted([
+        (1, 5, NOON, 3.5, 20, " ", "filled"), (1, 5, NOON, 3.0, 9, None, "kept"),
+        (2, 6, None, None, None, None, "kept"),      # another courier's report
+        (3, 5, None, None, 0, "Customer", "filled"),  # cancelled: only the courier is filled in
+        (4, 5, None, None, None, None, "kept")], key=repr)  # two reports of the same moment
+    again = fill_deliveries(found.drop("change"), spark.createDataFrame([(1, *report, NOON)], MESSAGE_SCHEMA))
+    assert {r["change"] for r in again.collect()} == {"kept"}
+
+
+def test_reported_orders_without_a_record_are_added(spark):
+    found = filled(spark, [], [(1, 5, NOON, None, 20, None, 9), (2, 5, None, None, None, "Customer", 9)])
+    assert rows(found) == [(1, 5, NOON, None, 20, None, "added"), (2, 5, None, 0.0, 0, "Customer", "added")]
+
+
+def test_one_row_per_key_stays_as_a_whole(spark):
+    menu = table(spark, "menu", [(1, "Soup", 9), (1, "Rice", None), (1, "Rice", 7), (1, "Rice", 7), (2, None, 3), (2, "tea", 4),
+                                 (2, "Tea", None), (3, "Bread", 1), (4, "Bun", None), (4, "Bun", None)])
+    members = table(spark, "members", [("a", None), ("a", "2021-02-01"), ("a", "2021-01-31"), ("a ", "2020-01-01")])
+    tables = {"menu": menu, "members": members}
+    assert rows(lookup_repair_log(tables)) == sorted([
+        ("menu", "1", ["Rice", "7"], 3, 2), ("menu", "2", ["Tea", None], 2, 2), ("menu", "4", ["Bun", None], 1, 0),
+        ("members", "a", ["2021-01-31"], 2, 2)], key=repr)
+    repaired = {name: one_row_per_key(name, df) for name, df in tables.items()}
+    assert rows(repaired["menu"]) == [(1, "Rice", 7), (2, "Tea", None), (3, "Bread", 1), (4, "Bun", None)]
+    assert rows(lookup_repair_log(repaired)) == []
+
+
+def test_repaired_tables_are_written_and_stay_on_a_rerun(spark, tables_root, tmp_path):
+    folder, where = f"{tables_root}/odd", str(tmp_path)
+    assert repair_lookup_tables(spark, folder, "lookups", where).count() > 0
+    repaired = {name: spark.table(f"lookups.{name}") for name in ("menu", "members", "runners", "pizza_names", "pizza_toppings")}
+    before = {name: rows(df) for name, df in repaired.items()}
+    assert rows(lookup_repair_log(repaired)) == []
+    repair_lookup_tables(spark, folder, "lookups", where)
+    assert {name: rows(spark.table(f"lookups.{name}")) for name in repaired} == before
+    completed = rows(fill_delivery_gaps(spark, folder, "completed.trips", where))
+    assert rows(fill_delivery_gaps(spark, folder, "completed.trips", where)) == completed
