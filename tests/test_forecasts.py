@@ -51,12 +51,12 @@ def test_forecast_is_no_worse_than_the_mean_of_the_weekday(spark, tables_root):
 
 def test_chances_follow_how_often_customers_came(spark):
     # regulars come every week; the others came once, at different times
-    visits = [(f"r{i}", dt.date(2021, 1, 1) + dt.timedelta(days=7 * w + i % 7), 1) for i in range(60) for w in range(60)]
+    visits = [(f"r{i}", dt.date(2021, 1, 1) + dt.timedelta(days=7 * w + i % 7), 1) for i in range(300) for w in range(60)]
     visits += [(f"o{i}", dt.date(2021, 1, 1) + dt.timedelta(days=i), 1) for i in range(300)]
     sales = visits + visits[:5] + [("r1 ", dt.date(2022, 2, 1), 1), (None, dt.date(2021, 1, 1), 1), ("x", None, 1)]
     found = customer_return_chances(table(spark, "dish_sales", sales), "2022-01-01", 30).collect()
     chances = {r["customer_id"]: r["chance"] for r in found}
-    assert len(found) == 360 and all(r["returned"] == (r["customer_id"][0] == "r") for r in found)
+    assert len(found) == 600 and all(r["returned"] == (r["customer_id"][0] == "r") for r in found)
     assert min(c for k, c in chances.items() if k[0] == "r") > 0.7 > 0.3 > max(c for k, c in chances.items() if k[0] == "o")
     past = [row for row in sales if row[1] is None or row[1] < dt.date(2022, 1, 1)]
     before = customer_return_chances(table(spark, "dish_sales", past), "2022-01-01", 30)
