@@ -496,37 +496,32 @@ def topping_usage(items: DataFrame, deliveries: DataFrame, recipes: DataFrame,
     pizza and topping before meeting deliveries, so no raw item row crosses
     the join.
     """
-    recipe = _id_rows(recipes.where(F.col("toppings").isNotNull()), ["pizza_id"], "toppings").distinct()
+    recipe = (_id_rows(recipes.where(F.col("toppings").isNotNull()), ["pizza_id"], "toppings")
+              .groupBy("pizza_id").agg(F.collect_set("topping_id").alias("recipe")))
     rows = delivery_rows_per_order(deliveries).select("order_id", "delivery_rows")
-    pizzas = (items.where(F.col("order_id").isNotNull() & F.col("pizza_id").isNotNull())
-              .groupBy("order_id", "pizza_id").agg(F.count(F.lit(1)).alias("n"))
-              .join(rows, "order_id")
-              .groupBy("pizza_id").agg(F.sum(F.col("n") * F.col("delivery_rows")).alias("delivered")))
-    standard = (recipe.join(pizzas, "pizza_id")
-                .groupBy("topping_id").agg(F.sum("delivered").alias("standard_uses")))
-    changes = (items.where(F.col("order_id").isNotNull() & F.col("pizza_id").isNotNull())
+
+    def lines(kind: str, ids: F.Column) -> F.Column:
+        return F.transform(ids, lambda t: F.struct(F.lit(kind).alias("kind"), t.alias("topping_id")))
+
+    # each item gives one 'standard' line for its pizza and one for each topping it changes
+    counted = (items.where(F.col("order_id").isNotNull() & F.col("pizza_id").isNotNull())
                .select("order_id", "pizza_id", F.explode(F.concat(
-                   F.transform(_distinct_ids("exclusions"), lambda t: F.struct(F.lit("removed").alias("kind"),
-                                                                              t.alias("topping_id"))),
-                   F.transform(_distinct_ids("extras"), lambda t: F.struct(F.lit("added").alias("kind"),
-                                                                          t.alias("topping_id"))))).alias("c"))
+                   lines("standard", F.array(F.lit(None).cast("long"))),
+                   lines("removed", _distinct_ids("exclusions")), lines("added", _distinct_ids("extras")))).alias("c"))
                .groupBy("order_id", "pizza_id", "c.kind", "c.topping_id").agg(F.count(F.lit(1)).alias("n"))
                .join(rows, "order_id")
-               .withColumn("pairs", F.col("n") * F.col("delivery_rows")))
-    removed = (changes.where(F.col("kind") == "removed")
-               .join(recipe, ["pizza_id", "topping_id"])
-               .groupBy("topping_id").agg(F.sum("pairs").alias("removed")))
-    added = (changes.where(F.col("kind") == "added")
-             .groupBy("topping_id").agg(F.sum("pairs").alias("added")))
+               .groupBy("pizza_id", "kind", "topping_id").agg(F.sum(F.col("n") * F.col("delivery_rows")).alias("pairs"))
+               .join(recipe, "pizza_id", "left"))
+    kind, zero = F.col("kind"), F.lit(0).cast("long")
+    touched = (F.when(kind == "standard", F.col("recipe"))
+               .when((kind == "added") | F.array_contains("recipe", F.col("topping_id")), F.array("topping_id")))
+    uses = (counted.select("kind", "pairs", F.explode(touched).alias("topping_id")).groupBy("topping_id")
+            .agg(*[F.coalesce(F.sum(F.when(kind == k, F.col("pairs"))), zero).alias(name)
+                   for k, name in (("standard", "standard_uses"), ("removed", "removed"), ("added", "added"))]))
     names = toppings.groupBy("topping_id").agg(F.min("topping_name").alias("topping_name"))
-    counts = standard.join(removed, "topping_id", "full").join(added, "topping_id", "full")
-    zero = F.lit(0).cast("long")
-    return (counts.join(names, "topping_id", "left")
-            .select("topping_id", "topping_name",
-                    F.coalesce(F.col("standard_uses").cast("long"), zero).alias("standard_uses"),
-                    F.coalesce(F.col("removed").cast("long"), zero).alias("removed"),
-                    F.coalesce(F.col("added").cast("long"), zero).alias("added"))
-            .withColumn("total_uses", F.col("standard_uses") - F.col("removed") + F.col("added")))
+    return (uses.join(names, "topping_id", "left")
+            .select("topping_id", "topping_name", "standard_uses", "removed", "added",
+                    (F.col("standard_uses") - F.col("removed") + F.col("added")).alias("total_uses")))
 
 
 TOPPING_USAGE_SQL = """

@@ -9,8 +9,7 @@ processed are neither lost nor counted twice.
 Sinks: aggregates run in update output mode and record the keys each
 micro-batch changed, and so does the feed state; once caught up, the changes
 are folded into a stored result with one row per key (``streaming.sinks``).
-Append-only results use the exactly-once Parquet file sink;
-the daily summary is upserted from ``foreachBatch``. Replaying a batch
+Append-only results use the exactly-once Parquet file sink. Replaying a batch
 id rewrites the same rows.
 """
 
@@ -22,10 +21,10 @@ from pyspark.sql import types as T
 
 from plateflow.functions.columns import micros_to_minutes, elapsed_micros
 from plateflow.operators.common import priced_sales
-from plateflow.operators.orders import order_outcomes, summarize_days
+from plateflow.operators.orders import summarize_days
 from plateflow.sources.feed import (
     MESSAGE_SCHEMA, latest_per_order, parse_feed, rejected_messages, valid_messages)
-from plateflow.sources.stored import read_result
+from plateflow.sources.stored import read_result, replace
 from plateflow.sources.tables import read_table
 from plateflow.streaming.common import run_until_caught_up, stream_dir, stream_table
 from plateflow.streaming.sinks import fold_changes, newest_rows, record_changes
@@ -250,10 +249,21 @@ def stream_delivery_state(spark: SparkSession, tables_dir: str, max_files_per_tr
     return fold_changes(spark, base, MESSAGE_SCHEMA, latest_per_order, written)
 
 
-SUMMARY_SCHEMA = T.StructType([
-    T.StructField("day", T.DateType()), T.StructField("items", T.LongType()),
-    T.StructField("orders", T.LongType()), T.StructField("delivered_orders", T.LongType()),
-    T.StructField("cancelled_orders", T.LongType()), T.StructField("unassigned_orders", T.LongType())])
+def order_days_stream(items: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Per order and day its item rows, and per order, with a null day, whether it was delivered and cancelled."""
+    item_rows = (items.where(F.col("order_id").isNotNull() & F.col("order_time").isNotNull())
+                 .select("order_id", F.to_date("order_time").alias("day"), F.lit(None).cast("boolean").alias("cancelled")))
+    trip_rows = (deliveries.where(F.col("order_id").isNotNull())
+                 .select("order_id", F.lit(None).cast("date").alias("day"), F.col("cancellation").isNotNull().alias("cancelled")))
+    return (item_rows.unionByName(trip_rows).groupBy("order_id", "day")
+            .agg(F.count_if(F.col("cancelled").isNull()).alias("n_items"),
+                 (F.count_if(~F.col("cancelled")) > 0).alias("has_delivered"),
+                 (F.count_if("cancelled") > 0).alias("has_cancelled")))
+
+
+ORDER_DAYS_SCHEMA = T.StructType([
+    T.StructField("order_id", T.LongType()), T.StructField("day", T.DateType()), T.StructField("n_items", T.LongType()),
+    T.StructField("has_delivered", T.BooleanType()), T.StructField("has_cancelled", T.BooleanType())])
 
 
 def incremental_daily_order_summary(spark: SparkSession, tables_dir: str,
@@ -261,60 +271,17 @@ def incremental_daily_order_summary(spark: SparkSession, tables_dir: str,
                                     max_wait_s: float | None = None) -> DataFrame:
     """Keep the daily order summary current as item and delivery rows land.
 
-    Every micro-batch (1) lands its new rows, items partitioned by order
-    month and batch, deliveries by batch, overwriting only this batch's
-    partitions; (2) finds the touched months: months of new items, and of
-    the orders of new delivery rows; (3) recomputes the days of those months
-    from everything landed and overwrites just those month partitions of
-    the summary. Late rows correct earlier days; a replayed batch rewrites
-    identical partitions; other months keep their rows.
+    A micro-batch works on its own rows and the state of the orders they
+    belong to; it reads nothing that landed before. Once caught up, the orders
+    that changed are folded into a stored row per order and day, and the days
+    are summed from those. So late rows correct earlier days. The summary is
+    stored as a whole; readers see the old one or the new one.
     """
     base = stream_dir(spark, "daily_order_summary", tables_dir)
-    items_path, trips_path, summary_path = (f"{base}/landed_items", f"{base}/landed_deliveries",
-                                            f"{base}/summary")
-    no_ts = F.lit(None).cast("timestamp_ntz")
-    items = (stream_table(spark, tables_dir, "customer_orders", max_files_per_trigger)
-             .select("order_id", "order_time", F.lit(True).alias("is_item"),
-                     F.lit(None).cast("string").alias("cancellation")))
-    trips = (stream_table(spark, tables_dir, "runner_orders", max_files_per_trigger)
-             .select("order_id", no_ts.alias("order_time"), F.lit(False).alias("is_item"), "cancellation"))
-    landed_items_schema = T.StructType([
-        T.StructField("order_id", T.LongType()), T.StructField("order_time", T.TimestampNTZType()),
-        T.StructField("month", T.DateType()), T.StructField("batch_id", T.LongType())])
-    landed_trips_schema = T.StructType([
-        T.StructField("order_id", T.LongType()), T.StructField("cancellation", T.StringType()),
-        T.StructField("batch_id", T.LongType())])
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        new = batch.persist()
-        new_items = (new.where("is_item")
-                     .where(F.col("order_time").isNotNull() & F.col("order_id").isNotNull())
-                     .select("order_id", "order_time",
-                             F.trunc(F.to_date("order_time"), "month").alias("month"),
-                             F.lit(batch_id).cast("long").alias("batch_id")))
-        new_trips = (new.where(~F.col("is_item"))
-                     .select("order_id", "cancellation", F.lit(batch_id).cast("long").alias("batch_id")))
-        dynamic = {"partitionOverwriteMode": "dynamic"}
-        new_items.write.mode("overwrite").options(**dynamic).partitionBy("month", "batch_id").parquet(items_path)
-        new_trips.write.mode("overwrite").options(**dynamic).partitionBy("batch_id").parquet(trips_path)
-        landed_items = read_result(spark, items_path, landed_items_schema)
-        landed_trips = read_result(spark, trips_path, landed_trips_schema)
-        touched = (new_items.select("month")
-                   .union(landed_items.join(new_trips.select("order_id").distinct(), "order_id")
-                          .select("month"))
-                   .distinct())
-        day_orders = (landed_items.join(touched, "month", "left_semi")
-                      .groupBy(F.to_date("order_time").alias("day"), "order_id")
-                      .agg(F.count(F.lit(1)).alias("n_items")))
-        outcomes = order_outcomes(landed_trips.join(day_orders.select("order_id").distinct(),
-                                                    "order_id", "left_semi"))
-        summary = (summarize_days(day_orders, outcomes)
-                   .withColumn("month", F.trunc("day", "month"))
-                   .checkpoint(eager=True))
-        summary.write.mode("overwrite").options(**dynamic).partitionBy("month").parquet(summary_path)
-        new.unpersist()
-
-    run_until_caught_up(items.unionByName(trips).writeStream.foreachBatch(upsert),
-                        f"{base}/checkpoint", max_wait_s)
-    summary_schema = T.StructType(SUMMARY_SCHEMA.fields + [T.StructField("month", T.DateType())])
-    return read_result(spark, summary_path, summary_schema).select(*SUMMARY_SCHEMA.fieldNames())
+    items, deliveries = (stream_table(spark, tables_dir, name, max_files_per_trigger)
+                         for name in ("customer_orders", "runner_orders"))
+    known = _run_keyed(order_days_stream(items, deliveries), base, ORDER_DAYS_SCHEMA, ("order_id", "day"), max_wait_s)
+    has_day = F.col("day").isNotNull()
+    summary = summarize_days(known.where(has_day).select("day", "order_id", "n_items"),
+                             known.where(~has_day).select("order_id", "has_delivered", "has_cancelled"))
+    return spark.read.schema(summary.schema).parquet(replace(summary, f"{base}/summary"))
