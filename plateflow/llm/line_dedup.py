@@ -30,7 +30,13 @@ from plateflow.llm.common import settle, slices
 WORDS = 5
 SIMILARITY = 0.8
 #: Slots that shingle counts are kept in. Shingles in one slot share a count, which changes their order only.
-SLOTS = 1 << 16
+SLOTS = 1 << 20
+#: Runs of slots whose counts travel as one row.
+RUNS = 1 << 10
+#: Steps of the order for each doubling of a count. Unrelated shingles fill all slots about equally, so a
+#: passage stands out once it recurs more often than that varies: by the square root, which is why a passage
+#: that goes unnoticed gives no more pairs than the corpus has lines.
+STEPS = 32
 #: A table of at most this many keys is sent to every executor; a longer one is joined by shuffle.
 BROADCAST_ROWS = 500_000
 #: How many of a shingle's lines are compared with all later ones before the rest meet each other.
@@ -125,20 +131,24 @@ def _split(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, pa.Array]:
 
 
 def _rarity(rows: DataFrame) -> np.ndarray:
-    """The order of magnitude of the shingle count in each slot, over all texts."""
+    """How frequent the shingles of each slot are, over all texts, in steps of a fraction of a doubling."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(SLOTS, np.int64)
+        counts = np.zeros(SLOTS, "<u4")
         for batch in slices(batches, "text", SLICE_BYTES):
-            shingles = hash_lines(_split(batch)[2])[2]
-            counts += np.bincount((shingles % np.uint64(SLOTS)).astype(np.int64), minlength=SLOTS)
-        slot = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(slot.astype(np.int32)), pa.array(counts[slot])], names=["slot", "n"])
+            np.add.at(counts, (hash_lines(_split(batch)[2])[2] % np.uint64(SLOTS)).astype(np.int64), np.uint32(1))
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(RUNS, dtype=np.int32)),
+                                          pa.array([run.tobytes() for run in counts.reshape(RUNS, -1)], pa.binary())],
+                                         names=["run", "counts"])
 
-    sizes = np.zeros(SLOTS, np.uint8)
-    for slot, n in rows.select("text").mapInArrow(count, "slot int, n long").groupBy("slot").agg(F.sum("n")).collect():
-        sizes[slot] = min(63, round(1.5 * np.log2(n)))
-    return sizes
+    def add(run: pa.Table) -> pa.Table:
+        total = np.frombuffer(b"".join(run["counts"].to_pylist()), "<u4").reshape(run.num_rows, -1).sum(axis=0, dtype=np.int64)
+        sizes = np.round(STEPS * np.log2(np.maximum(total, 1))).astype("<u2")
+        return pa.table({"run": run["run"][:1], "sizes": pa.array([sizes.tobytes()], pa.binary())})
+
+    found = (rows.select("text").mapInArrow(count, "run int, counts binary")
+             .groupBy("run").applyInArrow(add, "run int, sizes binary").toArrow().sort_by("run"))
+    return np.frombuffer(b"".join(found["sizes"].to_pylist()), "<u2") if found.num_rows else np.zeros(SLOTS, "<u2")
 
 
 def _lines(rows: DataFrame) -> DataFrame:
@@ -154,7 +164,7 @@ def _lines(rows: DataFrame) -> DataFrame:
             row, number, lines = _split(batch)
             ids, line, shingle = hash_lines(lines)
             rank = rarity[(shingle % np.uint64(SLOTS)).astype(np.int64)].astype(np.uint64)
-            line, value, n = _distinct(line, (rank << np.uint64(57)) | (shingle >> np.uint64(7)), len(lines))
+            line, value, n = _distinct(line, (rank << np.uint64(53)) | (shingle >> np.uint64(11)), len(lines))
             most = np.where(n > 0, n - np.ceil(n * SIMILARITY - 1e-9).astype(np.int64) + 1, 0)
             first = np.arange(len(line)) - (np.cumsum(n) - n)[line] < most[line]
             has = np.flatnonzero(n)
@@ -202,20 +212,27 @@ def _later_matches(rows: DataFrame, lines: DataFrame, classes: DataFrame) -> Dat
         found.append(_similar(rows, _candidates(open_lines, leaders), classes))
         open_lines = settle(open_lines.join(found[-1], "id", "left_anti"))
         untried = untried.join(found[-1], "id", "left_anti").join(leaders, ["shingle", "id"], "left_anti")
-    found.append(_similar(rows, _candidates(open_lines, shared), classes))
+    found.append(_similar(rows, _candidates(open_lines, shared, whole=True), classes))
     return functools.reduce(DataFrame.unionByName, found).distinct()
 
 
-def _candidates(later: DataFrame, earlier: DataFrame) -> DataFrame:
-    """``(later, earlier)``: pairs that may be similar by the numbers and places of their shingles."""
+def _candidates(later: DataFrame, earlier: DataFrame, whole: bool = False) -> DataFrame:
+    """``(later, earlier)``: pairs that may be similar by the numbers and places of their shingles.
+
+    ``whole`` says that both sides have all their prefix shingles. Then a pair
+    has nothing in common before the first place where it meets, and only what
+    lies behind counts. That ends most pairs that merely share a passage.
+    """
     a, b = later.select("shingle", *[F.col(c).alias(f"{c}_a") for c in ("id", "n", "first", "place")]), \
         earlier.select("shingle", *[F.col(c).alias(f"{c}_b") for c in ("id", "n", "first", "place")])
     least = F.ceil((F.col("n_a") + F.col("n_b")) * (SIMILARITY / (1 + SIMILARITY)) - 1e-9)
-    room = F.least("place_a", "place_b") + F.least(F.col("n_a") - F.col("place_a"), F.col("n_b") - F.col("place_b"))
-    return settle(a.join(b, "shingle")
-                  .where((F.col("first_b") < F.col("first_a")) & (room >= least)
-                         & (F.least("n_a", "n_b") >= F.greatest("n_a", "n_b") * SIMILARITY - 1e-9))
-                  .select(F.col("id_a").alias("later"), F.col("id_b").alias("earlier")).distinct())
+    behind = F.least(F.col("n_a") - F.col("place_a"), F.col("n_b") - F.col("place_b"))
+    met = (a.join(b, "shingle")
+           .where((F.col("first_b") < F.col("first_a")) & (F.least("place_a", "place_b") + behind >= least)
+                  & (F.least("n_a", "n_b") >= F.greatest("n_a", "n_b") * SIMILARITY - 1e-9))
+           .groupBy(F.col("id_a").alias("later"), F.col("id_b").alias("earlier"), "n_a", "n_b")
+           .agg(F.min("place_a").alias("place_a"), F.min("place_b").alias("place_b")))
+    return settle((met.where(behind >= least) if whole else met).select("later", "earlier"))
 
 
 def _similar(rows: DataFrame, pairs: DataFrame, classes: DataFrame) -> DataFrame:
