@@ -26,6 +26,8 @@ from plateflow.llm.encoding import WordEncoder, gather, load_tokenizer
 
 #: Text per block. A block's distinct words and ids must fit a task's memory.
 BLOCK_BYTES = 32_000_000
+#: Words whose ids a task holds before it sends them back to their blocks.
+HELD_WORDS = 1_000_000
 
 
 @functools.cache
@@ -79,23 +81,50 @@ def _one_list(values: pa.Array) -> pa.Array:
 
 
 def encode_words(blocks: DataFrame, tokenizer: str) -> DataFrame:
-    """``(block, place, ids)`` of every listed word; each distinct word is encoded once."""
+    """``(block, places, lengths, ids)``: the ids of listed words, many to a row; each distinct word is encoded once."""
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, width = WordEncoder(tokenizer, keeps_spaces=False), id_width(tokenizer)  # forgotten after the task
-        word, ids = None, b""
+        word, ids, held, found = None, b"", [], []
         for batch in batches:
-            found = []
             for listed in batch.column("word").to_pylist():
                 if listed != word:  # rows come sorted by word
                     word, ids = listed, np.frombuffer(encoder.word_ids(listed), "<u4").astype(width).tobytes()
                 found.append(ids)
-            yield pa.RecordBatch.from_arrays([batch.column("block"), batch.column("place"), pa.array(found, pa.binary())],
-                                             names=["block", "place", "ids"])
+            held.append(batch.select(["block", "place"]))
+            if len(found) >= HELD_WORDS:
+                yield _returned(held, found, width)
+                held, found = [], []
+        if found:
+            yield _returned(held, found, width)
 
     return (blocks.select("block", F.posexplode("words").alias("place", "word"))
             .repartition("word").sortWithinPartitions("word")
-            .mapInArrow(encode, "block long, place int, ids binary"))
+            .mapInArrow(encode, "block long, places binary, lengths binary, ids binary"))
+
+
+def _returned(held: list[pa.RecordBatch], found: list[bytes], width: str) -> pa.RecordBatch:
+    """One row for each block, with its words in the order of their places. Places are kept as steps, which pack well."""
+    block, place = (np.concatenate([b.column(c).to_numpy() for b in held]) for c in ("block", "place"))
+    order = np.lexsort((place, block))
+    lengths = np.fromiter(map(len, found), np.int64, len(found)) // np.dtype(width).itemsize
+    starts = np.flatnonzero(np.diff(block[order], prepend=-1))
+    rows = []
+    for own in np.split(order, starts[1:]):
+        ids = np.frombuffer(b"".join([found[i] for i in own.tolist()]), width).astype("<u4")
+        steps = np.diff(place[own], prepend=0)
+        rows.append((int(block[own[0]]), *(_packed(x.astype("<u4")) for x in (steps, lengths[own], ids))))
+    return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), [pa.int64()] + 3 * [pa.binary()])],
+                                      names=["block", "places", "lengths", "ids"])
+
+
+def _in_order(words: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all words of a block in the order of their places, and how many each word has."""
+    rows = [tuple(_unpacked(x) for x in row.values()) for row in words.select(["places", "lengths", "ids"]).to_pylist()]
+    place = np.concatenate([np.cumsum(steps, dtype=np.int64) for steps, _, _ in rows])
+    lengths, ids = (np.concatenate([row[i] for row in rows]) for i in (1, 2))
+    order = np.argsort(place)
+    return gather(ids, lengths.astype(np.int64), order, np.ones(len(order), np.int64))
 
 
 def round_trip(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -111,11 +140,7 @@ def round_trip(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str =
     kind = blocks.schema["keys"].dataType.elementType.simpleString()
 
     def assemble(texts: pa.Table, words: pa.Table) -> pa.Table:
-        order = np.argsort(words.column("place").to_numpy())
-        encoded = words.column("ids").combine_chunks().take(pa.array(order))
-        width = np.dtype(id_width(tokenizer))
-        lengths = pc.binary_length(encoded).to_numpy(zero_copy_only=False).astype(np.int64) // width.itemsize
-        ids = np.frombuffer(b"".join(encoded.to_pylist()), width).astype("<u4")
+        ids, lengths = _in_order(words)
         row = texts.select(["places", "counts"]).to_pylist()[0]
         ids, counts = gather(ids, lengths, _unpacked(row["places"]), _unpacked(row["counts"]).astype(np.int64))
         pieces, decoder = vocabulary_pieces(tokenizer), load_tokenizer(tokenizer).decoder
