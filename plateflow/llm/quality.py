@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from plateflow.llm.labelled import sample_texts
+from plateflow.llm.labelled import sample_documents
 from plateflow.llm.linear import fit_logistic, sigmoid
 
 #: Most labelled documents of each label that the weights are learned from, and pairs per document.
@@ -80,12 +80,24 @@ def learn(good: np.ndarray, bad: np.ndarray, share_bad: float) -> QualityModel:
 
 def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text",
           label: str = "quality") -> QualityModel | None:
-    """Learn from a sample of about ``SAMPLE`` documents of each label; None if either is missing."""
-    texts, counts = sample_texts(docs, labels, label, SAMPLE, key, text)
-    if not len(texts[0]) or not len(texts[1]):
+    """Learn from a sample of about ``SAMPLE`` documents of each label; None if either is missing.
+
+    Texts are measured where they are; only their features come to the Spark
+    driver, a bounded number of short rows.
+    """
+    sample, counts = sample_documents(docs, labels, label, SAMPLE, key, text)
+
+    def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = pa.array([features(t.as_py()) for t in batch.column("_text")], pa.list_(pa.float64()))
+            yield pa.RecordBatch.from_arrays([batch.column("_label"), found], names=["label", "features"])
+
+    # ordered, so that the same documents give the same model however they are stored
+    rows = sample.mapInArrow(measure, "label int, features array<double>").orderBy("label", "features").toArrow()
+    if not counts[0] or not counts[1] or len(set(rows["label"].to_pylist())) < 2:
         return None
-    good, bad = (np.array([features(t.as_py()) for t in texts[kind]]) for kind in (1, 0))
-    return learn(good, bad, counts[0] / (counts[0] + counts[1]))
+    found, kinds = np.array(rows["features"].to_pylist()), rows["label"].to_numpy()
+    return learn(found[kinds == 1], found[kinds == 0], counts[0] / (counts[0] + counts[1]))
 
 
 def score_quality(docs: DataFrame, model: QualityModel | None, text: str = "text") -> DataFrame:
