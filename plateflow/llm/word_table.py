@@ -26,6 +26,8 @@ from plateflow.llm.encoding import WordEncoder, gather, load_tokenizer
 
 #: Text per block. A block's distinct words and ids must fit a task's memory.
 BLOCK_BYTES = 32_000_000
+#: A word's place in its block and the block's number share one integer; so many bits are for the place.
+PLACE_BITS = 28
 #: Words whose ids a task holds before it sends them back to their blocks.
 HELD_WORDS = 1_000_000
 
@@ -57,7 +59,7 @@ def split_words(docs: DataFrame, key: str, text: str) -> DataFrame:
             places = coded.indices.to_numpy(zero_copy_only=False).astype("<u4")
             counts = pc.list_value_length(pieces).to_numpy(zero_copy_only=False).astype("<u4")
             yield pa.RecordBatch.from_arrays(
-                [pa.array([(part << 32) + number]), _one_list(coded.dictionary.cast(pa.string())),
+                [pa.array([(part << 15) + number]), _one_list(coded.dictionary.cast(pa.string())),
                  _one_list(batch.column("key")), pa.array([_packed(places)]), pa.array([_packed(counts)])],
                 names=["block", "words", "keys", "places", "counts"])
 
@@ -91,7 +93,7 @@ def encode_words(blocks: DataFrame, tokenizer: str) -> DataFrame:
                 if listed != word:  # rows come sorted by word
                     word, ids = listed, np.frombuffer(encoder.word_ids(listed), "<u4").astype(width).tobytes()
                 found.append(ids)
-            held.append(batch.select(["block", "place"]))
+            held.append(batch.column("at").to_numpy())
             if len(found) >= HELD_WORDS:
                 yield _returned(held, found, width)
                 held, found = [], []
@@ -99,14 +101,16 @@ def encode_words(blocks: DataFrame, tokenizer: str) -> DataFrame:
             yield _returned(held, found, width)
 
     return (blocks.select("block", F.posexplode("words").alias("place", "word"))
+            .select((F.shiftleft("block", PLACE_BITS) + F.col("place")).alias("at"), "word")
             .repartition("word").sortWithinPartitions("word")
             .mapInArrow(encode, "block long, places binary, lengths binary, ids binary"))
 
 
-def _returned(held: list[pa.RecordBatch], found: list[bytes], width: str) -> pa.RecordBatch:
+def _returned(held: list[np.ndarray], found: list[bytes], width: str) -> pa.RecordBatch:
     """One row for each block, with its words in the order of their places. Places are kept as steps, which pack well."""
-    block, place = (np.concatenate([b.column(c).to_numpy() for b in held]) for c in ("block", "place"))
-    order = np.lexsort((place, block))
+    at = np.concatenate(held)
+    order = np.argsort(at)
+    block, place = at >> PLACE_BITS, at & ((1 << PLACE_BITS) - 1)
     lengths = np.fromiter(map(len, found), np.int64, len(found)) // np.dtype(width).itemsize
     starts = np.flatnonzero(np.diff(block[order], prepend=-1))
     rows = []
