@@ -1,8 +1,9 @@
 """Delivery metrics: sign-ups, pickup lag, distance, duration, speed, couriers.
 
 A delivery row is uncancelled only when its cancellation is null. Lags are
-exact microsecond differences; means are taken from exact integer or
-decimal totals, so results do not depend on partitioning.
+exact microsecond differences and their means come from exact totals.
+Distances and speeds are summed as doubles, so their last digits may depend on
+how rows are dealt to tasks.
 """
 
 from __future__ import annotations
