@@ -1,17 +1,21 @@
 """Toxic documents by compression distance.
 
-Two zstandard dictionaries are trained, one on toxic and one on ordinary
-text. Text is read in windows of one word with its borders, written out as
-overlapping runs of characters, so that a dictionary helps only where it has
-seen several characters in a row. A window counts as toxic evidence when the
-toxic dictionary compresses it shorter than the ordinary one by a threshold;
-how much the shares of such windows weigh is calibrated on labelled
-documents. Words are the windows because a corpus repeats them: a worker
-compresses each one once.
+Two zstandard dictionaries are built, one from toxic and one from ordinary
+text. Text is read in windows of a few characters within a word and its
+borders. A window is toxic evidence when the toxic dictionary compresses it
+shorter than the ordinary one by a threshold; how much the shares of words
+with such windows weigh is calibrated on labelled documents.
+
+A few characters are too short for a compressor to tell a whole match from
+half of one. So each window is written out as overlapping runs: one that a
+dictionary holds then saves most of its length, and one that differs in a
+single character saves little. A corpus repeats its words and windows, so a
+worker compresses each of them once.
 """
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -29,11 +33,17 @@ from plateflow.llm.linear import fit_logistic, sigmoid
 
 #: Most labelled documents of each kind that dictionaries and weights are fitted on.
 SAMPLE = 4_000
+WINDOW = 6
 RUN = 5
-DICTIONARY_BYTES = 8192
+#: Content of the dictionaries. Toxic windows are few; ordinary ones need room.
+ORDINARY_BYTES, TOXIC_BYTES = 200_000, 16_000
+#: A window goes into a dictionary if this many documents of the sample hold it ...
+LEAST_DOCS = 5
+#: ... and it makes up a larger share of this label's text than of the other's, by these factors.
+ORDINARY_LEAD, TOXIC_LEAD = 1, 20
 #: By how many bytes the toxic dictionary must win for a window to count.
-THRESHOLDS = np.array([2, 4, 5, 6, 7, 9])
-REMEMBERED_WORDS = 400_000
+THRESHOLDS = np.array([3, 6, 9, 12, 15, 20])
+REMEMBERED = 400_000
 REJECT_FROM = 0.3
 
 
@@ -44,10 +54,16 @@ class ToxicityModel:
     weights: np.ndarray | None = None
 
 
-def runs(word: str) -> list[str]:
-    """The word with its borders as overlapping runs of characters."""
+def windows_of(word: str) -> list[str]:
+    """The windows of a word with its borders; a shorter word is one window."""
     word = f" {word} "
-    return [word[i:i + RUN] for i in range(max(1, len(word) - RUN + 1))]
+    return [word[i:i + WINDOW] for i in range(max(1, len(word) - WINDOW + 1))]
+
+
+def written_out(window: str) -> bytes:
+    """The runs that start at each character of the window, which begins again at its end."""
+    around = window + window[:RUN - 1]
+    return "".join(around[i:i + RUN] for i in range(len(window))).encode()
 
 
 def words_of(texts: pa.Array) -> pa.Array:
@@ -60,28 +76,36 @@ class Windows:
     def __init__(self, model: ToxicityModel):
         self.compressors = []
         for content in (model.ordinary, model.toxic):
-            dictionary = zstandard.ZstdCompressionDict(content)
+            dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
             dictionary.precompute_compress(level=3)
             self.compressors.append(zstandard.ZstdCompressor(
                 level=3, dict_data=dictionary, write_content_size=False, write_checksum=False, write_dict_id=False))
-        self.known: dict[str, int] = {}
+        self.words: dict[str, int] = {}
+        self.windows: dict[str, int] = {}
 
     def difference(self, word: str) -> int:
-        window = "".join(runs(word)).encode()
-        ordinary, toxic = (len(c.compress(window)) for c in self.compressors)
-        return ordinary - toxic
+        """By how many bytes the toxic dictionary wins on the word's most toxic window."""
+        known, windows = self.windows, windows_of(word)
+        if len(known) > REMEMBERED:
+            known.clear()
+        for window in windows:
+            if window not in known:
+                content = written_out(window)
+                ordinary, toxic = (len(c.compress(content)) for c in self.compressors)
+                known[window] = ordinary - toxic
+        return max(map(known.__getitem__, windows))
 
     def shares(self, texts: pa.Array) -> np.ndarray:
-        """Per text, the share of windows at or above each threshold, on a scale that separates small shares."""
+        """Per text, the share of words at or above each threshold, on a scale that separates small shares."""
         words = words_of(texts)
         counts = pc.list_value_length(words).to_numpy(zero_copy_only=False).astype(np.int64)
         coded = pc.list_flatten(words).dictionary_encode()
-        distinct, known = coded.dictionary.to_pylist(), self.known
+        distinct, known = coded.dictionary.to_pylist(), self.words
         for word in distinct:
             if word not in known:
                 known[word] = self.difference(word)
         differences = np.fromiter((known[w] for w in distinct), np.int64, len(distinct))
-        if len(known) > REMEMBERED_WORDS:
+        if len(known) > REMEMBERED:
             known.clear()
         over = (differences[:, None] >= THRESHOLDS)[coded.indices.to_numpy(zero_copy_only=False)]
         total = np.concatenate([np.zeros((1, len(THRESHOLDS)), np.int64), np.cumsum(over, axis=0)])
@@ -89,67 +113,51 @@ class Windows:
         return np.log1p(1000 * (total[ends] - total[ends - counts]) / np.maximum(counts, 1)[:, None])
 
 
-def _document_counts(texts: pa.Array) -> pa.Table:
-    """``(word, docs)``: in how many of the texts each word occurs."""
+def _count_windows(texts: pa.Array) -> pa.Table:
+    """``(window, docs, uses)``: how many of the texts hold each window, and how often they do in all."""
     words = words_of(texts)
     coded = pc.list_flatten(words).dictionary_encode()
+    word = coded.indices.to_numpy(zero_copy_only=False).astype(np.int64)
     text = np.repeat(np.arange(len(texts)), pc.list_value_length(words).to_numpy(zero_copy_only=False))
-    pairs = np.unique(text * max(1, len(coded.dictionary)) + coded.indices.to_numpy(zero_copy_only=False))
-    docs = np.bincount(pairs % max(1, len(coded.dictionary)), minlength=len(coded.dictionary))
-    return pa.table({"word": coded.dictionary, "docs": docs}).sort_by("word")
+    pairs, times = np.unique(text * max(1, len(coded.dictionary)) + word, return_counts=True)
+    text, word = np.divmod(pairs, max(1, len(coded.dictionary)))
 
+    parts = [windows_of(w) for w in coded.dictionary.to_pylist()]
+    sizes = np.fromiter(map(len, parts), np.int64, len(parts))
+    windows = pa.array([w for part in parts for w in part], pa.string()).dictionary_encode()
+    number, starts = windows.indices.to_numpy(zero_copy_only=False).astype(np.int64), np.cumsum(sizes) - sizes
+    # one row per text, word and window of the word
+    row = np.repeat(np.arange(len(word)), sizes[word])
+    place = np.arange(len(row)) - (np.cumsum(sizes[word]) - sizes[word])[row]
+    window, kinds = number[starts[word[row]] + place], max(1, len(windows.dictionary))
+    docs = np.bincount(np.unique(text[row] * kinds + window) % kinds, minlength=len(windows.dictionary))
+    uses = np.bincount(window, weights=times[row], minlength=len(windows.dictionary)).astype(np.int64)
+    return pa.table({"window": windows.dictionary, "docs": docs, "uses": uses})
 
-def _word_counts(sample: DataFrame) -> DataFrame:
-    """``(label, word, docs)``: in how many documents of each label a word occurs; the null word is in all of them."""
+
+def _window_counts(sample: DataFrame) -> DataFrame:
+    """``(window, docs_0, uses_0, docs_1, uses_1)``: the counts of each window by label."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "_text"):
             for kind in (0, 1):
-                texts = batch.column("_text").filter(pc.equal(batch.column("_label"), kind))
-                found = _document_counts(texts)
-                words = pa.concat_arrays([found["word"].combine_chunks().cast(pa.string()), pa.nulls(1, pa.string())])
-                docs = np.append(found["docs"].to_numpy(), len(texts))
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(words), kind, np.int32)), words, pa.array(docs)],
-                                                 names=["label", "word", "docs"])
-
-    return (sample.mapInArrow(count, "label int, word string, docs long")
-            .groupBy("label", "word").agg(F.sum("docs").alias("docs")))
+                found = _count_windows(batch.column("_text").filter(pc.equal(batch.column("_label"), kind)))
+                yield from found.append_column("label", pa.array(np.full(len(found), kind, np.int32))).to_batches()
 
+    def total(count: str, kind: int) -> Column:
+        return F.coalesce(F.sum(F.when(F.col("label") == kind, F.col(count))), F.lit(0)).alias(f"{count}_{kind}")
 
-def _distinctive(words: DataFrame, totals: dict[int, int]) -> dict[int, set[str]]:
-    """Per label, the runs of five documents or more that are frequent enough compared with the other label."""
-    word = F.concat(F.lit(" "), "word", F.lit(" "))
-    spread = (words.where("word is not null")
-              .select("label", "docs", word.alias("word"),
-                      F.explode(F.sequence(F.lit(1), F.greatest(F.lit(1), F.length(word) - RUN + 1))).alias("at"))
-              .groupBy(F.substring("word", F.col("at"), F.lit(RUN)).alias("run"))
-              .agg(*[F.coalesce(F.sum(F.when(F.col("label") == kind, F.col("docs"))), F.lit(0)).alias(name)
-                     for kind, name in enumerate(("ordinary", "toxic"))]))
+    return (sample.mapInArrow(count, "window string, docs long, uses long, label int")
+            .groupBy("window").agg(*[total(count, kind) for kind in (0, 1) for count in ("docs", "uses")]))
 
-    def leads(own: str, own_docs: int, other: str, other_docs: int, times: float) -> Column:
-        return (F.col(own) >= 5) & (F.col(own) / own_docs > times * (F.col(other) + 0.5) / other_docs)
 
-    toxic = leads("toxic", totals[1], "ordinary", totals[0], 20)
-    ordinary = leads("ordinary", totals[0], "toxic", totals[1], 0.2)
-    found = spread.select("run", toxic.alias("toxic"), ordinary.alias("ordinary")).where("toxic or ordinary").toArrow()
-    return {1: set(found.filter(found["toxic"])["run"].to_pylist()),
-            0: set(found.filter(pc.invert(found["toxic"]))["run"].to_pylist())}
-
-
-def _train(words: DataFrame, keep: set[str], most: int) -> bytes:
-    """A dictionary of the runs in ``keep``, from every word as often as documents hold it, ``most`` times at most."""
-
-    def shorten(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            kept = ["".join(r for r in runs(word) if r in keep) for word in batch.column("word").to_pylist()]
-            yield pa.RecordBatch.from_arrays([pa.array(kept, pa.string()), batch.column("docs")], names=["kept", "docs"])
-
-    found = (words.select("word", F.least("docs", F.lit(most)).cast("long").alias("docs"))
-             .mapInArrow(shorten, "kept string, docs long").where("kept != ''")
-             .groupBy("kept").agg(F.sum("docs").alias("docs")).toArrow().sort_by("kept"))
-    drawn = np.random.default_rng(3).permutation(np.repeat(np.arange(len(found)), found["docs"].to_numpy()))[:200_000]
-    samples = [kept.encode() for kept in found["kept"].take(pa.array(drawn)).to_pylist()]
-    return zstandard.train_dictionary(DICTIONARY_BYTES, samples, k=24, d=6, level=3).as_bytes()
+def _dictionary(windows: DataFrame, label: int, totals: tuple[int, int], lead: float, most_bytes: int) -> bytes:
+    """The windows that tell ``label`` from the other one, those in most documents last, where matches cost least."""
+    own, other = f"uses_{label}", f"uses_{1 - label}"
+    leads = F.col(own) / totals[label] > lead * (F.col(other) + 0.5) / totals[1 - label]
+    found = (windows.where((F.col(f"docs_{label}") >= LEAST_DOCS) & leads)
+             .orderBy(F.desc(f"docs_{label}"), "window").limit(most_bytes // (WINDOW * RUN)).select("window").toArrow())
+    return b"".join(map(written_out, reversed(found["window"].to_pylist())))[-most_bytes:]
 
 
 def _calibrate(sample: DataFrame, model: ToxicityModel) -> np.ndarray:
@@ -169,21 +177,21 @@ def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
           label: str = "toxic") -> ToxicityModel | None:
     """Fit dictionaries and weights on a sample of about ``SAMPLE`` documents of each label.
 
-    Words are counted, and the sample is scored, where its documents are; only
-    counts and scores come back. Returns None if either label is missing or
-    has too little text of its own.
+    Windows are counted, and the sample is scored, where its documents are;
+    only scores and the content of the dictionaries come back. Labels of
+    rows that repeat count once, their texts as often as they are stored.
+    Returns None, with a warning, if a table is empty, a label is missing or
+    a label has too little text of its own.
     """
     sample, _ = sample_documents(docs, labels, label, SAMPLE, key, text)
-    words = settle(_word_counts(sample))
-    totals = {r["label"]: r["docs"] for r in words.where("word is null").collect()}
-    if not totals.get(0) or not totals.get(1):
-        return None
-    keep = _distinctive(words, totals)
-    try:
-        model = ToxicityModel(*[_train(words.where((F.col("label") == kind) & F.col("word").isNotNull()), keep[kind], most)
-                                for kind, most in ((0, 5), (1, 50))])
-    except zstandard.ZstdError:  # too few samples for a dictionary
+    windows = settle(_window_counts(sample))
+    totals = tuple(windows.agg(F.sum("uses_0"), F.sum("uses_1")).first())
+    contents = [_dictionary(windows, kind, totals, lead, most) if all(totals) else b""
+                for kind, lead, most in ((0, ORDINARY_LEAD, ORDINARY_BYTES), (1, TOXIC_LEAD, TOXIC_BYTES))]
+    if not all(contents):
+        warnings.warn("Too little labelled text to learn toxicity from: every document will score 0", stacklevel=2)
         return None
+    model = ToxicityModel(*contents)
     model.weights = _calibrate(sample, model)
     return model
 

@@ -325,6 +325,28 @@ def test_toxicity_on_held_out_documents(spark):
     assert toxicity.train(docs, labels.where("toxic = 0")) is None
 
 
+def test_toxicity_tells_a_beginning_from_the_same_letters_inside_words(spark):
+    # made-up insults that share a beginning, which ordinary words hold further in
+    draw = random.Random(3)
+    ends = ["ka", "lo", "min", "sut", "er", "ai"]
+    word = lambda start: start + "".join(draw.choices(ends, k=3))
+    rows = [(i, " ".join(word("grulb" if i % 4 == 0 and k % 9 == 0 else draw.choice(["sagrulb", "min", "lo"]))
+                         for k in range(60))) for i in range(600)]
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i, _ in rows], "doc_id long, toxic int")
+    learned = labels.where(F.col("doc_id") % 5 != 0)
+    docs = documents(spark, rows)
+    model = toxicity.train(docs, learned)
+    assert accuracy(toxicity.score_toxicity(docs, model), labels, "toxic") > 0.95
+    again = toxicity.train(docs.repartition(7, "text"), learned.repartition(5))
+    assert (again.ordinary, again.toxic) == (model.ordinary, model.toxic)
+
+
+def test_windows_are_counted_per_text_and_per_use():
+    found = toxicity._count_windows(pa.array(["Lamp lamp lamps", None, "a lamp"])).to_pylist()
+    counts = {r["window"]: (r["docs"], r["uses"]) for r in found}
+    assert counts == {" lamp ": (2, 3), " lamps": (1, 1), "lamps ": (1, 1), " a ": (1, 1), "  ": (1, 1)}
+
+
 def test_quality_on_held_out_documents(spark):
     docs, labels = labelled(spark, lambda t, rng: "!! ".join(t.upper().split()) + "!!", "quality")
     model = quality.train(docs, labels.where(F.col("doc_id") % 5 != 0))
