@@ -15,27 +15,13 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plateflow.operators import delivery, loyalty, orders, purchases
+from plateflow.operators import combined, delivery, loyalty, orders, purchases
+from plateflow.session import shared_dir
 from plateflow.sources.loading import default_location, write_table
 from plateflow.sources.tables import Tables
 
 Builder = Callable[[Tables], DataFrame]
 
-RESTAURANT_RESULTS: dict[str, Builder] = {
-    "customer_spend": lambda t: purchases.customer_spend(t.dish_sales, t.menu),
-    "visit_days": lambda t: purchases.visit_days(t.dish_sales),
-    "first_purchase": lambda t: purchases.first_purchase(t.dish_sales, t.menu),
-    "top_product": lambda t: purchases.top_product(t.dish_sales, t.menu),
-    "favorite_products": lambda t: purchases.favorite_products(t.dish_sales, t.menu),
-    "first_purchase_after_join": lambda t: loyalty.first_purchase_after_join(t.dish_sales, t.menu, t.members),
-    "last_purchase_before_join": lambda t: loyalty.last_purchase_before_join(t.dish_sales, t.menu, t.members),
-    "spend_before_join": lambda t: loyalty.spend_before_join(t.dish_sales, t.menu, t.members),
-    "loyalty_points": lambda t: loyalty.loyalty_points(t.dish_sales, t.menu),
-    "member_period_points": lambda t: loyalty.member_period_points(t.dish_sales, t.menu, t.members),
-    "membership_ledger": lambda t: loyalty.membership_ledger(t.dish_sales, t.menu, t.members),
-    "ranked_membership_ledger": lambda t: loyalty.ranked_membership_ledger(t.dish_sales, t.menu, t.members),
-}
-
 PIZZA_RESULTS: dict[str, Builder] = {
     "item_count": lambda t: orders.item_count(t.customer_orders),
     "order_count": lambda t: orders.order_count(t.customer_orders),
@@ -83,8 +69,21 @@ def write_report(spark: SparkSession, tables_dir: str, builders: dict[str, Build
 
 def restaurant_report(spark: SparkSession, tables_dir: str, namespace: str = "restaurant_report",
                       location: str | None = None) -> DataFrame:
-    """The twelve purchase and loyalty results, each written to its own table."""
-    return write_report(spark, tables_dir, RESTAURANT_RESULTS, namespace, location)
+    """The twelve purchase and loyalty results, each written to its own table.
+
+    Nine of them are read from two small aggregates of the sales, which are
+    stored in the shared checkpoint folder first.
+    """
+    t = Tables(spark, tables_dir)
+    shared_dir(spark)
+    products = combined.customer_products(t.dish_sales, t.menu).checkpoint()
+    around = combined.purchases_around_joining(t.dish_sales, t.menu, t.members).checkpoint()
+    found = {**combined.purchase_results(products), **combined.joining_results(around),
+             "visit_days": purchases.visit_days(t.dish_sales),
+             "membership_ledger": loyalty.membership_ledger(t.dish_sales, t.menu, t.members),
+             "ranked_membership_ledger": loyalty.ranked_membership_ledger(t.dish_sales, t.menu, t.members)}
+    return write_report(spark, tables_dir, {name: lambda _, result=result: result for name, result in found.items()},
+                        namespace, location)
 
 
 def pizza_metrics_report(spark: SparkSession, tables_dir: str, namespace: str = "pizza_metrics_report",
