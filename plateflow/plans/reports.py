@@ -22,6 +22,9 @@ from plateflow.sources.tables import Tables
 
 Builder = Callable[[Tables], DataFrame]
 
+PURCHASE_RESULTS = ("customer_spend", "first_purchase", "top_product", "favorite_products", "loyalty_points")
+JOINING_RESULTS = ("first_purchase_after_join", "last_purchase_before_join", "spend_before_join", "member_period_points")
+
 PIZZA_RESULTS: dict[str, Builder] = {
     "item_count": lambda t: orders.item_count(t.customer_orders),
     "order_count": lambda t: orders.order_count(t.customer_orders),
@@ -76,14 +79,19 @@ def restaurant_report(spark: SparkSession, tables_dir: str, namespace: str = "re
     """
     t = Tables(spark, tables_dir)
     shared_dir(spark)
-    products = combined.customer_products(t.dish_sales, t.menu).checkpoint()
-    around = combined.purchases_around_joining(t.dish_sales, t.menu, t.members).checkpoint()
-    found = {**combined.purchase_results(products), **combined.joining_results(around),
-             "visit_days": purchases.visit_days(t.dish_sales),
-             "membership_ledger": loyalty.membership_ledger(t.dish_sales, t.menu, t.members),
-             "ranked_membership_ledger": loyalty.ranked_membership_ledger(t.dish_sales, t.menu, t.members)}
-    return write_report(spark, tables_dir, {name: lambda _, result=result: result for name, result in found.items()},
-                        namespace, location)
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        products = pool.submit(lambda: combined.purchase_results(
+            combined.customer_products(t.dish_sales, t.menu).checkpoint()))
+        around = pool.submit(lambda: combined.joining_results(
+            combined.purchases_around_joining(t.dish_sales, t.menu, t.members).checkpoint()))
+        # the three that read the sales themselves come first and run meanwhile
+        builders: dict[str, Builder] = {
+            "ranked_membership_ledger": lambda t: loyalty.ranked_membership_ledger(t.dish_sales, t.menu, t.members),
+            "membership_ledger": lambda t: loyalty.membership_ledger(t.dish_sales, t.menu, t.members),
+            "visit_days": lambda t: purchases.visit_days(t.dish_sales)}
+        for names, results in ((PURCHASE_RESULTS, products), (JOINING_RESULTS, around)):
+            builders |= {name: lambda _, name=name, results=results: results.result()[name] for name in names}
+        return write_report(spark, tables_dir, builders, namespace, location)
 
 
 def pizza_metrics_report(spark: SparkSession, tables_dir: str, namespace: str = "pizza_metrics_report",
