@@ -416,8 +416,7 @@ def _id_rows(df: DataFrame, keys: list[str], list_column: str) -> DataFrame:
     """Explode a text list into (keys..., topping_id) rows of its digit pieces."""
     pieces = df.select(*keys, F.explode(list_pieces(list_column)).alias("piece"))
     return (pieces.where(F.col("piece").rlike(ID_PIECE))
-            .select(*keys, F.col("piece").try_cast("long").alias("topping_id"))
-            .where(F.col("topping_id").isNotNull()))
+            .select(*keys, F.col("piece").cast("long").alias("topping_id")))
 
 
 def item_change_lines(items: DataFrame) -> DataFrame:
