@@ -356,6 +356,21 @@ def test_quality_on_held_out_documents(spark):
     assert quality.train(docs, labels.where("quality = 1")) is None
 
 
+def test_quality_is_learned_from_every_labelled_document(spark):
+    # made-up texts that differ in their share of signs, which their labels follow loosely
+    draw = random.Random(8)
+    signs = [draw.randrange(2000) for _ in range(14_000)]
+    docs = documents(spark, [(i, "!" * n + "a" * (2000 - n)) for i, n in enumerate(signs)])
+    kinds = [int(n + draw.randrange(-400, 400) < 1300) for n in signs]
+    labels = spark.createDataFrame(list(enumerate(kinds)), "doc_id long, quality int")
+    model = quality.train(docs, labels)
+    below = quality.score_quality(docs, model).where("score < 0.3").count()
+    # as many as are bad, but for texts with equally many signs, which can't be told apart
+    assert abs(below - kinds.count(0)) <= max(map(signs.count, set(signs)))
+    again = quality.train(docs.repartition(7, "text"), labels.repartition(5))
+    assert (again.weights.tolist(), again.threshold) == (model.weights.tolist(), model.threshold)
+
+
 def test_empty_tables(spark, tmp_path):
     docs, vectors = documents(spark, []), spark.createDataFrame([], "vec_id long, embedding array<float>")
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
