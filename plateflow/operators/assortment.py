@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plateflow.functions.columns import as_date
 from plateflow.operators.common import priced_sales
 
 
+#: How many sales a task gathers. Its memory grows with them.
+SALES_PER_TASK = 250_000
+
+
 def monthly_dish_revenue(sales: DataFrame, menu: DataFrame) -> DataFrame:
     """Items, buyers and revenue per month and dish, per month, per dish, and overall.
 
@@ -18,25 +22,48 @@ def monthly_dish_revenue(sales: DataFrame, menu: DataFrame) -> DataFrame:
     doesn't name them; sales without a date or a dish name form a month or a
     dish of their own, also null. There is always one 'total' row.
 
-    One pass over the sales feeds all four levels. Buyers are made distinct
-    before the last shuffle, so a month or a customer with most of the sales
-    is spread over many tasks.
+    One pass over the sales feeds all four levels. They are first gathered per
+    customer, month and dish, without a table of customers in the tasks that
+    read them: nearly every sale would add to it. What a customer has then is
+    no longer than months times dishes, so one with most of the sales is no
+    burden, and each customer is counted once per level from it. More sales
+    give more tasks, not larger ones.
     """
-    month = F.trunc("order_date", "month").alias("month")
-    sold = priced_sales(sales, menu).select(month, "product_name", "customer_id", "price")
-    levels = (sold.groupingSets([["month", "product_name"], ["month"], ["product_name"], []], "month", "product_name")
-              .agg(F.grouping_id().alias("left_out"), F.count(F.lit(1)).alias("items"),
-                   F.countDistinct("customer_id").alias("customers"), F.sum("price").alias("revenue")))
+    group = ["customer_id", "month", "product_name"]
+    sold = priced_sales(sales, menu).select("customer_id", F.trunc("order_date", "month").alias("month"),
+                                            "product_name", "price")
+    tasks = max(1, -(-sales.count() // SALES_PER_TASK))
+    bought = (sold.repartition(tasks, *group).groupBy(*group)
+              .agg(F.count(F.lit(1)).alias("items"), F.sum("price").alias("revenue"))
+              .repartition(tasks, "customer_id").groupBy("customer_id")
+              .agg(F.collect_list(F.struct("month", "product_name", "items", "revenue")).alias("bought")))
+
+    def line(left_out: int, month: Column, dish: Column, items: Column, customers: Column, revenue: Column) -> Column:
+        """What is added to one group; ``left_out`` is 0 for a month and dish, 1 a month, 2 a dish, 3 the total."""
+        return F.struct(F.lit(left_out).alias("left_out"), month.alias("month"), dish.alias("product_name"),
+                        items.alias("items"), customers.alias("customers"), revenue.alias("revenue"))
+
+    def totals(lines: DataFrame) -> DataFrame:
+        return (lines.select("l.*").groupBy("left_out", "month", "product_name")
+                .agg(*[F.sum(c).alias(c) for c in ("items", "customers", "revenue")]))
+
+    no_month, no_dish, no_revenue = (F.lit(None).cast(kind) for kind in ("date", "string", "long"))
+    zero, one = F.lit(0).cast("long"), F.col("customer_id").isNotNull().cast("long")
+    per_customer = totals(bought.select(F.explode(F.concat(
+        F.transform("bought", lambda b: line(0, b["month"], b["product_name"], b["items"], one, b["revenue"])),
+        F.transform(F.array_distinct("bought.month"), lambda m: line(1, m, no_dish, zero, one, no_revenue)),
+        F.transform(F.array_distinct("bought.product_name"), lambda d: line(2, no_month, d, zero, one, no_revenue)),
+        F.array(line(3, no_month, no_dish, zero, one, no_revenue)))).alias("l")))
+    # rows are few from here on; items and revenue of a month and dish also count for the levels above
+    itself = F.struct(*per_customer.columns)
+    sums = F.col("items"), zero, F.col("revenue")
+    above = F.array(itself, line(1, F.col("month"), no_dish, *sums), line(2, no_month, F.col("product_name"), *sums),
+                    line(3, no_month, no_dish, *sums))
     # without sales there is no group at all, so a total of nothing is added
-    nothing = (sales.sparkSession.range(1)
-               .select(F.lit(None).cast("date").alias("month"), F.lit(None).cast("string").alias("product_name"),
-                       F.lit(3).cast("long").alias("left_out"), F.lit(0).cast("long").alias("items"),
-                       F.lit(0).cast("long").alias("customers"), F.lit(None).cast("long").alias("revenue")))
-    level = F.element_at(F.array(*map(F.lit, ["month_dish", "month", "dish", "total"])),
-                         (F.col("left_out") + 1).cast("int"))
-    return (levels.unionByName(nothing)
-            .groupBy("left_out", "month", "product_name")
-            .agg(*[F.sum(c).alias(c) for c in ("items", "customers", "revenue")])
+    nothing = sales.sparkSession.range(1).select(line(3, no_month, no_dish, zero, zero, no_revenue).alias("l"))
+    level = F.element_at(F.array(*map(F.lit, ["month_dish", "month", "dish", "total"])), F.col("left_out") + 1)
+    return (totals(per_customer.select(F.explode(F.when(F.col("left_out") == 0, above).otherwise(F.array(itself)))
+                                       .alias("l")).unionByName(nothing))
             .select(level.alias("level"), "month", "product_name", "items", "customers", "revenue"))
 
 

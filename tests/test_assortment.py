@@ -2,9 +2,11 @@
 
 import datetime as dt
 
+from plateflow.operators import assortment
 from plateflow.operators.assortment import dish_recommendations, dishes_bought_together, monthly_dish_revenue
 from plateflow.plans import results
 from tests.tables import rows, table
+from tests.test_plans import plan_text
 
 MENU = [(1, "Soup", 5), (2, "Rice", 7), (3, "Rice", 7), (4, None, None)]
 MAY, JUNE = dt.date(2021, 5, 1), dt.date(2021, 6, 1)
@@ -26,6 +28,14 @@ def test_revenue_levels_add_up_and_missing_months_stay_apart(spark):
         ("total", None, None, 5, 2, 24)], found.schema))
 
 
+def test_more_sales_are_gathered_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(assortment, "SALES_PER_TASK", 2)
+    found = monthly_dish_revenue(sales(spark, *[(c, "2021-05-03", 1) for c in "aaaabcc"]), table(spark, "menu", MENU))
+    text = plan_text(found)
+    assert "Expand" not in text and text.count(", 4), REPARTITION_BY_NUM") == 2
+    assert ("total", None, None, 7, 3, 35) in rows(found)
+
+
 def test_revenue_of_no_sales_is_one_total(spark):
     assert rows(monthly_dish_revenue(sales(spark), table(spark, "menu", MENU))) == [("total", None, None, 0, 0, None)]
 
