@@ -4,6 +4,7 @@ import hashlib
 import itertools
 import os
 import random
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -347,6 +348,26 @@ def test_windows_are_counted_per_text_and_per_use():
     assert counts == {" lamp ": (2, 3), " lamps": (1, 1), "lamps ": (1, 1), " a ": (1, 1), "  ": (1, 1)}
 
 
+def test_scoring_takes_a_few_bytes_for_each_word():
+    windows = toxicity.Windows(toxicity.ToxicityModel(b"the river and the lamp", b"grumblewit slopface"))  # made-up words
+    words = pa.array([" ".join(WORDS * 20_000)] * 2)
+    tracemalloc.start()
+    try:
+        windows.shares(words)
+        assert tracemalloc.get_traced_memory()[1] < 30 * 2 * 20_000 * len(WORDS)
+    finally:
+        tracemalloc.stop()
+
+
+def test_each_text_is_sent_to_the_workers_once(spark):
+    docs = documents(spark, [(1, "a text")])
+    ones = np.ones(quality.WIDTH)
+    for scores in (toxicity.score_toxicity(docs, toxicity.ToxicityModel(b"ordinary", b"toxic", np.ones(7))),
+                   quality.score_quality(docs, quality.QualityModel(ones, ones, ones, 0.0))):
+        sent = scores._jdf.queryExecution().analyzed().children().head()
+        assert list(sent.schema().fieldNames()) == ["row"]
+
+
 def test_quality_on_held_out_documents(spark):
     docs, labels = labelled(spark, lambda t, rng: "!! ".join(t.upper().split()) + "!!", "quality")
     model = quality.train(docs, labels.where(F.col("doc_id") % 5 != 0))
