@@ -4,6 +4,7 @@ and filters and column pruning reach the Parquet scan."""
 import contextlib
 import io
 import os
+import re
 
 import pytest
 
@@ -108,6 +109,26 @@ def test_hot_customer_join_is_split(spark):
                 spark.conf.set(k, v)
 
 
+@pytest.mark.parametrize("name", ["ranked_membership_ledger", "spend_before_join", "first_purchase_after_join"])
+def test_sales_meet_members_without_names_and_prices(spark, tables_root, name):
+    from pyspark.sql import functions as F
+
+    from plateflow.operators import loyalty
+    from plateflow.sources.tables import Tables
+
+    t = Tables(spark, os.path.join(tables_root, "sf0.01"))
+    saved = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan_text(getattr(loyalty, name)(t.dish_sales, F.broadcast(t.menu), t.members))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", saved)
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", text)
+    assert any("product_id" in columns for columns in shuffled)
+    assert not any("price" in columns and "product_id" in columns for columns in shuffled)
+    assert not any("product_name" in columns and "order_date" in columns for columns in shuffled)
+
+
 def test_bucketed_order_tables_join_without_shuffle(spark, tables_root, tmp_path):
     from plateflow.operators import orders
     from plateflow.sources.layout import CatalogTables, bucket_order_tables
