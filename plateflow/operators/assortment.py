monthly_dish_revenue: shuffle most sales once, without names and prices

Symptom: monthly_dish_revenue moved about nine times as much data between tasks as it read.
Evidence: On 3.6 million sales (0.02 GB) it wrote 180 MB to shuffles: 91 MB to sum the sales per customer, month and dish, and 85 MB to bring each customer together, both times with the dish's name.
Fix: Only the busiest customers are summed first. All other sales go straight to their customer's task, and names and prices are added there. A task gathers 200,000 sales in place of 250,000, as it now does both steps.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 469 -> 483 s, shuffle 1.87 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.52 GB, longest task 9 -> 5 s, peak JVM execution memory of a task 84 -> 114 MB; at 6 GB of input CPU 2024 -> 1874 s, shuffle 11.56 -> 3.17 GB, spill 0.00 -> 0.00 GB, read 1.13 -> 3.11 GB, longest task 18 -> 8 s, peak JVM execution memory of a task 671 -> 503 MB; with hot keys, at 1 GB of input CPU 433 -> 444 s, shuffle 1.53 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.48 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 80 -> 114 MB.

@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plateflow.functions.columns import as_date
-from plateflow.operators.common import priced_sales
+from plateflow.operators.common import of_busy_customers, priced_sales
 
 
 #: How many sales a task gathers. Its memory grows with them.
-SALES_PER_TASK = 250_000
+SALES_PER_TASK = 200_000
 
 
 def monthly_dish_revenue(sales: DataFrame, menu: DataFrame) -> DataFrame:
@@ -22,20 +22,25 @@ def monthly_dish_revenue(sales: DataFrame, menu: DataFrame) -> DataFrame:
     doesn't name them; sales without a date or a dish name form a month or a
     dish of their own, also null. There is always one 'total' row.
 
-    One pass over the sales feeds all four levels. They are first gathered per
-    customer, month and dish, without a table of customers in the tasks that
-    read them: nearly every sale would add to it. What a customer has then is
-    no longer than months times dishes, so one with most of the sales is no
-    burden, and each customer is counted once per level from it. More sales
-    give more tasks, not larger ones.
+    All four levels are fed by the sales gathered per customer, without a table
+    of customers in the tasks that read them: nearly every sale would add to it.
+    What a customer has bought is no longer than months times dishes once it is
+    summed, and each customer is counted once per level from it. The busiest
+    customers are summed first, so one with most of the sales is no burden; all
+    others are shuffled once, and names and prices are added after that. More
+    sales give more tasks, not larger ones.
     """
-    group = ["customer_id", "month", "product_name"]
-    sold = priced_sales(sales, menu).select("customer_id", F.trunc("order_date", "month").alias("month"),
-                                            "product_name", "price")
+    group = ["customer_id", "month", "product_id"]
+    month_sold = F.trunc("order_date", "month").alias("month")
     tasks = max(1, -(-sales.count() // SALES_PER_TASK))
-    bought = (sold.repartition(tasks, *group).groupBy(*group)
-              .agg(F.count(F.lit(1)).alias("items"), F.sum("price").alias("revenue"))
-              .repartition(tasks, "customer_id").groupBy("customer_id")
+    busy = of_busy_customers(sales)
+    single = sales.where(~busy).select("customer_id", month_sold, "product_id", F.lit(1).cast("long").alias("items"))
+    summed = (sales.where(busy).select("customer_id", month_sold, "product_id")
+              .repartition(tasks, *group).groupBy(*group).agg(F.count(F.lit(1)).alias("items")))
+    bought = (priced_sales(single.unionByName(summed).repartition(tasks, "customer_id"), menu)
+              .groupBy("customer_id", "month", "product_name")
+              .agg(F.sum("items").alias("items"), F.sum(F.col("price") * F.col("items")).alias("revenue"))
+              .groupBy("customer_id")
               .agg(F.collect_list(F.struct("month", "product_name", "items", "revenue")).alias("bought")))
 
     def line(left_out: int, month: Column, dish: Column, items: Column, customers: Column, revenue: Column) -> Column:

@@ -1,6 +1,9 @@
 """Revenue, common visits and recommendations of made-up sales, worked out by hand."""
 
 import datetime as dt
+import re
+
+from pyspark.sql import functions as F
 
 from plateflow.operators import assortment
 from plateflow.operators.assortment import dish_recommendations, dishes_bought_together, monthly_dish_revenue
@@ -36,6 +39,22 @@ def test_more_sales_are_gathered_by_more_tasks(spark, monkeypatch):
     assert ("total", None, None, 7, 3, 35) in rows(found)
 
 
+def test_customers_with_few_sales_are_shuffled_once_without_names(spark, monkeypatch):
+    monkeypatch.setattr(assortment, "SALES_PER_TASK", 500)
+    # made-up sales: one customer and the unknown ones have a third each, 150 others four sales
+    bought = [(c, f"2021-0{i % 2 + 5}-03", i % 3 + 1) for i in range(600) for c in ("busy", None, f"c{i % 150}")]
+    found = monthly_dish_revenue(sales(spark, *bought, ("c1", None, 4), ("c1", None, 99)), F.broadcast(table(spark, "menu", MENU)))
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]\nArguments: hashpartitioning\(customer_id", plan_text(found))
+    assert len(shuffled) == 2 and not any("product_name" in columns for columns in shuffled)
+    # c0, c2 and so on buy in May, the others in June, each always the same dish
+    assert rows(found) == rows(spark.createDataFrame([
+        ("month_dish", MAY, "Soup", 300, 26, 1500), ("month_dish", MAY, "Rice", 600, 51, 4200),
+        ("month_dish", JUNE, "Soup", 300, 26, 1500), ("month_dish", JUNE, "Rice", 600, 51, 4200),
+        ("month_dish", None, None, 1, 1, None), ("month", MAY, None, 900, 76, 5700), ("month", JUNE, None, 900, 76, 5700),
+        ("month", None, None, 1, 1, None), ("dish", None, "Soup", 600, 51, 3000), ("dish", None, "Rice", 1200, 101, 8400),
+        ("dish", None, None, 1, 1, None), ("total", None, None, 1801, 151, 11400)], found.schema))
+
+
 def test_revenue_of_no_sales_is_one_total(spark):
     assert rows(monthly_dish_revenue(sales(spark), table(spark, "menu", MENU))) == [("total", None, None, 0, 0, None)]
 
