runner_shifts: work through each courier's deliveries after one shuffle

Symptom: runner_shifts moved about nine times as much data between tasks as it read.
Evidence: On 1.9 million deliveries (0.02 GB) it wrote 196 MB to shuffles and read 257 MB. It cut every courier's deliveries into days, and as most days hold one or two deliveries, the tables that link the days were nearly as long as the deliveries and were shuffled six times.
Fix: Deliveries are shuffled once by courier, and repeated rows, shifts and busy time all use that. Only couriers with more than 80,000 deliveries are still split by day, so that none fills a task. The number of tasks follows the number of deliveries.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 492 -> 309 s, shuffle 2.07 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.67 GB, longest task 9 -> 3 s, peak JVM execution memory of a task 537 -> 181 MB; at 6 GB of input CPU 1843 -> 870 s, shuffle 12.65 -> 2.02 GB, spill 0.00 -> 0.00 GB, read 2.39 -> 4.02 GB, longest task 12 -> 4 s, peak JVM execution memory of a task 537 -> 268 MB; with hot keys, at 1 GB of input CPU 465 -> 278 s, shuffle 1.89 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.66 GB, longest task 9 -> 3 s, peak JVM execution memory of a task 503 -> 179 MB.

@@ -80,6 +80,10 @@ GROUP BY d.day, d.deliveries
 """
 
 
+#: How many deliveries a task works through. Its memory grows with them.
+DELIVERIES_PER_TASK = 80_000
+
+
 def runner_shifts(deliveries: DataFrame, gap_minutes: int = 120) -> DataFrame:
     """Each courier's working shifts, rebuilt from their deliveries.
 
@@ -87,21 +91,39 @@ def runner_shifts(deliveries: DataFrame, gap_minutes: int = 120) -> DataFrame:
     with a delivery under way, overlaps counted once). A new shift starts
     when the courier had nothing under way for longer than ``gap_minutes``.
 
+    One shuffle by courier serves every step. Only couriers with more deliveries
+    than a task should hold are spread over many tasks, by day of pickup.
+    """
+    tasks = max(2, -(-deliveries.count() // DELIVERIES_PER_TASK))
+    counts = deliveries.where(F.col("runner_id").isNotNull()).groupBy("runner_id").count()
+    large = F.col("runner_id").isin([r.runner_id for r in counts.where(F.col("count") > DELIVERIES_PER_TASK).collect()])
+    whole = trips_under_way(deliveries.where(F.col("runner_id").isNotNull() & ~large).repartition(tasks, "runner_id"))
+    by_day = trips_under_way(deliveries.where(large)).withColumn("day", F.to_date("pickup_time"))
+    return (_shifts(whole, ["runner_id"], gap_minutes)
+            .unionByName(_shifts(by_day, ["runner_id", "day"], gap_minutes)))
+
+
+def _shifts(trips: DataFrame, block: list[str], gap_minutes: int) -> DataFrame:
+    """The shifts of couriers whose deliveries are worked through in blocks: all at once, or day by day.
+
     In pickup order, a delivery adds the part of it that lies after the latest
     end so far, and starts a shift if its pickup is further from that end than
-    the gap. The latest end is found within (courier, pickup day) blocks and
-    carried between them through one row per block, so a courier with a large
-    share of all deliveries is spread over many tasks.
+    the gap. The latest end is found within blocks and carried between a
+    courier's days through one row per day.
     """
-    block, order = ["runner_id", "day"], ["pickup_time", "until", "order_id"]
-    trips = (trips_under_way(deliveries).where(F.col("runner_id").isNotNull())
-             .withColumn("day", F.to_date("pickup_time")))
-    days_before = Window.partitionBy("runner_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = (trips.groupBy(*block).agg(F.max("until").alias("last"))
-              .select(*block, F.max("last").over(days_before).alias("carried")))
+    order = ["pickup_time", "until", "order_id"]
+
+    def with_carried(rows: DataFrame, latest: Column) -> DataFrame:
+        """Adds ``carried``, the greatest ``latest`` of the courier's earlier days."""
+        if "day" not in block:
+            return rows.withColumn("carried", F.lit(None).cast("timestamp_ntz"))
+        days_before = Window.partitionBy("runner_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+        days = (rows.groupBy(*block).agg(latest.alias("latest"))
+                .select(*block, F.max("latest").over(days_before).alias("carried")))
+        return rows.join(days, block)
+
     trips_before = Window.partitionBy(*block).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    timed = (trips.withColumn("within", F.max("until").over(trips_before))
-             .join(blocks, block)
+    timed = (with_carried(trips.withColumn("within", F.max("until").over(trips_before)), F.max("until"))
              .withColumn("free_since", F.greatest("carried", "within")))
     rested = F.col("pickup_time") > F.col("free_since") + _minutes(F.lit(gap_minutes))
     busy_from = F.greatest("free_since", "pickup_time")
@@ -109,11 +131,8 @@ def runner_shifts(deliveries: DataFrame, gap_minutes: int = 120) -> DataFrame:
     marked = timed.select(*block, *order, busy.alias("busy"),
                           (F.col("free_since").isNull() | rested).alias("starts"))
     opened = F.max(F.when(F.col("starts"), F.col("pickup_time")))
-    shifts_before = (marked.groupBy(*block).agg(opened.alias("opened"))
-                     .select(*block, F.max("opened").over(days_before).alias("carried")))
     up_to_now = Window.partitionBy(*block).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return (marked.withColumn("within", opened.over(up_to_now))
-            .join(shifts_before, block)
+    return (with_carried(marked.withColumn("within", opened.over(up_to_now)), opened)
             .groupBy("runner_id", F.coalesce("within", "carried").alias("shift_start"))
             .agg(F.max("until").alias("shift_end"), F.count(F.lit(1)).alias("deliveries"),
                  micros_to_minutes(F.sum("busy")).alias("busy_minutes")))

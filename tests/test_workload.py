@@ -2,8 +2,10 @@
 
 import datetime as dt
 
+from plateflow.operators import workload
 from plateflow.operators.workload import delivery_peaks, runner_shifts
 from tests.tables import rows, table
+from tests.test_plans import plan_text
 
 
 def trips(spark, *some):
@@ -56,3 +58,25 @@ def test_a_long_delivery_keeps_a_shift_open_over_days(spark):
     found = runner_shifts(trips(spark, (1, 1, "2021-03-01 08:00:00", 4 * 1440, None), (2, 1, "2021-03-03 08:00:00", 5, None),
                                 (3, 1, "2021-03-05 09:00:00", 60, None)))
     assert rows(found) == [(1, at(1, 8), at(5, 10), 3, 4 * 1440 + 60.0)]
+
+
+def test_couriers_split_by_day_have_the_same_shifts(spark, monkeypatch):
+    # made-up deliveries: courier 1 has most, some last for days, some rows come twice or miss a value
+    some = [(i, 1 if i % 3 else i % 7, f"2021-03-{i * 5 % 28 + 1:02} {i * 7 % 24:02}:{i % 60:02}:00", 3000 if i % 50 == 0 else i % 90, None)
+            for i in range(400)]
+    some += some[:50] + [(900, None, "2021-03-01 08:00:00", 5, None), (901, 1, None, 5, None), (902, 1, "2021-03-01 08:00:00", None, None),
+                         (903, 1, "2021-03-01 08:00:00", 5, "late")]
+    deliveries = trips(spark, *some)
+    whole = runner_shifts(deliveries)
+    text = plan_text(whole)
+    assert text.count(") Exchange\n") == 1, "one shuffle serves every step"
+    monkeypatch.setattr(workload, "DELIVERIES_PER_TASK", 60)
+    split = runner_shifts(deliveries)
+    assert "SortMergeJoin" in plan_text(split) or "BroadcastHashJoin" in plan_text(split)
+    assert len(rows(whole)) > 20 and rows(split) == rows(whole)
+
+
+def test_long_deliveries_of_a_courier_split_by_day(spark, monkeypatch):
+    monkeypatch.setattr(workload, "DELIVERIES_PER_TASK", 2)
+    test_a_long_delivery_keeps_a_shift_open_over_days(spark)
+    test_shifts_end_after_a_long_rest_only(spark)
